@@ -5,9 +5,15 @@ shared checkpoint folder (``spark.checkpoint.dir``)."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paylens.plans import quality, robust, salaries, sql
+from paylens.plans import end_to_end, quality, report, robust, salaries, sql
+from paylens.session import work_dir
+from paylens.sources import archives as archive_source
+from paylens.sources import ingest, tables
 from paylens.sources.tables import read_parquet_table
 
 
@@ -239,3 +245,99 @@ def salary_kmeans_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
 def robust_start_centres() -> tuple[float, ...]:
     """Start centres of the salary k-means: the middles of the fixed bands, and 250,000."""
     return (25000.0, 75000.0, 125000.0, 250000.0)
+
+
+# --- ingest, tables, report ----------------------------------------------------------
+
+
+def archives_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fetched deliveries."""
+    return read_parquet_table(spark, tables_dir, "pay_archives")
+
+
+def archive_member_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archive_source.list_members(archives_table(spark, tables_dir))
+
+
+def archive_extract_land(spark: SparkSession, tables_dir: str, landing: str | None = None, overwrite: bool = True) -> DataFrame:
+    landing = landing or work_dir(spark, "landing")
+    return archive_source.extract_and_land(archives_table(spark, tables_dir), landing, overwrite=overwrite)
+
+
+def csv_validated_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    valid, _ = ingest.validated_rows(archives_table(spark, tables_dir))
+    return valid
+
+
+def csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows the validated scan sets aside, with line number, raw text and reason."""
+    _, bad = ingest.validated_rows(archives_table(spark, tables_dir))
+    return bad
+
+
+def _load_result(spark: SparkSession, load: ingest.TableLoad) -> DataFrame:
+    return spark.createDataFrame(
+        [(load.table_name, load.created, load.rows_loaded, load.rows_quarantined)],
+        "table_name string, created boolean, rows_loaded bigint, rows_quarantined bigint",
+    )
+
+
+def csv_table_load(spark: SparkSession, tables_dir: str, table_name: str | None = None) -> DataFrame:
+    root = work_dir(spark, "tables")
+    landing = f"{root}/landing"
+    archive_source.extract_and_land(archives_table(spark, tables_dir), landing)
+    name = table_name or f"salary_survey_{uuid.uuid4().hex[:8]}"
+    load = ingest.load_survey_table(spark, landing, name, f"{root}/{name}")
+    return _load_result(spark, load)
+
+
+RELOAD_CUTOFF = "2023-01-01 00:00:00"
+
+
+def table_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load early deliveries, then all deliveries, into one new table; report both loads."""
+    root = work_dir(spark, "reload")
+    name = f"salary_survey_{uuid.uuid4().hex[:8]}"
+    all_archives = archives_table(spark, tables_dir)
+    early = all_archives.where(F.col("fetched_at") < F.to_timestamp(F.lit(RELOAD_CUTOFF)))
+    out = []
+    for load_no, source in ((1, early), (2, all_archives)):
+        landing = f"{root}/landing-{load_no}"
+        archive_source.extract_and_land(source, landing)
+        load = ingest.load_survey_table(spark, landing, name, f"{root}/{name}")
+        stats = spark.table(name).agg(F.count(F.lit(1)).alias("n"), F.count_distinct("id").alias("ids")).first()
+        out.append((load_no, load.created, load.rows_loaded, stats["n"], stats["ids"]))
+    return spark.createDataFrame(
+        out, "load_no int, created boolean, rows_loaded bigint, table_rows bigint, distinct_ids bigint"
+    )
+
+
+def row_id_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ids = tables.with_row_id(reports(spark, tables_dir))
+    return ids.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("id").alias("distinct_ids"),
+        F.count(F.when(F.col("id").isNull(), 1)).alias("null_ids"),
+    )
+
+
+def salary_table_read(spark: SparkSession, tables_dir: str, table_name: str = "pay_reports") -> DataFrame:
+    """Register the report rows as a catalog table (if absent) and read it by name."""
+    tables.register_parquet(spark, table_name, f"{tables_dir.rstrip('/')}/pay_reports.parquet")
+    return tables.read_table(spark, table_name)
+
+
+def salary_report(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
+    """Write the Markdown report of the six analyses and return its lines."""
+    path = report_path or f"{work_dir(spark, 'report')}.md"
+    report.publish_report(salaries.project_analysis_columns(reports(spark, tables_dir)), path)
+    return report.read_report(spark, path)
+
+
+def archive_to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = work_dir(spark, "end-to-end")
+    name = f"salary_survey_{uuid.uuid4().hex[:8]}"
+    result = end_to_end.archives_to_report(
+        archives_table(spark, tables_dir), f"{root}/landing", name, f"{root}/{name}", f"{root}/report.md"
+    )
+    return result.distribution

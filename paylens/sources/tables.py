@@ -1,10 +1,96 @@
-"""Catalog tables: scan, existence check, create-or-replace load, read by name."""
+"""Catalog tables: scan, existence check, create-or-replace load, read by name.
+
+A load never rewrites files in place. Each load writes its rows to a new folder under
+the table's root and only then points the catalog table at that folder, so a reader
+sees either the previous complete load or the new one, and a load that stops mid-write
+leaves the table as it was. Re-running the load is therefore safe.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from paylens.schema import ANALYSIS_COLUMNS
 
 
 def read_parquet_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan ``{tables_dir}/{name}.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def table_exists(spark: SparkSession, name: str) -> bool:
+    """Whether the catalog knows a table or view of this name."""
+    return spark.catalog.tableExists(name)
+
+
+def with_row_id(df: DataFrame, name: str = "id") -> DataFrame:
+    """Append a unique, non-NULL 64-bit id per row (not consecutive, not ordered).
+
+    The id packs the partition index and the row's position in its partition, so it
+    needs no shuffle and no coordination between tasks.
+    """
+    return df.withColumn(name, F.monotonically_increasing_id())
+
+
+@dataclass(frozen=True)
+class LoadResult:
+    table_name: str
+    created: bool
+    rows_loaded: int
+    location: str
+
+
+def replace_table(
+    df: DataFrame,
+    name: str,
+    root: str,
+    *,
+    fmt: str = "parquet",
+    observe: Observation | None = None,
+) -> LoadResult:
+    """Create table ``name`` or replace all of its rows with ``df``.
+
+    Rows go to ``{root}/load-<unique>``; the table is then created there or re-pointed
+    there. ``observe`` (an :class:`Observation` with a ``rows`` metric) counts the rows
+    during the write; without it one is attached here. Returns whether the table was
+    created and the number of rows written.
+    """
+    spark = df.sparkSession
+    created = not table_exists(spark, name)
+    location = f"{root.rstrip('/')}/load-{uuid.uuid4().hex}"
+    obs = observe or Observation(f"load_{uuid.uuid4().hex[:8]}")
+    counted = df if observe is not None else df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    counted.write.format(fmt).mode("errorifexists").save(location)
+    if created:
+        spark.catalog.createTable(name, path=location, source=fmt)
+    else:
+        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
+        spark.sql(f"REFRESH TABLE {_quote(name)}")
+    rows = int(obs.get.get("rows", 0))
+    return LoadResult(name, created, rows, location)
+
+
+def register_parquet(spark: SparkSession, name: str, path: str) -> None:
+    """Register an existing Parquet file or folder as an external catalog table."""
+    if not table_exists(spark, name):
+        spark.catalog.createTable(name, path=path, source="parquet")
+
+
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """Read a catalog table by name, projected to the six analysis columns in order.
+
+    Fails when a column is missing.
+    """
+    df = spark.table(name)
+    missing = [c for c in ANALYSIS_COLUMNS if c not in df.columns]
+    if missing:
+        raise ValueError(f"table {name} lacks analysis columns: {missing}")
+    return df.select(*ANALYSIS_COLUMNS)
+
+
+def _quote(name: str) -> str:
+    return ".".join(f"`{part}`" for part in name.split("."))
