@@ -78,8 +78,35 @@ def exact_quantiles(
         .where(F.col("_v").isNotNull())
         .groupBy(*keys, "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
-        .withColumn("_b", F.shiftright("_v", bucket_bits))
     )
+    return _quantiles_from_counts(counts, keys, probs, names, count_name, vtype, bucket_bits)
+
+
+def exact_quantiles_from_counts(
+    counts: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    count: str,
+    probs: Sequence[float],
+    names: Sequence[str] | None = None,
+    *,
+    count_name: str | None = "m",
+    bucket_bits: int = DEFAULT_BUCKET_BITS,
+) -> DataFrame:
+    """:func:`exact_quantiles` over pre-counted rows (keys, value, multiplicity)."""
+    keys = list(keys)
+    names = _names(probs, names)
+    vtype = counts.schema[value].dataType
+    if not isinstance(vtype, IntegralType):
+        raise TypeError("bucketed exact quantiles need an integral measure")
+    c = counts.select(*keys, F.col(value).cast("long").alias("_v"), F.col(count).cast("long").alias("_c")).where(
+        F.col("_v").isNotNull() & (F.col("_c") > 0)
+    )
+    return _quantiles_from_counts(c, keys, probs, names, count_name, vtype, bucket_bits)
+
+
+def _quantiles_from_counts(counts, keys, probs, names, count_name, vtype, bucket_bits) -> DataFrame:
+    counts = counts.withColumn("_b", F.shiftright("_v", bucket_bits))
     hist = counts.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
     by_group = Window.partitionBy(*keys)
     hist = hist.withColumn(
