@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.plans import end_to_end, quality, report, robust, salaries, sql
+from paylens.plans import end_to_end, models, quality, report, robust, salaries, sql
 from paylens.session import work_dir
 from paylens.sources import archives as archive_source
 from paylens.sources import ingest, tables
@@ -341,3 +341,25 @@ def archive_to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         archives_table(spark, tables_dir), f"{root}/landing", name, f"{root}/{name}", f"{root}/report.md"
     )
     return result.distribution
+
+
+# --- models ----------------------------------------------------------------------------
+
+
+def salary_prediction_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    path = model_path or work_dir(spark, "salary-model")
+    return models.fit_salary_model(reports(spark, tables_dir), path).predictions
+
+
+def salary_band_classifier(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    path = model_path or work_dir(spark, "band-model")
+    return models.fit_band_classifier(reports(spark, tables_dir), path).predictions
+
+
+def level_imputation(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    path = model_path or work_dir(spark, "level-model")
+    fitted = models.fit_level_imputer(reports(spark, tables_dir), level_codes(spark, tables_dir), path)
+    spark.createDataFrame(
+        [(fitted.holdout_accuracy, fitted.holdout_majority_share)], "holdout_accuracy double, majority_share double"
+    ).write.mode("errorifexists").json(f"{path}/holdout_metrics")
+    return fitted.predictions

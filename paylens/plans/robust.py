@@ -52,7 +52,8 @@ def sigma_clipped_stats(
     keys = list(keys)
     counts = value_counts(df, keys, value)
     vtype = df.schema[value].dataType
-    total = counts.groupBy(*keys).agg(F.sum("_c").alias("_total"))
+    # Every group appears, including those whose values are all NULL (0 rounds).
+    total = df.groupBy(*keys).agg(F.count(F.col(value)).alias("_total"))
     # Per-group state: current bounds, active flag, rounds run. Small: one row per group.
     state = total.select(
         *keys,
