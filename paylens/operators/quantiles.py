@@ -106,7 +106,10 @@ def exact_quantiles_from_counts(
 
 
 def _quantiles_from_counts(counts, keys, probs, names, count_name, vtype, bucket_bits) -> DataFrame:
-    counts = counts.withColumn("_b", F.shiftright("_v", bucket_bits))
+    # The explicit NOT NULL on the bucket makes both uses of ``counts`` below identical
+    # (the join would otherwise infer it on one side only), so Spark computes the counts
+    # once and reuses that shuffle.
+    counts = counts.withColumn("_b", F.shiftright("_v", bucket_bits)).where(F.col("_b").isNotNull())
     hist = counts.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
     by_group = Window.partitionBy(*keys)
     hist = hist.withColumn(
