@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.plans import end_to_end, models, quality, report, robust, salaries, sql
+from paylens.plans import end_to_end, models, quality, report, robust, salaries, sql, titles
 from paylens.session import work_dir
 from paylens.sources import archives as archive_source
 from paylens.sources import ingest, tables
@@ -363,3 +363,7 @@ def level_imputation(spark: SparkSession, tables_dir: str, model_path: str | Non
         [(fitted.holdout_accuracy, fitted.holdout_majority_share)], "holdout_accuracy double, majority_share double"
     ).write.mode("errorifexists").json(f"{path}/holdout_metrics")
     return fitted.predictions
+
+
+def title_variant_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return titles.title_variant_clusters(reports(spark, tables_dir))
