@@ -10,11 +10,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from paylens.functions.numeric import pct, round2
 from paylens.operators.keys import attach, semi_join
-from paylens.operators.quantiles import exact_quantiles, exact_quantiles_from_counts, with_quantiles
+from paylens.operators.quantiles import exact_quantiles, with_quantiles
 
 SUMMARY_STATISTICS = ("count", "mean", "stddev", "min", "25%", "50%", "75%", "max")
 
@@ -62,16 +61,6 @@ def share_of_total(df: DataFrame, count_col: str, total: Column, name: str, plac
     return df.withColumn(name, pct(F.col(count_col), total, places))
 
 
-def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Rows per (keys, value), NULL values included: ``(keys, value, _c)``.
-
-    This is the one shuffle of raw rows that grouped statistics need; partial counts
-    are combined map-side and the shuffle is keyed by group and value together, so a
-    group holding a large share of the rows is spread over all reducers.
-    """
-    return df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-
-
 def group_stats(
     df: DataFrame,
     keys: Sequence[str],
@@ -88,34 +77,24 @@ def group_stats(
 
     Mean, median, min and max use the non-NULL values and are NULL when there are none.
     The median is the lower median (position ``ceil(m / 2)``). ``min_rows`` keeps only
-    groups with at least that many rows. Everything is derived from one table of
-    (group, value) counts, so the raw rows are read and shuffled once; the mean is the
-    exact sum of values divided by their count.
+    groups with at least that many rows, before the median is computed. The rows are
+    read twice: once for the partial aggregates of count, mean and extremes, once for
+    the (group, value) counts behind the median (whose two uses share one shuffle).
     """
     keys = list(keys)
     v = F.col(value)
-    if quantile_method != "bucketed" or not isinstance(df.schema[value].dataType, IntegralType):
-        return _group_stats_rows(df, keys, value, n_name, mean, median, extremes, min_rows, quantile_method)
-    counts = value_counts(df, keys, value)
-    present = v.isNotNull()
-    aggs = [F.sum("_c").alias("_n")]
+    aggs = [F.count(F.lit(1)).alias("_n")]
     if mean:
-        total = F.sum(F.when(present, v.cast("decimal(38,0)") * F.col("_c"))).cast("double")
-        aggs.append((total / F.sum(F.when(present, F.col("_c"))).cast("double")).alias("mean"))
+        aggs.append(F.avg(v).alias("mean"))
     if extremes:
         aggs += [F.min(v).alias("min"), F.max(v).alias("max")]
-    base = counts.groupBy(*keys).agg(*aggs)
+    base = df.groupBy(*keys).agg(*aggs)
+    source = df
     if min_rows is not None:
         base = base.where(F.col("_n") >= min_rows)
+        source = semi_join(df, base.select(*keys), keys) if keys else df
     if median:
-        q = exact_quantiles_from_counts(counts.where(present), keys, value, "_c", [0.5], ["median"], count_name=None)
-        if min_rows is not None and keys:
-            q = semi_join(q, base.select(*keys), keys)
-        base = attach(base, q, keys)
-    return base.select(*_stat_columns(keys, n_name, mean, median, extremes))
-
-
-def _stat_columns(keys, n_name, mean, median, extremes) -> list:
+        base = with_quantiles(base, source, keys, value, [0.5], ["median"], method=quantile_method)
     cols = [F.col(k) for k in keys]
     if n_name:
         cols.append(F.col("_n").alias(n_name))
@@ -125,24 +104,7 @@ def _stat_columns(keys, n_name, mean, median, extremes) -> list:
         cols.append("median")
     if extremes:
         cols += ["min", "max"]
-    return cols
-
-
-def _group_stats_rows(df, keys, value, n_name, mean, median, extremes, min_rows, quantile_method) -> DataFrame:
-    v = F.col(value)
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    if mean:
-        aggs.append(F.avg(v).alias("mean"))
-    if extremes:
-        aggs += [F.min(v).alias("min"), F.max(v).alias("max")]
-    base = df.groupBy(*keys).agg(*aggs)
-    source = df
-    if min_rows is not None:
-        base = base.where(F.col("_n") >= min_rows)
-        source = semi_join(df, base.select(*keys), keys) if keys else df
-    if median:
-        base = with_quantiles(base, source, keys, value, [0.5], ["median"], method=quantile_method)
-    return base.select(*_stat_columns(keys, n_name, mean, median, extremes))
+    return base.select(*cols)
 
 
 def describe(

@@ -137,6 +137,10 @@ def _quantiles_from_counts(counts, keys, probs, names, count_name, vtype, bucket
         t = t.withColumnRenamed(k, f"_t_{k}")
     cond = [counts[k].eqNullSafe(t[f"_t_{k}"]) for k in keys] + [counts["_b"] == t["_b"]]
     within = counts.join(t, on=cond, how="inner").select(*keys, "_i", "_m", "_rr", "_v", "_c")
+    if keys:
+        # One exchange by group serves both the ranking window and the final pivot.
+        # Per group it carries at most len(probs) * 2**bucket_bits distinct values.
+        within = within.repartition(*keys)
     in_bucket = Window.partitionBy(*keys, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     picked = (
         within.withColumn("_cum", F.sum("_c").over(in_bucket))
