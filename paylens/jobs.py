@@ -430,3 +430,8 @@ def level_imputation(spark: SparkSession, tables_dir: str, model_path: str | Non
 def title_variant_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clusters of job titles naming the same role in other words or languages."""
     return titles.title_variant_clusters(reports(spark, tables_dir))
+
+
+def title_cluster_salary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Salary statistics per title cluster, across spellings and languages of a role."""
+    return titles.cluster_salary_stats(reports(spark, tables_dir))

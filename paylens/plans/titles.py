@@ -198,3 +198,22 @@ def title_variant_clusters(df: DataFrame, *, bands: int = 3, rows_per_band: int
     return with_totals.join(leader, "title_key").select(
         "job_title", "rows", "title_key", "cluster_title", "cluster_titles", "cluster_rows"
     )
+
+
+def cluster_salary_stats(df: DataFrame, clusters: DataFrame | None = None) -> DataFrame:
+    """Salary statistics per title cluster: titles, rows, mean, exact median, min, max.
+
+    ``clusters`` is the result of :func:`title_variant_clusters` (computed when omitted);
+    rows are matched to it by their raw title, so a role is measured across all of its
+    spellings and languages. Rows without a title are left out.
+    """
+    from paylens.operators.aggregates import group_stats
+
+    clusters = clusters if clusters is not None else title_variant_clusters(df)
+    mapping = clusters.select("job_title", "cluster_title", "cluster_titles")
+    rows = df.where(F.col("job_title").isNotNull()).join(mapping, "job_title")
+    stats = group_stats(rows, ["cluster_title"], "salary_in_usd", n_name="rows")
+    titles_per_cluster = mapping.groupBy("cluster_title").agg(F.max("cluster_titles").alias("titles"))
+    return stats.join(titles_per_cluster, "cluster_title").select(
+        "cluster_title", "titles", "rows", "mean", "median", "min", "max"
+    ).orderBy(F.desc("rows"), "cluster_title")

@@ -288,3 +288,19 @@ def fetch(urls: DataFrame, *, timeout: float = 60.0, opener=None) -> DataFrame:
     """
     ship_package(urls.sparkSession)
     return urls.select("source_url").mapInArrow(_fetch(timeout, opener), FETCH_SCHEMA)
+
+
+def archives_from_files(spark, folder: str, pattern: str = "*.zip") -> DataFrame:
+    """Archives already in storage as fetch-result rows (one row per file).
+
+    ``archive_id`` is a 64-bit hash of the path, ``source_url`` the path, ``fetched_at``
+    the file's modification time and ``http_status`` NULL (as for ``file:`` fetches).
+    """
+    raw = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").load(folder)
+    return raw.select(
+        F.xxhash64("path").alias("archive_id"),
+        F.col("path").alias("source_url"),
+        F.col("modificationTime").alias("fetched_at"),
+        F.lit(None).cast("int").alias("http_status"),
+        "content",
+    )

@@ -94,3 +94,17 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
+
+
+def read_csv(spark: SparkSession, paths, schema=None) -> DataFrame:
+    """Scan CSV files that share one header order with Spark's CSV reader.
+
+    With ``schema`` (for example ``paylens.schema.SURVEY_SCHEMA``) columns are typed by
+    position without an inference pass; without it types are inferred, which costs an
+    extra pass. Doubled quotes inside quoted fields are read as one quote. Files whose
+    header order differs, or that need a row-level quarantine, go through
+    ``paylens.sources.survey_csv`` instead.
+    """
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(paths)

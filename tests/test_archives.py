@@ -128,3 +128,24 @@ def test_fetch_http_status_through_opener(spark):
     got = {r.source_url: r for r in archives.fetch(urls, opener=_opener).collect()}
     assert got["https://h/ok.zip"].content == b"zip bytes" and got["https://h/ok.zip"].http_status == 200
     assert got["https://h/missing.zip"].content is None and got["https://h/missing.zip"].http_status == 404
+
+
+def test_archives_from_files_feed_the_same_extraction(spark, tmp_path):
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+    (folder / "a.zip").write_bytes(zip_of(("a.csv", CSV_A)))
+    (folder / "b.zip").write_bytes(b"not a zip")
+    rows = archives.archives_from_files(spark, str(folder))
+    assert rows.count() == 2 and rows.where("http_status is not null").count() == 0
+    out = sorted((r.ok, r.member) for r in archives.extract_and_land(rows, str(tmp_path / "landing")).collect())
+    assert out == [(False, None), (True, "a.csv")]
+
+
+def test_read_csv_with_schema(spark, tmp_path):
+    from paylens.schema import SURVEY_SCHEMA
+    from paylens.sources.tables import read_csv
+
+    path = tmp_path / "s.csv"
+    path.write_bytes(HEADER + b'2024,SE,FT,"x ""y"", z",100,USD,,US,0,US,M\n')
+    (row,) = read_csv(spark, str(path), SURVEY_SCHEMA).collect()
+    assert row.job_title == 'x "y", z' and row.salary_in_usd is None and row.work_year == 2024

@@ -40,3 +40,12 @@ def test_clusters(spark):
     assert got["Data Scientist"].cluster_title == "Data Scientist"
     assert got["Data Modeller"].cluster_title == "Data Modeler"
     assert sum(r.rows for r in got.values()) == len([t for t in titles if t is not None])
+
+
+def test_cluster_salary_stats(spark):
+    from paylens.plans.titles import cluster_salary_stats
+
+    rows = [("Data Engineer", 100), ("data engineer", 300), ("Инженер данных", 200), ("Data Scientist", 50), (None, 7)]
+    df = spark.createDataFrame(rows, "job_title string, salary_in_usd bigint")
+    got = {r.cluster_title: tuple(r)[1:] for r in cluster_salary_stats(df).collect()}
+    assert got == {"Data Engineer": (3, 3, 200.0, 200, 100, 300), "Data Scientist": (1, 1, 50.0, 50, 50, 50)}
