@@ -28,7 +28,7 @@ def test_sql_form_matches_dataframe_form(spark, sf001):
     "name",
     ["top_job_titles", "experience_level_counts", "level_salary_stats", "level_band_distribution", "high_paying_titles"],
 )
-def test_rows_come_in_contract_order(spark, sf001, name):
+def test_rows_come_in_documented_order(spark, sf001, name):
     rows = getattr(jobs, name)(spark, sf001).collect()
     want = duckdb_rows(sf001, getattr(reference_sql, name.upper()))
     if name == "top_job_titles" or name == "high_paying_titles":

@@ -2,7 +2,6 @@
 stop and a restart from the same checkpoint in the middle."""
 
 import datetime as dt
-import os
 import uuid
 
 import pytest
@@ -37,56 +36,49 @@ def rows():
 
 @pytest.fixture(scope="module")
 def feed(spark, tmp_path_factory):
-    """Write the rows as arrival-ordered files; return (folder, all rows frame, writer)."""
+    """(chunks of arrival-ordered rows, all rows as a frame, a scratch folder)."""
     base = tmp_path_factory.mktemp("stream")
-    src = str(base / "incoming")
     data = rows()
     chunks = [data[i : i + 13] for i in range(0, len(data), 13)]
-
-    def write(chunk_ids):
-        for i in chunk_ids:
-            spark.createDataFrame(chunks[i], REPORT_SCHEMA).coalesce(1).write.mode("append").parquet(src)
-
-    return src, spark.createDataFrame(data, REPORT_SCHEMA), write, len(chunks), base
+    return chunks, spark.createDataFrame(data, REPORT_SCHEMA), base
 
 
 def run_twice(spark, feed, start):
-    src, _, write, n, base = feed
-    ck = str(base / f"ck-{uuid.uuid4().hex[:6]}")
-    if not os.path.exists(src):
-        write(range(n // 2))
-    q = start(report_stream(spark, src, max_files_per_trigger=1), ck)
-    q.awaitTermination()
-    write_rest = not os.path.exists(os.path.join(str(base), "all-written"))
-    if write_rest:
-        write(range(n // 2, n))
-        open(os.path.join(str(base), "all-written"), "w").close()
-    q = start(report_stream(spark, src, max_files_per_trigger=1), ck)
-    q.awaitTermination()
+    """Half the files, run and stop; the other half, restart from the same checkpoint."""
+    chunks, _, base = feed
+    run = uuid.uuid4().hex[:8]
+    src, ck = str(base / f"in-{run}"), str(base / f"ck-{run}")
+    half = len(chunks) // 2
+    for part in (chunks[:half], chunks[half:]):
+        for chunk in part:
+            spark.createDataFrame(chunk, REPORT_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        query = start(report_stream(spark, src, max_files_per_trigger=1), ck)
+        query.awaitTermination()
+        assert query.exception() is None
 
 
 def test_append_ingest(spark, feed):
-    out = str(feed[4] / f"t-{uuid.uuid4().hex[:6]}")
+    out = str(feed[2] / f"t-{uuid.uuid4().hex[:6]}")
     run_twice(spark, feed, lambda s, ck: sj.start_report_ingest(s, out, ck))
     assert normalized(sj.read_report_table(spark, out).collect()) == normalized(feed[1].collect())
 
 
 def test_level_counts(spark, feed):
-    out = str(feed[4] / f"c-{uuid.uuid4().hex[:6]}")
+    out = str(feed[2] / f"c-{uuid.uuid4().hex[:6]}")
     run_twice(spark, feed, lambda s, ck: sj.start_level_counts(s, out, ck))
     got = sj.read_snapshot(spark, out, sj.LEVEL_COUNTS_SCHEMA).collect()
     assert normalized(got) == normalized(salaries.experience_level_counts(feed[1]).collect())
 
 
 def test_band_distribution(spark, feed):
-    out = str(feed[4] / f"b-{uuid.uuid4().hex[:6]}")
+    out = str(feed[2] / f"b-{uuid.uuid4().hex[:6]}")
     run_twice(spark, feed, lambda s, ck: sj.start_band_distribution(s, out, ck))
     got = sj.read_snapshot(spark, out, sj.BAND_SCHEMA).collect()
     assert normalized(got) == normalized(salaries.level_band_distribution(feed[1]).collect())
 
 
 def test_top_titles(spark, feed):
-    out = str(feed[4] / f"k-{uuid.uuid4().hex[:6]}")
+    out = str(feed[2] / f"k-{uuid.uuid4().hex[:6]}")
     run_twice(spark, feed, lambda s, ck: sj.start_top_titles(s, out, ck, k=4))
     got = sj.read_snapshot(spark, out, sj.TOP_TITLES_SCHEMA).orderBy("count", ascending=False).collect()
     want = salaries.top_job_titles(feed[1], 4).collect()
@@ -94,7 +86,7 @@ def test_top_titles(spark, feed):
 
 
 def test_daily_counts(spark, feed):
-    out = str(feed[4] / f"d-{uuid.uuid4().hex[:6]}")
+    out = str(feed[2] / f"d-{uuid.uuid4().hex[:6]}")
     run_twice(spark, feed, lambda s, ck: sj.start_daily_counts(s, out, ck))
     got = sj.read_snapshot(spark, out, sj.DAILY_SCHEMA).collect()
     from pyspark.sql import functions as F
@@ -105,21 +97,21 @@ def test_daily_counts(spark, feed):
 
 
 def test_level_salary_stats(spark, feed):
-    out = str(feed[4] / f"s-{uuid.uuid4().hex[:6]}")
+    out = str(feed[2] / f"s-{uuid.uuid4().hex[:6]}")
     run_twice(spark, feed, lambda s, ck: sj.start_level_salary_stats(s, out, ck))
     got = sj.read_snapshot(spark, out, sj.STATS_SCHEMA).collect()
     assert normalized(got) == normalized(salaries.level_salary_stats(feed[1]).collect())
 
 
 def test_latest_versions(spark, feed):
-    out = str(feed[4] / f"u-{uuid.uuid4().hex[:6]}")
+    out = str(feed[2] / f"u-{uuid.uuid4().hex[:6]}")
     run_twice(spark, feed, lambda s, ck: sj.start_latest_versions(s, out, ck, buckets=4))
     got = sj.read_upsert_table(spark, out).collect()
     assert normalized(got) == normalized(quality.latest_versions(feed[1]).collect())
 
 
 def test_late_quarantine(spark, feed):
-    main, late = str(feed[4] / f"m-{uuid.uuid4().hex[:6]}"), str(feed[4] / f"l-{uuid.uuid4().hex[:6]}")
+    main, late = str(feed[2] / f"m-{uuid.uuid4().hex[:6]}"), str(feed[2] / f"l-{uuid.uuid4().hex[:6]}")
     run_twice(spark, feed, lambda s, ck: sj.start_late_quarantine(s, main, late, ck))
     got_late = sj.read_routed(spark, late, sj.LATE_SCHEMA).collect()
     assert normalized(got_late) == normalized(salaries.late_reports(feed[1]).collect())
@@ -128,10 +120,53 @@ def test_late_quarantine(spark, feed):
 
 
 def test_watermarked_windows_finalise(spark, feed):
-    out = str(feed[4] / f"w-{uuid.uuid4().hex[:6]}")
+    out = str(feed[2] / f"w-{uuid.uuid4().hex[:6]}")
     run_twice(spark, feed, lambda s, ck: sj.start_watermarked_window_counts(s, out, ck, watermark="1 hour"))
     got = spark.read.parquet(out).collect()
     assert got
     assert all(r.window_end - r.window_start == dt.timedelta(hours=1) for r in got)
     total = sum(r["count"] for r in got)
     assert total <= feed[1].count()
+
+
+def test_archive_ingest(spark, tmp_path):
+    from paylens.schema import ARCHIVE_SCHEMA
+    from paylens.sources import ingest
+    from paylens.streaming.sources import archive_stream
+    from tests.test_archives import CSV_A, CSV_B, zip_of
+
+    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    batches = [
+        [(1, "https://x/1.zip", t, 200, zip_of(("a.csv", CSV_A))), (2, "https://x/2.zip", t, 404, None)],
+        [(3, "https://x/3.zip", t, 200, zip_of(("b.csv", CSV_B + b"2024,SE,FT,Bad,1,USD,n/a,US,0,US,M\n")))],
+        [(4, "https://x/4.zip", t, 200, b"junk")],
+    ]
+    src, ck = str(tmp_path / "in"), str(tmp_path / "ck")
+    roots = {k: str(tmp_path / k) for k in ("landing", "table", "quarantine", "outcomes")}
+    for part in (batches[:1], batches[1:]):
+        for b in part:
+            spark.createDataFrame(b, ARCHIVE_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        q = sj.start_archive_ingest(
+            archive_stream(spark, src, max_files_per_trigger=1),
+            roots["landing"], roots["table"], roots["quarantine"], roots["outcomes"], ck,
+        )
+        q.awaitTermination()
+    got = sj.read_batches(spark, roots["table"], sj.VALID_SCHEMA).collect()
+    every = spark.createDataFrame([r for b in batches for r in b], ARCHIVE_SCHEMA)
+    want, bad = ingest.validated_rows(every)
+    assert normalized(got) == normalized(want.collect())
+    assert sj.read_batches(spark, roots["quarantine"], sj.QUARANTINE_SCHEMA).count() == bad.count() == 1
+    outcomes = {r.archive_id: r.ok for r in sj.read_batches(spark, roots["outcomes"], sj.OUTCOME_SCHEMA).collect()}
+    assert outcomes == {1: True, 2: False, 3: True, 4: False}
+
+
+def test_replayed_batch_replaces_its_output(spark, tmp_path):
+    from paylens.streaming import snapshots
+
+    root = str(tmp_path / "out")
+    snapshots.write_batch(spark.range(5), root, 3)
+    snapshots.write_batch(spark.range(2), root, 3)
+    snapshots.write_batch(spark.range(1), root, 4)
+    assert snapshots.committed_batches(root) == [3, 4]
+    assert snapshots.read_all(spark, root, "id bigint").count() == 3
+    assert snapshots.read_latest(spark, root, "id bigint", before=4).count() == 2
