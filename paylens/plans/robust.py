@@ -25,18 +25,12 @@ def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return counts.checkpoint(eager=True)
 
 
-def _moments(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group: n, mean and sample deviation of the weighted values (two passes)."""
-    v = F.col(value).cast("double")
-    first = counts.groupBy(*keys).agg(
-        F.sum("_c").alias("_n"),
-        (F.sum(F.col(value).cast("decimal(38,0)") * F.col("_c")).cast("double")).alias("_s1"),
-    ).withColumn("_mean", F.col("_s1") / F.col("_n"))
-    centred = attach(counts, first.select(*keys, "_mean"), keys, how="inner")
-    second = centred.groupBy(*keys).agg(F.sum(F.col("_c") * F.pow(v - F.col("_mean"), 2)).alias("_ss"))
-    out = attach(first, second, keys, how="inner")
-    sd = F.when(F.col("_n") >= 2, F.sqrt(F.col("_ss") / (F.col("_n") - 1)))
-    return out.select(*keys, "_n", "_mean", sd.alias("_sd"))
+def _moment_columns(n, s1, s2):
+    """(mean, sample sd) from n and exact sums of values and squares (as decimals)."""
+    mean = s1.cast("double") / n.cast("double")
+    var = (s2.cast("double") - s1.cast("double") * s1.cast("double") / n.cast("double")) / (n - 1).cast("double")
+    sd = F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
+    return F.when(n > 0, mean), sd
 
 
 def sigma_clipped_stats(
@@ -47,63 +41,75 @@ def sigma_clipped_stats(
     Each round takes the mean and deviation of the kept values and drops every kept
     value with ``|v - mean| > k * sd``; a group stops after a round that drops nothing or
     when fewer than two values remain. Kept values always form an interval, so a group's
-    state is its current bounds. Returns keys, kept, dropped, mean, stddev, rounds.
+    state is its current bounds with the count, mean and deviation of the kept values.
+    Each round is one aggregation over the (group, value) counts joined to that state:
+    it counts the values dropped by this round and, in the same pass, sums the survivors
+    (exactly, as decimals) for the next round's mean and deviation.
+    Returns keys, kept, dropped, mean, stddev, rounds.
     """
     keys = list(keys)
-    counts = value_counts(df, keys, value)
+    raw = F.col(value)
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")).checkpoint(eager=True)
+    present = raw.isNotNull()
+    wide = raw.cast("decimal(38,0)")
+    first = counts.groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(present, F.col("_c"))), F.lit(0)).alias("_n"),
+        F.sum(F.when(present, wide * F.col("_c"))).alias("_s1"),
+        F.sum(F.when(present, wide * wide * F.col("_c"))).alias("_s2"),
+    )
+    mean, sd = _moment_columns(F.col("_n"), F.col("_s1"), F.col("_s2"))
     vtype = df.schema[value].dataType
-    # Every group appears, including those whose values are all NULL (0 rounds).
-    total = df.groupBy(*keys).agg(F.count(F.col(value)).alias("_total"))
-    # Per-group state: current bounds, active flag, rounds run. Small: one row per group.
-    state = total.select(
+    state = first.select(
         *keys,
-        "_total",
+        F.col("_n").alias("_total"),
+        "_n",
+        mean.alias("_mean"),
+        sd.alias("_sd"),
         F.lit(None).cast(vtype).alias("_lo"),
         F.lit(None).cast(vtype).alias("_hi"),
-        F.lit(True).alias("_active"),
+        (F.col("_n") > 0).alias("_active"),
         F.lit(0).alias("_rounds"),
     ).checkpoint(eager=True)
-    v = F.col(value).cast("double")
-    raw = F.col(value)
+    values = counts.where(present)
+    v = raw.cast("double")
     for _ in range(max_rounds):
         if state.where("_active").limit(1).count() == 0:
             break
-        bounds = state.where("_active").select(*keys, "_lo", "_hi")
-        kept = attach(counts, bounds, keys, how="inner").where(
-            (F.col("_lo").isNull() | (raw >= F.col("_lo"))) & (F.col("_hi").isNull() | (raw <= F.col("_hi")))
-        )
-        m = _moments(kept.select(*keys, value, "_c"), keys, value)
-        with_moments = attach(kept.select(*keys, value, "_c"), m, keys, how="inner")
-        drop = (F.col("_n") >= 2) & (F.abs(v - F.col("_mean")) > F.lit(k) * F.col("_sd"))
-        dropped = with_moments.groupBy(*keys).agg(
+        live = state.where(F.col("_active") & (F.col("_n") >= 2)).select(*keys, "_mean", "_sd", "_lo", "_hi")
+        inside = (F.col("_lo").isNull() | (raw >= F.col("_lo"))) & (F.col("_hi").isNull() | (raw <= F.col("_hi")))
+        kept = attach(values, live, keys, how="inner").where(inside)
+        drop = F.abs(v - F.col("_mean")) > F.lit(k) * F.col("_sd")
+        stay = ~drop
+        step = kept.groupBy(*keys).agg(
             F.sum(F.when(drop, F.col("_c")).otherwise(0)).alias("_dropped"),
-            F.max(F.col("_n")).alias("_kept_n"),
-            F.min(F.when(~drop, F.col(value))).alias("_new_lo"),
-            F.max(F.when(~drop, F.col(value))).alias("_new_hi"),
+            F.coalesce(F.sum(F.when(stay, F.col("_c"))), F.lit(0)).alias("_n2"),
+            F.sum(F.when(stay, wide * F.col("_c"))).alias("_s1"),
+            F.sum(F.when(stay, wide * wide * F.col("_c"))).alias("_s2"),
+            F.min(F.when(stay, raw)).alias("_lo2"),
+            F.max(F.when(stay, raw)).alias("_hi2"),
         )
-        step = attach(state, dropped, keys, how="left")
-        ran = F.col("_active") & F.col("_kept_n").isNotNull()
-        state = step.select(
+        new_mean, new_sd = _moment_columns(F.col("_n2"), F.col("_s1"), F.col("_s2"))
+        step = step.select(*keys, "_dropped", "_n2", new_mean.alias("_mean2"), new_sd.alias("_sd2"), "_lo2", "_hi2")
+        joined = attach(state, step, keys, how="left")
+        moved = F.col("_active") & (F.coalesce(F.col("_dropped"), F.lit(0)) > 0)
+        ran = F.col("_active")
+        state = joined.select(
             *keys,
             "_total",
-            F.when(ran & (F.col("_dropped") > 0), F.col("_new_lo")).otherwise(F.col("_lo")).alias("_lo"),
-            F.when(ran & (F.col("_dropped") > 0), F.col("_new_hi")).otherwise(F.col("_hi")).alias("_hi"),
-            (ran & (F.col("_dropped") > 0) & (F.col("_kept_n") - F.col("_dropped") >= 2)).alias("_active"),
+            F.when(moved, F.col("_n2")).otherwise(F.col("_n")).alias("_n"),
+            F.when(moved, F.col("_mean2")).otherwise(F.col("_mean")).alias("_mean"),
+            F.when(moved, F.col("_sd2")).otherwise(F.col("_sd")).alias("_sd"),
+            F.when(moved, F.col("_lo2")).otherwise(F.col("_lo")).alias("_lo"),
+            F.when(moved, F.col("_hi2")).otherwise(F.col("_hi")).alias("_hi"),
+            (moved & (F.col("_n2") >= 2)).alias("_active"),
             (F.col("_rounds") + F.when(ran, 1).otherwise(0)).alias("_rounds"),
         ).checkpoint(eager=True)
     else:
         raise RuntimeError(f"sigma clipping did not settle within {max_rounds} rounds")
-    raw = F.col(value)
-    final_kept = attach(counts, state.select(*keys, "_lo", "_hi"), keys, how="inner").where(
-        (F.col("_lo").isNull() | (raw >= F.col("_lo"))) & (F.col("_hi").isNull() | (raw <= F.col("_hi")))
-    )
-    m = _moments(final_kept.select(*keys, value, "_c"), keys, value)
-    out = attach(state, m, keys, how="left")
-    kept_n = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
-    return out.select(
+    return state.select(
         *keys,
-        kept_n.alias("kept"),
-        (F.col("_total") - kept_n).cast("long").alias("dropped"),
+        F.col("_n").cast("long").alias("kept"),
+        (F.col("_total") - F.col("_n")).cast("long").alias("dropped"),
         F.col("_mean").alias("mean"),
         F.col("_sd").alias("stddev"),
         F.col("_rounds").cast("int").alias("rounds"),
