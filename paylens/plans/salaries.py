@@ -55,8 +55,20 @@ def salary_summary(df: DataFrame) -> DataFrame:
 
 
 def salary_summary_strings(df: DataFrame) -> DataFrame:
-    """The summary in text form with approximate quartiles (Spark's ``summary``)."""
-    return df.select(SALARY).summary("count", "mean", "stddev", "min", "25%", "50%", "75%", "max")
+    """The summary in text form with approximate quartiles (Spark's ``summary``).
+
+    Mean and deviation are rendered as the shortest text that reads back as the same
+    double (the JVM's rendering is not always the shortest).
+    """
+    from paylens.functions.text import shortest_double_text
+    from paylens.session import ship_package
+
+    ship_package(df.sparkSession)
+    out = df.select(SALARY).summary("count", "mean", "stddev", "min", "25%", "50%", "75%", "max")
+    floats = F.col("summary").isin("mean", "stddev")
+    return out.select(
+        "summary", F.when(floats, shortest_double_text(F.col(SALARY))).otherwise(F.col(SALARY)).alias(SALARY)
+    )
 
 
 def top_job_titles(df: DataFrame, k: int = TOP_TITLES) -> DataFrame:

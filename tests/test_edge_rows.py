@@ -110,3 +110,12 @@ def test_string_summary_matches_exact_where_sketch_is_exact(edge):
     assert got["count"] == "11"
     assert got["min"] == "15000" and got["max"] == "800000"
     assert float(got["mean"]) == pytest.approx(2065003 / 11)
+
+
+def test_shortest_double_text(spark):
+    from paylens.functions.text import shortest_double_text
+
+    df = spark.createDataFrame([("9.999999999999999E22",), ("136761.81162432366",), (None,)], "t string")
+    got = [r[0] for r in df.select(shortest_double_text("t")).collect()]
+    assert got == ["1e+23", "136761.81162432366", None]
+    assert float(got[0]) == 9.999999999999999e22
