@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.plans import end_to_end, models, quality, report, robust, salaries, sql, titles
+from paylens.operators.aggregates import group_stats
 from paylens.session import work_dir
 from paylens.sources import archives as archive_source
 from paylens.sources import ingest, tables
@@ -275,9 +276,7 @@ def latest_report_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def level_stats_latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-level salary statistics over current versions only."""
     current = quality.latest_versions(reports(spark, tables_dir))
-    return salaries.group_stats(current, ["experience_level"], "salary_in_usd").orderBy(
-        salaries.F.asc_nulls_first("experience_level")
-    )
+    return group_stats(current, ["experience_level"], "salary_in_usd").orderBy(F.asc_nulls_first("experience_level"))
 
 
 def level_code_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ NULL first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.functions.bands import salary_band
@@ -22,6 +22,7 @@ from paylens.operators.aggregates import (
     frequencies,
     group_means_above_parent,
     group_stats,
+    share_of_group,
     top_k,
     top_k_per_group,
 )
@@ -159,8 +160,6 @@ def residence_abroad_share(df: DataFrame) -> DataFrame:
 def level_share_by_year(df: DataFrame) -> DataFrame:
     """Per work year and level: rows and share of the year's rows."""
     counts = frequencies(df, ["work_year", LEVEL])
-    from paylens.operators.aggregates import share_of_group
-
     return share_of_group(counts, "count", ["work_year"], "pct_of_year").orderBy(
         F.asc_nulls_first("work_year"), F.asc_nulls_first(LEVEL)
     )
@@ -451,5 +450,3 @@ def salary_zscore_outliers(df: DataFrame, threshold: float = 3.0) -> DataFrame:
     )
 
 
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession

@@ -1,6 +1,5 @@
 """Title keys and title clusters on titles built by the test."""
 
-from pyspark.sql import functions as F
 
 from paylens.plans.titles import canonical_words, title_key, title_variant_clusters
 
