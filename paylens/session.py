@@ -72,11 +72,12 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``paylens`` importable in Python workers, once per application.
 
     Operators that run Python on executors (``mapInArrow``, pandas UDFs, stateful
-    streaming functions) call this before building their plan. The package folder is
-    zipped on the driver and added with ``SparkContext.addPyFile``, which distributes it
-    to every executor, including ones started later.
+    streaming functions) call this before building their plan. The package is zipped in
+    memory, written under the shared checkpoint folder and added with
+    ``SparkContext.addPyFile``, which distributes it to every executor, including ones
+    started later.
     """
-    import tempfile
+    import io
     import zipfile
 
     sc = spark.sparkContext
@@ -85,9 +86,8 @@ def ship_package(spark: SparkSession) -> None:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)
-    out_dir = tempfile.mkdtemp(prefix="paylens-pyfiles-")
-    archive = os.path.join(out_dir, f"paylens-{uuid.uuid4().hex[:8]}.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _dirs, names in os.walk(pkg_dir):
             if "__pycache__" in folder:
                 continue
@@ -95,5 +95,11 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, root))
-    sc.addPyFile(archive)
+    from paylens.sources import files
+
+    target = f"{work_dir(spark, 'pyfiles')}/paylens.zip"
+    fs, path = files.filesystem(target)
+    fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    files.write_bytes(fs, path, buf.getvalue())
+    sc.addPyFile(target)
     _SHIPPED.add(key)
