@@ -30,8 +30,7 @@ class TableLoad:
 
 def validated_rows(archive_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse every archive's chosen member: (valid typed rows, quarantined rows)."""
-    members = archives.chosen_members(archive_rows).where(F.col("data").isNotNull())
-    return survey_csv.split(survey_csv.parse_members(members))
+    return survey_csv.split(survey_csv.parse_archives(archive_rows))
 
 
 def landed_rows(spark: SparkSession, landing: str) -> DataFrame:

@@ -157,6 +157,46 @@ def parse_members(members: DataFrame) -> DataFrame:
     return members.select("archive_id", "data").mapInArrow(_parse_batches, PARSED_SCHEMA)
 
 
+def _parse_archive_batches(max_member_bytes: int):
+    from paylens.sources import archives
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = _parsed_arrow.names
+        buf: list[tuple] = []
+        for batch in batches:
+            cols = batch.to_pydict()
+            for aid, status, content in zip(cols["archive_id"], cols["http_status"], cols["content"]):
+                zf, _err = archives.open_archive(status, content)
+                if zf is None:
+                    continue
+                _member, data, _err = archives.read_chosen(zf, max_member_bytes)
+                if data is None:
+                    continue
+                for row in parse_member(aid, data):
+                    buf.append(row)
+                    if len(buf) >= _OUT_ROWS:
+                        yield _to_batch(buf, names)
+                        buf = []
+        if buf:
+            yield _to_batch(buf, names)
+
+    return run
+
+
+def parse_archives(archives_df: DataFrame, max_member_bytes: int | None = None) -> DataFrame:
+    """Unzip each archive's chosen member and parse it in the same Python pass.
+
+    Equivalent to ``parse_members(chosen_members(archives_df))`` without sending the
+    inflated member back to the JVM and out again. Archives that fail extraction yield
+    no rows (their outcome is reported by the extract job).
+    """
+    from paylens.sources.archives import MAX_MEMBER_BYTES
+
+    ship_package(archives_df.sparkSession)
+    src = archives_df.select("archive_id", "http_status", "content")
+    return src.mapInArrow(_parse_archive_batches(max_member_bytes or MAX_MEMBER_BYTES), PARSED_SCHEMA)
+
+
 def split(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows with archive_id, line_no and the eleven columns; quarantine rows)."""
     valid = parsed.where(F.col("kind") == "row").select(*VALID_COLUMNS)

@@ -318,7 +318,7 @@ def start_archive_ingest(
         rows = batch.select("archive_id", "http_status", "content")
         outcome = archives.extract_and_land(rows, landing)
         snapshots.write_batch(outcome, outcomes_root, batch_id)
-        parsed = survey_csv.parse_members(archives.chosen_members(rows).where(F.col("data").isNotNull()))
+        parsed = survey_csv.parse_archives(rows)
         parsed = parsed.checkpoint(eager=True)
         valid, bad = survey_csv.split(parsed)
         snapshots.write_batch(valid, table_root, batch_id)

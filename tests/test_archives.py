@@ -149,3 +149,12 @@ def test_read_csv_with_schema(spark, tmp_path):
     path.write_bytes(HEADER + b'2024,SE,FT,"x ""y"", z",100,USD,,US,0,US,M\n')
     (row,) = read_csv(spark, str(path), SURVEY_SCHEMA).collect()
     assert row.job_title == 'x "y", z' and row.salary_in_usd is None and row.work_year == 2024
+
+
+def test_fused_parse_equals_extract_then_parse(spark, archive_rows):
+    from paylens.sources import survey_csv
+
+    two = archives.chosen_members(archive_rows).where("data is not null")
+    a = sorted(map(tuple, survey_csv.parse_members(two).collect()), key=str)
+    b = sorted(map(tuple, survey_csv.parse_archives(archive_rows).collect()), key=str)
+    assert a == b and len(a) > 0
