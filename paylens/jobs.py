@@ -379,8 +379,12 @@ def row_id_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def salary_table_read(spark: SparkSession, tables_dir: str, table_name: str = "pay_reports") -> DataFrame:
-    """Register the report rows as a catalog table (if absent) and read it by name."""
-    tables.register_parquet(spark, table_name, f"{tables_dir.rstrip('/')}/pay_reports.parquet")
+    """The report rows read by table name, projected to the six analysis columns.
+
+    The name is bound to this folder's rows as a session view (replacing any earlier
+    binding), then read back by name.
+    """
+    reports(spark, tables_dir).createOrReplaceTempView(table_name)
     return tables.read_table(spark, table_name)
 
 

@@ -123,3 +123,12 @@ def test_end_to_end_and_failure_before_load(spark, tmp_path):
         )
     assert spark.table(name).count() == before
     assert not os.path.exists(tmp_path / "r2.md")
+
+
+def test_salary_table_read_follows_the_folder(spark, sf0001, sf001):
+    from paylens import jobs
+
+    small = jobs.salary_table_read(spark, sf0001).count()
+    large = jobs.salary_table_read(spark, sf001).count()
+    assert small == spark.read.parquet(f"{sf0001}/pay_reports.parquet").count()
+    assert large == spark.read.parquet(f"{sf001}/pay_reports.parquet").count()
