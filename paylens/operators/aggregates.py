@@ -10,10 +10,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from paylens.functions.numeric import pct, round2
 from paylens.operators.keys import attach, semi_join
-from paylens.operators.quantiles import exact_quantiles, with_quantiles
+from paylens.operators.quantiles import exact_quantiles, quantiles_with_stats, with_quantiles
 
 SUMMARY_STATISTICS = ("count", "mean", "stddev", "min", "25%", "50%", "75%", "max")
 
@@ -77,12 +78,19 @@ def group_stats(
 
     Mean, median, min and max use the non-NULL values and are NULL when there are none.
     The median is the lower median (position ``ceil(m / 2)``). ``min_rows`` keeps only
-    groups with at least that many rows, before the median is computed. The rows are
-    read twice: once for the partial aggregates of count, mean and extremes, once for
-    the (group, value) counts behind the median (whose two uses share one shuffle).
+    groups with at least that many rows. For an integral measure everything comes from
+    one table of (group, value) counts, so the rows are read and shuffled once
+    (:func:`paylens.operators.quantiles.quantiles_with_stats`); the mean is the exact sum
+    divided by the count.
     """
     keys = list(keys)
     v = F.col(value)
+    if median and quantile_method == "bucketed" and isinstance(df.schema[value].dataType, IntegralType):
+        # One read of the rows: statistics and median from the same (group, value) counts.
+        out = quantiles_with_stats(df, keys, value, [0.5], ["median"])
+        if min_rows is not None:
+            out = out.where(F.col("_n") >= min_rows)
+        return out.select(*_stat_columns(keys, n_name, mean, median, extremes))
     aggs = [F.count(F.lit(1)).alias("_n")]
     if mean:
         aggs.append(F.avg(v).alias("mean"))
@@ -95,6 +103,10 @@ def group_stats(
         source = semi_join(df, base.select(*keys), keys) if keys else df
     if median:
         base = with_quantiles(base, source, keys, value, [0.5], ["median"], method=quantile_method)
+    return base.select(*_stat_columns(keys, n_name, mean, median, extremes))
+
+
+def _stat_columns(keys, n_name, mean, median, extremes) -> list:
     cols = [F.col(k) for k in keys]
     if n_name:
         cols.append(F.col("_n").alias(n_name))
@@ -104,7 +116,7 @@ def group_stats(
         cols.append("median")
     if extremes:
         cols += ["min", "max"]
-    return base.select(*cols)
+    return cols
 
 
 def describe(

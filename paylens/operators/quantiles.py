@@ -211,3 +211,97 @@ def with_quantiles(
     """Attach exact quantiles of ``df`` to a per-group result ``groups`` (NULL where none)."""
     q = exact_quantiles(df, keys, value, probs, names, count_name=None, **kwargs)
     return attach(groups, q, keys)
+
+
+# Bucket of NULL values: below every real bucket (a 64-bit value shifted right by 16 or
+# more bits is at least -2**47).
+_NULL_BUCKET = -(2**63)
+
+
+def quantiles_with_stats(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    probs: Sequence[float],
+    names: Sequence[str] | None = None,
+    *,
+    bucket_bits: int = DEFAULT_BUCKET_BITS,
+) -> DataFrame:
+    """Per group: rows (NULL values included), mean, min, max and exact quantiles.
+
+    One table of (group, value) counts, NULL values included, feeds everything: the
+    bucket histogram also carries each bucket's exact sum and extremes, so the group's
+    statistics come from the same window that locates the quantile buckets, and the raw
+    rows are read and shuffled once. Every group appears; statistics are NULL for a
+    group without values. Columns: keys, _n, _m, mean, min, max, then one per name.
+    """
+    keys = list(keys)
+    names = _names(probs, names)
+    vtype = df.schema[value].dataType
+    if not isinstance(vtype, IntegralType):
+        raise TypeError("bucketed exact quantiles need an integral measure")
+    if bucket_bits < 16:
+        raise ValueError("bucket_bits must be at least 16 to keep the NULL bucket apart")
+    counts = df.select(*keys, F.col(value).cast("long").alias("_v")).groupBy(*keys, "_v").agg(
+        F.count(F.lit(1)).alias("_c")
+    )
+    bucket = F.coalesce(F.shiftright("_v", bucket_bits), F.lit(_NULL_BUCKET))
+    counts = counts.withColumn("_b", bucket)
+    hist = counts.groupBy(*keys, "_b").agg(
+        F.sum("_c").alias("_bc"),
+        F.sum(F.col("_v").cast("decimal(38,0)") * F.col("_c")).alias("_bs"),
+        F.min("_v").alias("_blo"),
+        F.max("_v").alias("_bhi"),
+    ).withColumn("_bm", F.when(F.col("_b") != _NULL_BUCKET, F.col("_bc")).otherwise(F.lit(0)))
+    group = Window.partitionBy(*keys)
+    hist = (
+        hist.withColumn("_hi", F.sum("_bm").over(group.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_m", F.sum("_bm").over(group))
+        .withColumn("_n", F.sum("_bc").over(group))
+        .withColumn("_s", F.sum("_bs").over(group))
+        .withColumn("_lo", F.min("_blo").over(group))
+        .withColumn("_top", F.max("_bhi").over(group))
+    )
+    prob_structs = F.array(
+        *[F.struct(F.lit(i).alias("i"), F.lit(Decimal(repr(float(p)))).alias("p")) for i, p in enumerate(probs)]
+    )
+    # The NULL bucket needs no filter: its _bm is 0, so no rank falls inside it (and a
+    # filter on _b here would be copied through the join onto the counts, which would
+    # then no longer be the same plan as the histogram's input and be read twice).
+    targets = (
+        hist.select(*keys, "_b", "_bm", "_hi", "_m", F.explode(prob_structs).alias("_q"))
+        .withColumn("_r", F.greatest(F.ceil(F.col("_q.p") * F.col("_m")), F.lit(1)).cast("long"))
+        .where((F.col("_hi") - F.col("_bm") < F.col("_r")) & (F.col("_r") <= F.col("_hi")))
+        .select(*keys, F.col("_b").alias("_tb"), F.col("_q.i").alias("_i"), (F.col("_r") - (F.col("_hi") - F.col("_bm"))).alias("_rr"))
+    )
+    t = targets
+    for k in keys:
+        t = t.withColumnRenamed(k, f"_t_{k}")
+    cond = [counts[k].eqNullSafe(t[f"_t_{k}"]) for k in keys] + [counts["_b"] == t["_tb"]]
+    within = counts.join(t, on=cond, how="inner").select(*keys, "_i", "_rr", "_v", "_c")
+    if keys:
+        within = within.repartition(*keys)
+    in_bucket = Window.partitionBy(*keys, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    picked = (
+        within.withColumn("_cum", F.sum("_c").over(in_bucket))
+        .where((F.col("_cum") - F.col("_c") < F.col("_rr")) & (F.col("_rr") <= F.col("_cum")))
+        .select(*keys, "_i", "_v")
+    )
+    stats = hist.select(*keys, "_n", "_m", "_s", "_lo", "_top", F.lit(None).cast("int").alias("_i"), F.lit(None).cast("long").alias("_v"))
+    picked = picked.select(
+        *keys,
+        *[F.lit(None).cast(t_).alias(c) for c, t_ in (("_n", "long"), ("_m", "long"), ("_s", "decimal(38,0)"), ("_lo", "long"), ("_top", "long"))],
+        "_i",
+        "_v",
+    )
+    both = stats.unionByName(picked)
+    m = F.max("_m")
+    out = both.groupBy(*keys).agg(
+        F.max("_n").alias("_n"),
+        m.alias("_m"),
+        F.when(m > 0, F.max("_s").cast("double") / m.cast("double")).alias("mean"),
+        F.max("_lo").cast(vtype).alias("min"),
+        F.max("_top").cast(vtype).alias("max"),
+        *[F.max(F.when(F.col("_i") == i, F.col("_v"))).cast(vtype).alias(n) for i, n in enumerate(names)],
+    )
+    return out

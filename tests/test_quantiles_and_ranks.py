@@ -95,3 +95,18 @@ def test_approx_quantiles_within_rank_error(spark, sf001):
             positions = [i + 1 for i, x in enumerate(vs) if x == v]
             assert positions, "approximate quantile must be an input value"
             assert min(abs(pos - target) for pos in positions) <= n / 10000 + 1
+
+
+def test_group_stats_methods_agree(spark, sf001):
+    from paylens.operators.aggregates import group_stats
+
+    df = spark.read.parquet(f"{sf001}/pay_reports.parquet")
+    for keys, min_rows in ((["experience_level"], None), (["company_size", "experience_level"], 5)):
+        a = group_stats(df, keys, "salary_in_usd", min_rows=min_rows).collect()
+        b = group_stats(df, keys, "salary_in_usd", min_rows=min_rows, quantile_method="percentile_disc").collect()
+        key = lambda r: tuple(str(r[k]) for k in keys)
+        a, b = sorted(a, key=key), sorted(b, key=key)
+        assert [r[: len(keys) + 1] for r in a] == [r[: len(keys) + 1] for r in b]
+        for x, y in zip(a, b):
+            assert x["median"] == y["median"] and x["min"] == y["min"] and x["max"] == y["max"]
+            assert (x["mean"] is None and y["mean"] is None) or abs(x["mean"] - y["mean"]) <= 1e-9 * abs(y["mean"])
