@@ -233,7 +233,8 @@ def quantiles_with_stats(
     bucket histogram also carries each bucket's exact sum and extremes, so the group's
     statistics come from the same window that locates the quantile buckets, and the raw
     rows are read and shuffled once. Every group appears; statistics are NULL for a
-    group without values. Columns: keys, _n, _m, mean, min, max, then one per name.
+    group without values. Columns: keys, _n, _m, mean, stddev (sample), min, max, then
+    one per name. The deviation comes from the sums of values and of squares.
     """
     keys = list(keys)
     names = _names(probs, names)
@@ -250,6 +251,7 @@ def quantiles_with_stats(
     hist = counts.groupBy(*keys, "_b").agg(
         F.sum("_c").alias("_bc"),
         F.sum(F.col("_v").cast("decimal(38,0)") * F.col("_c")).alias("_bs"),
+        F.sum(F.col("_v").cast("double") * F.col("_v").cast("double") * F.col("_c")).alias("_bs2"),
         F.min("_v").alias("_blo"),
         F.max("_v").alias("_bhi"),
     ).withColumn("_bm", F.when(F.col("_b") != _NULL_BUCKET, F.col("_bc")).otherwise(F.lit(0)))
@@ -259,6 +261,7 @@ def quantiles_with_stats(
         .withColumn("_m", F.sum("_bm").over(group))
         .withColumn("_n", F.sum("_bc").over(group))
         .withColumn("_s", F.sum("_bs").over(group))
+        .withColumn("_s2", F.sum("_bs2").over(group))
         .withColumn("_lo", F.min("_blo").over(group))
         .withColumn("_top", F.max("_bhi").over(group))
     )
@@ -287,19 +290,25 @@ def quantiles_with_stats(
         .where((F.col("_cum") - F.col("_c") < F.col("_rr")) & (F.col("_rr") <= F.col("_cum")))
         .select(*keys, "_i", "_v")
     )
-    stats = hist.select(*keys, "_n", "_m", "_s", "_lo", "_top", F.lit(None).cast("int").alias("_i"), F.lit(None).cast("long").alias("_v"))
+    stats = hist.select(
+        *keys, "_n", "_m", "_s", "_s2", "_lo", "_top", F.lit(None).cast("int").alias("_i"), F.lit(None).cast("long").alias("_v")
+    )
+    null_stats = (("_n", "long"), ("_m", "long"), ("_s", "decimal(38,0)"), ("_s2", "double"), ("_lo", "long"), ("_top", "long"))
     picked = picked.select(
         *keys,
-        *[F.lit(None).cast(t_).alias(c) for c, t_ in (("_n", "long"), ("_m", "long"), ("_s", "decimal(38,0)"), ("_lo", "long"), ("_top", "long"))],
+        *[F.lit(None).cast(t_).alias(c) for c, t_ in null_stats],
         "_i",
         "_v",
     )
     both = stats.unionByName(picked)
     m = F.max("_m")
+    s1 = F.max("_s").cast("double")
+    var = (F.max("_s2") - s1 * s1 / m.cast("double")) / (m - 1).cast("double")
     out = both.groupBy(*keys).agg(
         F.max("_n").alias("_n"),
         m.alias("_m"),
-        F.when(m > 0, F.max("_s").cast("double") / m.cast("double")).alias("mean"),
+        F.when(m > 0, s1 / m.cast("double")).alias("mean"),
+        F.when(m >= 2, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("stddev"),
         F.max("_lo").cast(vtype).alias("min"),
         F.max("_top").cast(vtype).alias("max"),
         *[F.max(F.when(F.col("_i") == i, F.col("_v"))).cast(vtype).alias(n) for i, n in enumerate(names)],
