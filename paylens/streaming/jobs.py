@@ -250,6 +250,9 @@ def start_latest_versions(
     the buckets its ids fall into, merges them with its own rows (greatest
     ``received_at``, then greatest row), and replaces just those buckets with a dynamic
     partition overwrite. Merging is idempotent, so a replayed batch gives the same table.
+
+    A bucket is the unit of rewrite and is written by one task, so choose ``buckets`` so
+    that one bucket holds about a gigabyte (for example about 100,000 buckets for 100 TB).
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
