@@ -259,11 +259,12 @@ def start_latest_versions(
         spark = batch.sparkSession
         incoming = latest_versions(batch.select(*REPORT_COLUMNS)).withColumn("bucket", _bucket("report_id", buckets))
         incoming = incoming.checkpoint(eager=True)
-        touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
-        if not touched:
+        if incoming.isEmpty():
             return
-        current = read_upsert_table(spark, table_path, with_bucket=True)
-        current = current.where(F.col("bucket").isin(touched))
+        # At most ``buckets`` ids: a broadcast bounded by the parameter. The semi-join lets
+        # dynamic partition pruning read only the touched buckets of the table.
+        touched = F.broadcast(incoming.select("bucket").distinct())
+        current = read_upsert_table(spark, table_path, with_bucket=True).join(touched, "bucket", "left_semi")
         merged = latest_versions(incoming.unionByName(current).select(*REPORT_COLUMNS)).withColumn(
             "bucket", _bucket("report_id", buckets)
         )
