@@ -2,6 +2,7 @@
 
     python -m paylens list
     python -m paylens run level_band_distribution --tables /data/survey [--out /data/out] [--show 50]
+    python -m paylens pipeline --url https://host/export.zip --work /data/work [--table name]
 
 ``run`` builds a session (``--master`` optional; on a cluster the launcher provides it),
 runs the job and either writes the result as Parquet to ``--out`` or prints rows.
@@ -40,7 +41,22 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result as Parquet here (replacing it)")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     run.add_argument("--master", help="Spark master, e.g. local[8]")
+    pipe = sub.add_parser("pipeline", help="fetch archives, load the table, write the report")
+    pipe.add_argument("--url", action="append", required=True, help="archive URL (repeatable)")
+    pipe.add_argument("--work", required=True, help="folder for landed files, table data and report.md")
+    pipe.add_argument("--table", default="salary_survey", help="catalog table name")
+    pipe.add_argument("--master", help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
+    if args.cmd == "pipeline":
+        from paylens.plans.end_to_end import urls_to_report
+        from paylens.session import get_session
+
+        spark = get_session(args.master, "paylens-pipeline")
+        result = urls_to_report(spark, args.url, args.work, args.table)
+        result.landing.show(truncate=False)
+        result.distribution.show(50, truncate=False)
+        print(f"report: {result.report_path}")
+        return 0
     table = available()
     if args.cmd == "list":
         for name, fn in sorted(table.items()):

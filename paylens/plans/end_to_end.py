@@ -43,3 +43,24 @@ def archives_to_report(
     rows = tables.read_table(spark, table_name)
     report.publish_report(rows, report_path)
     return JobResult(landed, load, report_path, salaries.level_band_distribution(rows))
+
+
+def urls_to_report(
+    spark,
+    urls: list[str],
+    work: str,
+    table_name: str,
+    *,
+    overwrite: bool = True,
+    **fetch_options,
+) -> JobResult:
+    """Fetch archives from URLs on executors, then run :func:`archives_to_report`.
+
+    ``work`` holds the landing folder, the table's data and ``report.md``.
+    """
+    url_rows = spark.createDataFrame([(u,) for u in urls], "source_url string")
+    fetched = archives.fetch_archives(url_rows, **fetch_options)
+    base = work.rstrip("/")
+    return archives_to_report(
+        fetched, f"{base}/landing", table_name, f"{base}/tables/{table_name}", f"{base}/report.md", overwrite=overwrite
+    )

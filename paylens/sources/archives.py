@@ -304,3 +304,16 @@ def archives_from_files(spark, folder: str, pattern: str = "*.zip") -> DataFrame
         F.lit(None).cast("int").alias("http_status"),
         "content",
     )
+
+
+def fetch_archives(urls: DataFrame, **fetch_options) -> DataFrame:
+    """Fetch ``source_url``s into archive rows (archive_id, source_url, fetched_at,
+    http_status, content); ``archive_id`` is a 64-bit hash of the URL."""
+    fetched = fetch(urls, **fetch_options)
+    return fetched.select(
+        F.xxhash64("source_url").alias("archive_id"),
+        "source_url",
+        F.current_timestamp().alias("fetched_at"),
+        "http_status",
+        "content",
+    )

@@ -132,3 +132,15 @@ def test_salary_table_read_follows_the_folder(spark, sf0001, sf001):
     large = jobs.salary_table_read(spark, sf001).count()
     assert small == spark.read.parquet(f"{sf0001}/pay_reports.parquet").count()
     assert large == spark.read.parquet(f"{sf001}/pay_reports.parquet").count()
+
+
+def test_urls_to_report(spark, tmp_path):
+    from paylens.plans.end_to_end import urls_to_report
+
+    good = tmp_path / "a.zip"
+    good.write_bytes(zipped(csv_bytes(4, salary=120000)))
+    name = f"u_{uuid.uuid4().hex[:8]}"
+    out = urls_to_report(spark, [f"file://{good}", f"file://{tmp_path}/missing.zip"], str(tmp_path / "work"), name)
+    assert [tuple(r)[:3] for r in out.distribution.collect()] == [("SE", "Senior Level", 4)]
+    assert sorted(r.ok for r in out.landing.collect()) == [False, True]
+    assert (tmp_path / "work" / "report.md").exists()
