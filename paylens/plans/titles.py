@@ -5,12 +5,12 @@
    " - ", " / ", ",", ";", "#2", long numeric ids, roman numerals), role words of other
    languages mapped to English, stop words dropped, remaining words sorted.
 2. Spelling variants among the words of all keys are merged: each alphabetic word of
-   five or more letters gets a MinHash signature over its character bigrams, cut into bands whose hashes also carry the
-   word's first letter; words sharing a band are linked. Each word is
-   linked to the band it hashes into (a star), so no list of word pairs is ever built.
-   The connected components of that word-band graph are found by iterating min-label
-   propagation until no label changes (a fixed point); each component's least word is
-   its canonical spelling.
+   five or more letters gets a MinHash signature over its character bigrams, cut into
+   bands whose hashes also carry the word's first letter; words sharing a band are
+   linked. Each word is linked to the band it hashes into (a star), so no list of word
+   pairs is ever built. The connected components of that word-band graph are found by
+   iterating min-label propagation until no label changes (a fixed point); each
+   component's least word is its canonical spelling.
 3. Keys are rebuilt from canonical words, and titles with equal keys form a cluster.
 """
 
