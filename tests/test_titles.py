@@ -48,3 +48,15 @@ def test_cluster_salary_stats(spark):
     df = spark.createDataFrame(rows, "job_title string, salary_in_usd bigint")
     got = {r.cluster_title: tuple(r)[1:] for r in cluster_salary_stats(df).collect()}
     assert got == {"Data Engineer": (3, 3, 200.0, 200, 100, 300), "Data Scientist": (1, 1, 50.0, 50, 50, 50)}
+
+
+def test_connected_labels_reach_a_fixed_point(spark):
+    from paylens.plans.titles import connected_labels
+
+    edges = spark.createDataFrame(
+        [("e", 1), ("d", 1), ("d", 2), ("c", 2), ("c", 3), ("b", 3), ("b", 4), ("a", 4), ("x", 9)],
+        "node string, grp long",
+    )
+    nodes = spark.createDataFrame([(n,) for n in "abcdexy"], "node string")
+    got = {r.node: r.label for r in connected_labels(edges, nodes).collect()}
+    assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "a", "x": "x", "y": "y"}
