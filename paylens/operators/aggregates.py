@@ -163,11 +163,8 @@ def describe_long(df: DataFrame, value: str, *, quantile_method: str = "bucketed
             for i, (label, c) in enumerate(zip(SUMMARY_STATISTICS, names))
         ]
     )
-    return (
-        wide.select(F.inline(pairs))
-        .orderBy("ord")
-        .select("statistic", "value")
-    )
+    # Exactly eight rows: sorting them in one partition avoids a global sort's sampling job.
+    return wide.select(F.inline(pairs)).coalesce(1).sortWithinPartitions("ord").select("statistic", "value")
 
 
 def band_distribution(
