@@ -120,7 +120,10 @@ def salary_band_labels(df: DataFrame) -> DataFrame:
 def global_band_distribution(df: DataFrame) -> DataFrame:
     """Rows per salary band, with the rounded mean and the share of all rows."""
     bands = band_distribution(df, [], SALARY, salary_band(SALARY), share_name="pct_of_total", stddev=False)
-    return bands.select("salary_range", "count", "avg_salary", "pct_of_total").orderBy("salary_range")
+    # At most four bands: sorted in one partition, without a global sort's sampling job.
+    return bands.select("salary_range", "count", "avg_salary", "pct_of_total").coalesce(1).sortWithinPartitions(
+        "salary_range"
+    )
 
 
 def top_title_band_distribution(df: DataFrame, k: int = TOP_TITLES) -> DataFrame:
@@ -351,7 +354,7 @@ def approx_salary_quartiles(df: DataFrame, accuracy: int = DEFAULT_ACCURACY) ->
     pairs = F.array(
         *[F.struct(F.lit(p).alias("quantile"), F.col(n).alias("value")) for p, n in zip(probs, ["a", "b", "c"])]
     )
-    return wide.select(F.inline(pairs)).orderBy("quantile")
+    return wide.select(F.inline(pairs)).coalesce(1).sortWithinPartitions("quantile")
 
 
 def approx_level_medians(df: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
