@@ -170,3 +170,23 @@ def test_replayed_batch_replaces_its_output(spark, tmp_path):
     assert snapshots.committed_batches(root) == [3, 4]
     assert snapshots.read_all(spark, root, "id bigint").count() == 3
     assert snapshots.read_latest(spark, root, "id bigint", before=4).count() == 2
+
+
+def test_watermark_drops_rows_for_finalised_windows(spark, tmp_path):
+    base = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+
+    def rec(i, sub):
+        return (i, sub, sub, 2024, "SE", "FT", "A", 1, "USD", 100000, "US", 0, "US", "M")
+
+    first = [rec(1, base), rec(2, base + dt.timedelta(minutes=10)), rec(3, base + dt.timedelta(hours=5))]
+    # Arrives after the watermark (latest submission minus one hour) has passed 00:00-01:00.
+    late = [rec(4, base + dt.timedelta(minutes=20)), rec(5, base + dt.timedelta(hours=9))]
+    src, ck, out = str(tmp_path / "in"), str(tmp_path / "ck"), str(tmp_path / "out")
+    for batch in (first, late):
+        spark.createDataFrame(batch, REPORT_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        q = sj.start_watermarked_window_counts(report_stream(spark, src, max_files_per_trigger=1), out, ck, watermark="1 hour")
+        q.awaitTermination()
+    got = {(r.window_start.replace(tzinfo=None), r["count"]) for r in spark.read.parquet(out).collect()}
+    first_hour = base.replace(tzinfo=None)
+    assert (first_hour, 2) in got
+    assert all(c != 3 for w, c in got if w == first_hour)
