@@ -98,8 +98,17 @@ def ship_package(spark: SparkSession) -> None:
     from paylens.sources import files
 
     target = f"{work_dir(spark, 'pyfiles')}/paylens.zip"
-    fs, path = files.filesystem(target)
-    fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
-    files.write_bytes(fs, path, buf.getvalue())
+    try:
+        fs, path = files.filesystem(target)
+        fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+        files.write_bytes(fs, path, buf.getvalue())
+    except (OSError, ValueError):
+        # The shared folder is not writable from Python on this driver: ship a file of
+        # the driver's own, which Spark serves to the executors itself.
+        import tempfile
+
+        handle, target = tempfile.mkstemp(prefix="paylens-", suffix=".zip")
+        with os.fdopen(handle, "wb") as out:
+            out.write(buf.getvalue())
     sc.addPyFile(target)
     _SHIPPED.add(key)

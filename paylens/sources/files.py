@@ -7,8 +7,15 @@ import os
 import pyarrow.fs as pafs
 
 
+# Hadoop scheme names that pyarrow knows under another name.
+_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
 def filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
-    """(file system, path) for a URI or a local path."""
+    """(file system, path) for a URI or a local path (``s3a://`` is read as ``s3://``)."""
+    scheme = uri.split("://", 1)[0] if "://" in uri else ""
+    if scheme in _SCHEMES:
+        uri = f"{_SCHEMES[scheme]}://{uri.split('://', 1)[1]}"
     if "://" not in uri and not uri.startswith("file:"):
         return pafs.LocalFileSystem(), os.path.abspath(uri)
     if uri.startswith("file:") and not uri.startswith("file://"):
