@@ -198,21 +198,21 @@ def above_average_groups(
     min_count: int = 5,
     count_name: str = "job_count",
     mean_name: str = "avg_salary",
-    reference_mean: Column | None = None,
+    threshold_mean: Column | None = None,
 ) -> DataFrame:
-    """Groups with at least ``min_count`` rows whose mean is strictly above a reference.
+    """Groups with at least ``min_count`` rows whose mean is strictly above a threshold.
 
-    The row count includes NULL measures; the group mean skips them. The reference
+    The row count includes NULL measures; the group mean skips them. The threshold
     defaults to the mean of all non-NULL values of ``df`` (rows of every group), as an
     uncorrelated scalar subquery. A group whose mean is NULL never qualifies.
-    Adds ``reference_mean`` as a column for the caller to keep or drop.
+    Adds ``threshold_mean`` as a column for the caller to keep or drop.
     """
-    ref = reference_mean if reference_mean is not None else df.agg(F.avg(F.col(value))).scalar()
+    ref = threshold_mean if threshold_mean is not None else df.agg(F.avg(F.col(value))).scalar()
     return (
         df.groupBy(*keys)
         .agg(F.avg(F.col(value)).alias(mean_name), F.count(F.lit(1)).alias(count_name))
         .where((F.col(count_name) >= min_count) & (F.col(mean_name) > ref))
-        .withColumn("reference_mean", ref)
+        .withColumn("threshold_mean", ref)
     )
 
 

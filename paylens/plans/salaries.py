@@ -90,7 +90,7 @@ def level_salary_stats(df: DataFrame) -> DataFrame:
 def above_average_titles(df: DataFrame, min_count: int = MIN_SUPPORT) -> DataFrame:
     """Titles with at least ``min_count`` rows and a mean strictly above the overall mean."""
     return above_average_groups(df, [TITLE], SALARY, min_count=min_count).select(
-        TITLE, "avg_salary", "job_count", F.col("reference_mean").alias("global_mean")
+        TITLE, "avg_salary", "job_count", F.col("threshold_mean").alias("global_mean")
     )
 
 

@@ -3,10 +3,10 @@
 import pytest
 
 from paylens import jobs
-from paylens.plans import reference_sql
+from paylens.plans import duckdb_sql
 from tests.helpers import duckdb_rows, normalized
 
-NAMES = sorted(n.lower() for n in dir(reference_sql) if n.isupper() and not n.startswith("_"))
+NAMES = sorted(n.lower() for n in dir(duckdb_sql) if n.isupper() and not n.startswith("_"))
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -14,7 +14,7 @@ NAMES = sorted(n.lower() for n in dir(reference_sql) if n.isupper() and not n.st
 def test_matches_duckdb(spark, data_dir, name, folder):
     tables_dir = f"{data_dir}/{folder}"
     got = getattr(jobs, name)(spark, tables_dir).collect()
-    want = duckdb_rows(tables_dir, getattr(reference_sql, name.upper()))
+    want = duckdb_rows(tables_dir, getattr(duckdb_sql, name.upper()))
     assert normalized(got) == normalized(want)
 
 
@@ -30,7 +30,7 @@ def test_sql_form_matches_dataframe_form(spark, sf001):
 )
 def test_rows_come_in_documented_order(spark, sf001, name):
     rows = getattr(jobs, name)(spark, sf001).collect()
-    want = duckdb_rows(sf001, getattr(reference_sql, name.upper()))
+    want = duckdb_rows(sf001, getattr(duckdb_sql, name.upper()))
     if name == "top_job_titles" or name == "high_paying_titles":
         assert [tuple(r) for r in rows] == [tuple(r) for r in want]
     else:
