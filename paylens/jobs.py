@@ -347,7 +347,9 @@ def csv_table_load(spark: SparkSession, tables_dir: str, table_name: str | None
     return _load_result(spark, load)
 
 
-RELOAD_CUTOFF = "2023-01-01 00:00:00"
+# First load of the reload check: deliveries fetched before 2023-01-01T00:00:00Z
+# (as epoch microseconds, so the session time zone does not matter).
+RELOAD_CUTOFF_MICROS = 1_672_531_200_000_000
 
 
 def table_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -355,7 +357,7 @@ def table_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "reload")
     name = f"salary_survey_{uuid.uuid4().hex[:8]}"
     all_archives = archives_table(spark, tables_dir)
-    early = all_archives.where(F.col("fetched_at") < F.to_timestamp(F.lit(RELOAD_CUTOFF)))
+    early = all_archives.where(F.unix_micros("fetched_at") < F.lit(RELOAD_CUTOFF_MICROS))
     out = []
     for load_no, source in ((1, early), (2, all_archives)):
         landing = f"{root}/landing-{load_no}"

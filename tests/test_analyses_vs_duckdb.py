@@ -36,3 +36,15 @@ def test_rows_come_in_documented_order(spark, sf001, name):
     else:
         keys = [(r[0] is not None, r[0] or "", r[1] if name == "level_band_distribution" else "") for r in rows]
         assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("name", ["monthly_arrivals", "late_report_detection", "salary_level_percentile"])
+def test_results_do_not_depend_on_session_time_zone(spark, sf001, name):
+    want = normalized(duckdb_rows(sf001, getattr(duckdb_sql, name.upper())))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = normalized(getattr(jobs, name)(spark, sf001).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == want
