@@ -144,3 +144,18 @@ def test_urls_to_report(spark, tmp_path):
     assert [tuple(r)[:3] for r in out.distribution.collect()] == [("SE", "Senior Level", 4)]
     assert sorted(r.ok for r in out.landing.collect()) == [False, True]
     assert (tmp_path / "work" / "report.md").exists()
+
+
+def test_report_cells_escape_pipes_and_show_nulls(spark):
+    from paylens.plans import report
+
+    df = spark.createDataFrame(
+        [("A | B", 2, None), (None, 1, 3.5), ("line\nbreak", 0, 1.0)], "job_title string, n bigint, x double"
+    ).orderBy("n", ascending=False)
+    lines = [r.line for r in report.table_lines(df, 1, "Caption").orderBy("line_no").collect()]
+    assert lines[0] == "### Caption"
+    assert lines[2] == "| job_title | n | x |"
+    assert lines[4] == "| A \\| B | 2 | NULL |"
+    assert lines[5] == "| NULL | 1 | 3.5 |"
+    assert lines[6] == "| line break | 0 | 1.0 |"
+    assert lines[-1] == ""
