@@ -17,7 +17,7 @@ import pyarrow.fs as pafs
 
 from paylens.functions.bands import salary_band
 from paylens.functions.numeric import round2
-from paylens.functions.time import delay_hours, delay_micros, utc_date
+from paylens.functions.time import delay_hours, delay_micros, utc_date, utc_month
 from paylens.operators.aggregates import share_of_group, top_k
 from paylens.operators.keys import attach
 from paylens.operators.quantiles import exact_quantiles_from_counts
@@ -199,6 +199,37 @@ def start_watermarked_window_counts(
     return _start(writer, checkpoint, trigger)
 
 
+ARRIVALS_SCHEMA = "month date, rows bigint, answers bigint, late bigint"
+
+
+def start_monthly_arrivals(
+    stream: DataFrame,
+    out_root: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    late_after_days: int = LATE_AFTER_DAYS,
+) -> StreamingQuery:
+    """Ingest monitoring kept current: per UTC arrival month, rows, distinct answers and
+    rows received more than ``late_after_days`` after submission.
+
+    The state counts rows per (month, report_id), which makes the distinct-answer count
+    exact; each snapshot folds those counts to one row per month.
+    """
+    limit = late_after_days * 86_400_000_000
+    per_answer = stream.groupBy(utc_month("received_at").alias("month"), "report_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count(F.when(delay_micros("submitted_at", "received_at") > limit, 1)).alias("_late"),
+    )
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        months = batch.groupBy("month").agg(
+            F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("answers"), F.sum("_late").alias("late")
+        )
+        snapshots.write_batch(months, out_root, batch_id)
+
+    return _start(per_answer.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, trigger)
+
+
 STATS_SCHEMA = "experience_level string, mean double, median bigint, min bigint, max bigint"
 _VALUE_COUNTS_SCHEMA = "experience_level string, salary_in_usd bigint, n bigint"
 

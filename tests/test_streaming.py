@@ -190,3 +190,10 @@ def test_watermark_drops_rows_for_finalised_windows(spark, tmp_path):
     first_hour = base.replace(tzinfo=None)
     assert (first_hour, 2) in got
     assert all(c != 3 for w, c in got if w == first_hour)
+
+
+def test_monthly_arrivals(spark, feed):
+    out = str(feed[2] / f"a-{uuid.uuid4().hex[:6]}")
+    run_twice(spark, feed, lambda s, ck: sj.start_monthly_arrivals(s, out, ck))
+    got = sj.read_snapshot(spark, out, sj.ARRIVALS_SCHEMA).collect()
+    assert normalized(got) == normalized(salaries.monthly_arrivals(feed[1]).collect())
