@@ -168,6 +168,11 @@ def top_company_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return salaries.top_company_locations(reports(spark, tables_dir))
 
 
+def location_level_salary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Salary statistics per (company location, level) with at least five rows."""
+    return salaries.location_level_salary_stats(reports(spark, tables_dir))
+
+
 def title_level_salary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Salary statistics per (title, level) with at least ``min_rows`` rows."""
     return salaries.title_level_salary_stats(reports(spark, tables_dir))

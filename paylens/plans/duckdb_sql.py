@@ -158,6 +158,7 @@ SIZE_LEVEL_SALARY_STATS = _group_stats(["company_size", "experience_level"])
 YEAR_LEVEL_SALARY_STATS = _group_stats(["work_year", "experience_level"])
 REMOTE_RATIO_SALARY_STATS = _group_stats(["remote_ratio"])
 COMPANY_LOCATION_SALARY_STATS = _group_stats(["company_location"], "HAVING count(*) >= 5")
+LOCATION_LEVEL_SALARY_STATS = _group_stats(["company_location", "experience_level"], "HAVING count(*) >= 5")
 TITLE_LEVEL_SALARY_STATS = _group_stats(["job_title", "experience_level"], "HAVING count(*) >= 5")
 
 EMPLOYMENT_TYPE_COUNTS = f"""

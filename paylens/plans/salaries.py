@@ -295,6 +295,11 @@ def company_location_salary_stats(df: DataFrame, min_rows: int = MIN_SUPPORT) ->
     return _stats(df, ["company_location"], min_rows)
 
 
+def location_level_salary_stats(df: DataFrame, min_rows: int = MIN_SUPPORT) -> DataFrame:
+    """Salary statistics per (company location, level) with at least ``min_rows`` rows."""
+    return _stats(df, ["company_location", LEVEL], min_rows)
+
+
 def title_level_salary_stats(df: DataFrame, min_rows: int = MIN_SUPPORT) -> DataFrame:
     """Salary statistics per (title, level) with at least ``min_rows`` rows."""
     return _stats(df, [TITLE, LEVEL], min_rows)
