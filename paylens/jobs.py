@@ -248,6 +248,11 @@ def currency_salary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return salaries.currency_salary_stats(reports(spark, tables_dir))
 
 
+def salary_conversion_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose dollar conversion is ten times or more off their currency's rate."""
+    return salaries.salary_conversion_outliers(reports(spark, tables_dir))
+
+
 def salary_zscore_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows whose salary is more than ``threshold`` sample deviations from their level's mean."""
     return salaries.salary_zscore_outliers(reports(spark, tables_dir))

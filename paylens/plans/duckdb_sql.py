@@ -272,6 +272,16 @@ WHERE p.salary_in_usd IS NOT NULL AND s.sd IS NOT NULL AND s.sd <> 0
   AND abs((p.salary_in_usd - s.mean) / s.sd) > 3
 """
 
+SALARY_CONVERSION_OUTLIERS = """
+WITH r AS (SELECT salary_currency, CAST(sum(salary_in_usd) AS DOUBLE) / CAST(sum(salary) AS DOUBLE) AS rate
+           FROM pay_reports WHERE salary > 0 AND salary_in_usd IS NOT NULL GROUP BY ALL),
+x AS (SELECT p.report_id, p.received_at, p.salary_currency, p.salary, p.salary_in_usd,
+             (CAST(p.salary_in_usd AS DOUBLE) / CAST(p.salary AS DOUBLE)) / r.rate AS rate_ratio
+      FROM pay_reports p JOIN r ON p.salary_currency = r.salary_currency
+      WHERE p.salary > 0 AND p.salary_in_usd > 0)
+SELECT * FROM x WHERE rate_ratio >= 10 OR rate_ratio <= 0.1
+"""
+
 LATE_REPORT_DETECTION = """
 SELECT report_id, submitted_at, received_at,
        (epoch_us(received_at) - epoch_us(submitted_at)) / 3.6e9 AS delay_hours

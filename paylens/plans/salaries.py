@@ -444,6 +444,31 @@ def currency_salary_stats(df: DataFrame) -> DataFrame:
     )
 
 
+def salary_conversion_outliers(df: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Rows whose dollar conversion is off by ``factor`` or more against their currency.
+
+    A row's implied rate is salary_in_usd / salary; its currency's rate is the pooled
+    sum(salary_in_usd) / sum(salary) over that currency's rows with both values and a
+    positive salary. Rows with a ratio of implied to currency rate at least ``factor``
+    or at most ``1 / factor`` are listed (both salaries positive), with that ratio.
+    """
+    paired = F.col("salary").isNotNull() & (F.col("salary") > 0) & F.col(SALARY).isNotNull()
+    rates = df.where(paired).groupBy("salary_currency").agg(
+        (
+            F.sum(F.col(SALARY).cast("decimal(38,0)")).cast("double")
+            / F.sum(F.col("salary").cast("decimal(38,0)")).cast("double")
+        ).alias("_rate")
+    )
+    rows = df.where(paired & (F.col(SALARY) > 0)).select("report_id", "received_at", "salary_currency", "salary", SALARY)
+    joined = rows.join(rates, "salary_currency")
+    ratio = (F.col(SALARY).cast("double") / F.col("salary").cast("double")) / F.col("_rate")
+    return (
+        joined.withColumn("rate_ratio", ratio)
+        .where((F.col("rate_ratio") >= factor) | (F.col("rate_ratio") <= 1.0 / factor))
+        .select("report_id", "received_at", "salary_currency", "salary", SALARY, "rate_ratio")
+    )
+
+
 def salary_zscore_outliers(df: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Rows whose salary is more than ``threshold`` sample deviations from their level's mean."""
     stats = df.groupBy(LEVEL).agg(F.avg(SALARY).alias("_mean"), F.stddev_samp(SALARY).alias("_sd"))
