@@ -30,6 +30,22 @@ CSV_SUFFIX = ".csv"
 _OUT_ROWS = 256
 
 
+def spread(df: DataFrame, key: str = "archive_id") -> DataFrame:
+    """``df`` over at least the cluster's default parallelism, hashed on a unique ``key``.
+
+    A small archive table often arrives as one file and one partition, which would put
+    every archive in one task. Inputs that already have enough partitions are returned
+    unchanged, so large inputs pay no extra shuffle. Hashing on the key (rather than
+    round robin) keeps the placement deterministic for retried tasks without sorting
+    rows that carry whole archives.
+    """
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, key)
+    return df
+
+
 def is_fetched(status, content) -> bool:
     """An archive counts as fetched when it has content and status 200 or none (file://)."""
     return content is not None and (status is None or status == 200)
@@ -114,7 +130,7 @@ _listing_arrow = pa.schema(
 def list_members(archives: DataFrame) -> DataFrame:
     """One row per member entry of every fetched, readable archive, in archive order."""
     ship_package(archives.sparkSession)
-    src = archives.select("archive_id", "http_status", "content")
+    src = spread(archives.select("archive_id", "http_status", "content"))
     return src.mapInArrow(_list_members, MEMBER_LISTING_SCHEMA)
 
 
@@ -145,7 +161,7 @@ def _chosen(max_member_bytes: int):
 def chosen_members(archives: DataFrame, max_member_bytes: int = MAX_MEMBER_BYTES) -> DataFrame:
     """Per archive: the chosen member's name and bytes, or an error."""
     ship_package(archives.sparkSession)
-    src = archives.select("archive_id", "http_status", "content")
+    src = spread(archives.select("archive_id", "http_status", "content"))
     return src.mapInArrow(_chosen(max_member_bytes), CHOSEN_SCHEMA)
 
 
@@ -226,7 +242,7 @@ def extract_and_land(
     side effect runs exactly once however often the result is used.
     """
     ship_package(archives.sparkSession)
-    src = archives.select("archive_id", "http_status", "content")
+    src = spread(archives.select("archive_id", "http_status", "content"))
     outcome = src.mapInArrow(_land(landing, overwrite, max_member_bytes), LANDING_SCHEMA)
     manifest = f"{landing.rstrip('/')}/_manifest/{uuid.uuid4().hex}"
     outcome.write.mode("errorifexists").parquet(manifest)
@@ -287,7 +303,7 @@ def fetch(urls: DataFrame, *, timeout: float = 60.0, opener=None) -> DataFrame:
     context manager with ``status`` and ``read()``), for tests and custom transports.
     """
     ship_package(urls.sparkSession)
-    return urls.select("source_url").mapInArrow(_fetch(timeout, opener), FETCH_SCHEMA)
+    return spread(urls.select("source_url"), "source_url").mapInArrow(_fetch(timeout, opener), FETCH_SCHEMA)
 
 
 def archives_from_files(spark, folder: str, pattern: str = "*.zip") -> DataFrame:

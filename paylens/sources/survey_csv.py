@@ -190,10 +190,10 @@ def parse_archives(archives_df: DataFrame, max_member_bytes: int | None = None)
     inflated member back to the JVM and out again. Archives that fail extraction yield
     no rows (their outcome is reported by the extract job).
     """
-    from paylens.sources.archives import MAX_MEMBER_BYTES
+    from paylens.sources.archives import MAX_MEMBER_BYTES, spread
 
     ship_package(archives_df.sparkSession)
-    src = archives_df.select("archive_id", "http_status", "content")
+    src = spread(archives_df.select("archive_id", "http_status", "content"))
     return src.mapInArrow(_parse_archive_batches(max_member_bytes or MAX_MEMBER_BYTES), PARSED_SCHEMA)
 
 
