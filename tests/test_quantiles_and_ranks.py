@@ -110,3 +110,40 @@ def test_group_stats_methods_agree(spark, sf001):
         for x, y in zip(a, b):
             assert x["median"] == y["median"] and x["min"] == y["min"] and x["max"] == y["max"]
             assert (x["mean"] is None and y["mean"] is None) or abs(x["mean"] - y["mean"]) <= 1e-9 * abs(y["mean"])
+
+
+wide_rows = st.lists(
+    st.tuples(st.sampled_from(["a", "b", None, "n"]), st.one_of(st.none(), st.integers(-300_000, 300_000))),
+    max_size=60,
+)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=wide_rows)
+def test_quantiles_with_stats_match_brute_force(spark, rows):
+    from paylens.operators.quantiles import quantiles_with_stats
+
+    rows = rows + [("n", None)]
+    df = spark.createDataFrame(rows, "k string, v bigint")
+    names = [f"p{i}" for i in range(len(PROBS))]
+    got = {r["k"]: r for r in quantiles_with_stats(df, ["k"], "v", PROBS, names).collect()}
+    keys = {k for k, _ in rows}
+    assert set(got) == keys
+    for k in keys:
+        vals = sorted(v for kk, v in rows if kk == k and v is not None)
+        r = got[k]
+        assert r["_n"] == sum(1 for kk, _ in rows if kk == k)
+        assert r["_m"] == len(vals)
+        if not vals:
+            assert r["mean"] is None and r["min"] is None and r["stddev"] is None
+            assert all(r[n] is None for n in names)
+            continue
+        assert r["mean"] == sum(vals) / len(vals)
+        assert (r["min"], r["max"]) == (vals[0], vals[-1])
+        assert [r[n] for n in names] == [vals[max(math.ceil(p * len(vals)), 1) - 1] for p in PROBS]
+        if len(vals) >= 2:
+            mu = sum(vals) / len(vals)
+            sd = (sum((x - mu) ** 2 for x in vals) / (len(vals) - 1)) ** 0.5
+            assert abs(r["stddev"] - sd) <= 1e-9 * max(sd, 1.0)
+        else:
+            assert r["stddev"] is None
