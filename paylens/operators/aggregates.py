@@ -130,14 +130,12 @@ def describe(
 
     All statistics use the non-NULL values; ``stddev`` is NULL for fewer than two.
     Returns one wide row per group with columns count, mean, stddev, min, q25, q50, q75, max.
-    For an integral measure everything comes from one read of the rows.
+    The deviation is Spark's ``stddev_samp`` over the rows (the value other SQL engines
+    give, to the last digit), so the rows are read twice: once for these aggregates and
+    once for the (group, value) counts behind the quartiles.
     """
     keys = list(keys)
     names = ["count", "mean", "stddev", "min", "q25", "q50", "q75", "max"]
-    if quantile_method == "bucketed" and isinstance(df.schema[value].dataType, IntegralType):
-        out = quantiles_with_stats(df, keys, value, [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
-        out = out.withColumn("count", F.coalesce(F.col("_m"), F.lit(0)).cast("long"))
-        return out.select(*keys, *names)
     v = F.col(value)
     base = df.groupBy(*keys).agg(
         F.count(v).alias("count"),

@@ -248,10 +248,15 @@ def quantiles_with_stats(
     )
     bucket = F.coalesce(F.shiftright("_v", bucket_bits), F.lit(_NULL_BUCKET))
     counts = counts.withColumn("_b", bucket)
+    # Exact c * v * v as a decimal; NULL where it would overflow (then the double form is used).
+    wide = F.col("_v").cast("decimal(38,0)")
+    _exact_square = F.try_multiply(F.try_multiply(wide, wide), F.col("_c").cast("decimal(20,0)"))
     hist = counts.groupBy(*keys, "_b").agg(
         F.sum("_c").alias("_bc"),
         F.sum(F.col("_v").cast("decimal(38,0)") * F.col("_c")).alias("_bs"),
         F.sum(F.col("_v").cast("double") * F.col("_v").cast("double") * F.col("_c")).alias("_bs2"),
+        F.try_sum(_exact_square).alias("_bs2x"),
+        F.sum(F.when(F.col("_v").isNotNull() & _exact_square.isNull(), 1).otherwise(0)).alias("_bovf"),
         F.min("_v").alias("_blo"),
         F.max("_v").alias("_bhi"),
     ).withColumn("_bm", F.when(F.col("_b") != _NULL_BUCKET, F.col("_bc")).otherwise(F.lit(0)))
@@ -262,6 +267,8 @@ def quantiles_with_stats(
         .withColumn("_n", F.sum("_bc").over(group))
         .withColumn("_s", F.sum("_bs").over(group))
         .withColumn("_s2", F.sum("_bs2").over(group))
+        .withColumn("_s2x", F.try_sum("_bs2x").over(group))
+        .withColumn("_ovf", F.sum("_bovf").over(group))
         .withColumn("_lo", F.min("_blo").over(group))
         .withColumn("_top", F.max("_bhi").over(group))
     )
@@ -291,9 +298,13 @@ def quantiles_with_stats(
         .select(*keys, "_i", "_v")
     )
     stats = hist.select(
-        *keys, "_n", "_m", "_s", "_s2", "_lo", "_top", F.lit(None).cast("int").alias("_i"), F.lit(None).cast("long").alias("_v")
+        *keys, "_n", "_m", "_s", "_s2", "_s2x", "_ovf", "_lo", "_top",
+        F.lit(None).cast("int").alias("_i"), F.lit(None).cast("long").alias("_v"),
+    )
+    null_stats = (
+        ("_n", "long"), ("_m", "long"), ("_s", "decimal(38,0)"), ("_s2", "double"),
+        ("_s2x", "decimal(38,0)"), ("_ovf", "long"), ("_lo", "long"), ("_top", "long"),
     )
-    null_stats = (("_n", "long"), ("_m", "long"), ("_s", "decimal(38,0)"), ("_s2", "double"), ("_lo", "long"), ("_top", "long"))
     picked = picked.select(
         *keys,
         *[F.lit(None).cast(t_).alias(c) for c, t_ in null_stats],
@@ -303,7 +314,13 @@ def quantiles_with_stats(
     both = stats.unionByName(picked)
     m = F.max("_m")
     s1 = F.max("_s").cast("double")
-    var = (F.max("_s2") - s1 * s1 / m.cast("double")) / (m - 1).cast("double")
+    rough = (F.max("_s2") - s1 * s1 / m.cast("double")) / (m - 1).cast("double")
+    # Exact numerator m * sum(v^2) - (sum v)^2 and denominator m * (m - 1), each rounded
+    # once to double; the double form above is the fallback when a decimal would overflow.
+    md = m.cast("decimal(20,0)")
+    numerator = F.try_subtract(F.try_multiply(md, F.max("_s2x")), F.try_multiply(F.max("_s"), F.max("_s")))
+    exact = numerator.cast("double") / (m.cast("double") * (m - 1).cast("double"))
+    var = F.coalesce(F.when(F.max("_ovf") == 0, exact), rough)
     out = both.groupBy(*keys).agg(
         F.max("_n").alias("_n"),
         m.alias("_m"),
