@@ -253,6 +253,16 @@ def salary_conversion_outliers(spark: SparkSession, tables_dir: str) -> DataFram
     return salaries.salary_conversion_outliers(reports(spark, tables_dir))
 
 
+def remote_pay_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per level: median salary of fully remote and of on-site rows, and their ratio."""
+    return salaries.remote_pay_premium(reports(spark, tables_dir))
+
+
+def currency_rate_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per currency and work year: the pooled dollar-per-unit conversion rate."""
+    return salaries.currency_rate_by_year(reports(spark, tables_dir))
+
+
 def salary_zscore_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows whose salary is more than ``threshold`` sample deviations from their level's mean."""
     return salaries.salary_zscore_outliers(reports(spark, tables_dir))

@@ -282,6 +282,26 @@ x AS (SELECT p.report_id, p.received_at, p.salary_currency, p.salary, p.salary_i
 SELECT * FROM x WHERE rate_ratio >= 10 OR rate_ratio <= 0.1
 """
 
+REMOTE_PAY_PREMIUM = f"""
+WITH q AS ({_lower_quantile(['experience_level', 'remote_ratio'], {'median': 0.5},
+                           "(SELECT * FROM pay_reports WHERE remote_ratio IN (0, 100))")})
+SELECT experience_level,
+       coalesce(max(m) FILTER (WHERE remote_ratio = 100), 0) AS remote_n,
+       max(median) FILTER (WHERE remote_ratio = 100) AS remote_median,
+       coalesce(max(m) FILTER (WHERE remote_ratio = 0), 0) AS onsite_n,
+       max(median) FILTER (WHERE remote_ratio = 0) AS onsite_median,
+       CASE WHEN max(median) FILTER (WHERE remote_ratio = 0) <> 0
+            THEN CAST(max(median) FILTER (WHERE remote_ratio = 100) AS DOUBLE)
+                 / CAST(max(median) FILTER (WHERE remote_ratio = 0) AS DOUBLE) END AS ratio
+FROM q GROUP BY experience_level
+"""
+
+CURRENCY_RATE_BY_YEAR = """
+SELECT salary_currency, work_year, count(*) AS paired,
+       CAST(sum(salary_in_usd) AS DOUBLE) / CAST(sum(salary) AS DOUBLE) AS usd_per_unit
+FROM pay_reports WHERE salary > 0 AND salary_in_usd IS NOT NULL GROUP BY ALL
+"""
+
 LATE_REPORT_DETECTION = """
 SELECT report_id, submitted_at, received_at,
        (epoch_us(received_at) - epoch_us(submitted_at)) / 3.6e9 AS delay_hours

@@ -469,6 +469,38 @@ def salary_conversion_outliers(df: DataFrame, factor: float = 10.0) -> DataFrame
     )
 
 
+def remote_pay_premium(df: DataFrame) -> DataFrame:
+    """Per level: exact lower medians of fully remote (100) and on-site (0) salaries and
+    their ratio (remote over on-site; NULL when either side has no salary).
+
+    One row per level with at least one non-NULL salary among those rows.
+    """
+    sides = df.where(F.col("remote_ratio").isin(0, 100))
+    med = exact_quantiles(sides, [LEVEL, "remote_ratio"], SALARY, [0.5], ["median"], count_name="m")
+    out = med.groupBy(LEVEL).agg(
+        F.coalesce(F.max(F.when(F.col("remote_ratio") == 100, F.col("m"))), F.lit(0)).cast("long").alias("remote_n"),
+        F.max(F.when(F.col("remote_ratio") == 100, F.col("median"))).alias("remote_median"),
+        F.coalesce(F.max(F.when(F.col("remote_ratio") == 0, F.col("m"))), F.lit(0)).cast("long").alias("onsite_n"),
+        F.max(F.when(F.col("remote_ratio") == 0, F.col("median"))).alias("onsite_median"),
+    )
+    ratio = F.col("remote_median").cast("double") / F.col("onsite_median").cast("double")
+    return out.withColumn("ratio", F.when(F.col("onsite_median") != 0, ratio)).orderBy(F.asc_nulls_first(LEVEL))
+
+
+def currency_rate_by_year(df: DataFrame) -> DataFrame:
+    """Per currency and work year: rows with both salaries (local one positive) and the
+    pooled dollar-per-unit rate sum(salary_in_usd) / sum(salary) over them."""
+    paired = F.col("salary").isNotNull() & (F.col("salary") > 0) & F.col(SALARY).isNotNull()
+    out = df.where(paired).groupBy("salary_currency", "work_year").agg(
+        F.count(F.lit(1)).alias("paired"),
+        (
+            F.sum(F.col(SALARY).cast("decimal(38,0)")).cast("double")
+            / F.sum(F.col("salary").cast("decimal(38,0)")).cast("double")
+        ).alias("usd_per_unit"),
+    )
+    return out.orderBy("salary_currency", F.asc_nulls_first("work_year"))
+
+
 def salary_zscore_outliers(df: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Rows whose salary is more than ``threshold`` sample deviations from their level's mean."""
     stats = df.groupBy(LEVEL).agg(F.avg(SALARY).alias("_mean"), F.stddev_samp(SALARY).alias("_sd"))
