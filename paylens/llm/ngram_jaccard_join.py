@@ -40,7 +40,7 @@ def near_duplicate_classes(
     width: int = 5,
     percent: int = 75,
     bucket_members: int = 4_000_000,
-    block_members: int = 16_000_000,
+    block_members: int = 4_000_000,
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id), one row for every row of ``docs``.
 
@@ -234,8 +234,9 @@ def _ties(sets: DataFrame, percent: int, bucket_members: int) -> DataFrame:
         first = np.flatnonzero(np.concatenate(([True], members[1:] != members[:-1])))
         holders = np.diff(np.append(first, len(members)))
         hub = np.repeat(owners[first], holders)
-        holders = np.repeat(holders, holders)
-        shared = holders > 1
+        # Powers of two are order enough and leave few rows for a group of near copies.
+        holders = np.repeat(np.frexp(holders - 1)[1], holders)
+        shared = holders > 0
         keys = pa.table({"set_id": owners[shared], "holders": holders[shared], "hub": hub[shared]})
         return keys.group_by(["set_id", "holders", "hub"]).aggregate([([], "count_all")]).rename_columns(
             ["set_id", "holders", "hub", "members"]
@@ -244,7 +245,7 @@ def _ties(sets: DataFrame, percent: int, bucket_members: int) -> DataFrame:
     shared = (
         sets.mapInArrow(deal, _DEALT)
         .groupBy("bucket")
-        .applyInArrow(hubs, "set_id long, holders long, hub long, members long")
+        .applyInArrow(hubs, "set_id long, holders int, hub long, members long")
         .groupBy("set_id", "holders", "hub")
         .agg(F.sum("members").alias("members"))
         .join(sets.select("set_id", size.cast("long").alias("n")), "set_id")
