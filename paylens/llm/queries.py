@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from paylens.llm.decontamination import contamination, is_contaminated
 from paylens.llm.ngram_jaccard_join import near_duplicate_classes
 
 
@@ -14,3 +16,16 @@ def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 def ngram_jaccard_join(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate class of every document: five-word shingles, similarity 0.75."""
     return near_duplicate_classes(_table(spark, tables, "documents"))
+
+
+def benchmark_decontamination(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: how many words repeat 13-word windows of benchmark items, and which items."""
+    found = contamination(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"), carry=["doc_id"])
+    return found.select(
+        "row.doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        is_contaminated().alias("contaminated"),
+    )
