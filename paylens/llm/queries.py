@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.llm.decontamination import contamination, is_contaminated
+from paylens.llm.mixing import document_rates, domain_shares, word_count
 from paylens.llm.ngram_jaccard_join import near_duplicate_classes
+from paylens.llm.sharding import sharded, text_crc32, text_size
+from paylens.llm.toxicity import fit_chain, is_toxic, score
+from paylens.session import checkpoint_root, work_dir
+
+# Languages of the documents and the parts of all words that each is to have.
+LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -29,3 +36,37 @@ def benchmark_decontamination(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         is_contaminated().alias("contaminated"),
     )
+
+
+def sharding(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's shard out of 16 of nearly equal bytes, and its place there."""
+    records = _table(spark, tables, "documents").select("doc_id", text_size().alias("size"), text_crc32().alias("text_crc32"))
+    checkpoint_root(spark)
+    placed = sharded(records.checkpoint(), "size", ["doc_id", "text_crc32"], work_dir(spark, "slot-map"), shards=16)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot"
+    )
+
+
+def mixing_rates(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: its share in every language and the rate that brings the languages'
+    expected words to their target weights."""
+    docs = _table(spark, tables, "documents")
+    checkpoint_root(spark)
+    labels = docs.select("doc_id", F.col("lang").alias("domain"))
+    counted = docs.select("doc_id", "text", word_count().alias("words"))
+    shares = domain_shares(counted, labels, list(LANGUAGE_WEIGHTS), carry=["doc_id", "words"]).select("row.*", "shares").checkpoint()
+    return shares.select(
+        "doc_id",
+        "words",
+        *[F.col("shares")[i].alias(f"share_{name}") for i, name in enumerate(LANGUAGE_WEIGHTS)],
+        document_rates(shares, list(LANGUAGE_WEIGHTS.values())).alias("rate"),
+    )
+
+
+def toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: the probabilities that it is of poor quality and that it is toxic."""
+    docs = _table(spark, tables, "documents")
+    labels = _table(spark, tables, "labels").select("doc_id", (1 - F.col("quality")).alias("poor"), "toxic")
+    scored = score(docs, fit_chain(docs, labels, ["poor", "toxic"]), carry=["doc_id"])
+    return scored.select("row.doc_id", "poor", "toxic", is_toxic().alias("rejected"))

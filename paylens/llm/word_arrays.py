@@ -45,8 +45,12 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) -> Iter
         start = stop
 
 
-def word_hashes(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(64-bit hash of every word in order, offsets of each row's words). NULL has none."""
+def word_hashes(texts: pa.Array, word_bytes: np.ndarray, beginning: int = 0) -> tuple[np.ndarray, ...]:
+    """(64-bit hash of every word in order, offsets of each row's words). NULL has none.
+
+    With ``beginning`` (at most 8), a third array hashes the first so many bytes of every
+    word, which inflected forms share.
+    """
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
@@ -56,7 +60,8 @@ def word_hashes(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np
     padded = np.frombuffer(raw + bytes(16), np.uint8)
     inside = word_bytes[padded[: len(raw)]]
     if not inside.any():
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+        none = np.zeros(0, np.uint64)
+        return (none, np.zeros(len(texts) + 1, np.int64)) + (none,) * bool(beginning)
     edge = np.zeros(len(raw) + 1, bool)
     edge[offsets] = True
     before = np.concatenate(([False], inside[:-1]))
@@ -74,7 +79,10 @@ def word_hashes(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np
     for i in np.flatnonzero(lengths > _LONG_WORD):
         word = raw[starts[i] : starts[i] + lengths[i]]
         hashes[i] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
-    return hashes, np.searchsorted(starts, offsets)
+    rows = np.searchsorted(starts, offsets)
+    if beginning:
+        return hashes, rows, mix((parts[starts] & _PART_MASK[np.minimum(lengths, beginning)]) + np.uint64(1))
+    return hashes, rows
 
 
 def shingle_sets(texts: pa.Array, width: int = 5) -> list[np.ndarray]:
