@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.llm.chat_format import digests, formatted_turns, tokenizer_definition
 from paylens.llm.decontamination import contamination, is_contaminated
+from paylens.llm.html_text import extracted
+from paylens.llm.license_scan import scanned
 from paylens.llm.mixing import document_rates, domain_shares, word_count
+from paylens.llm.nearest_neighbours import nearest_neighbours
 from paylens.llm.ngram_jaccard_join import near_duplicate_classes
 from paylens.llm.sharding import sharded, text_crc32, text_size
 from paylens.llm.toxicity import fit_chain, is_toxic, score
+from paylens.llm.warc import read_archives, write_archives
 from paylens.session import checkpoint_root, work_dir
 
 # Languages of the documents and the parts of all words that each is to have.
@@ -70,3 +75,30 @@ def toxicity(spark: SparkSession, tables: str) -> DataFrame:
     labels = _table(spark, tables, "labels").select("doc_id", (1 - F.col("quality")).alias("poor"), "toxic")
     scored = score(docs, fit_chain(docs, labels, ["poor", "toxic"]), carry=["doc_id"])
     return scored.select("row.doc_id", "poor", "toxic", is_toxic().alias("rejected"))
+
+
+def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth embedding."""
+    return nearest_neighbours(_table(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def page_archives(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all pages to WARC archives in the shared folder and list the records read back."""
+    archives = write_archives(_table(spark, tables, "pages"), work_dir(spark, "warc"), date="2024-01-01T00:00:00Z")
+    return read_archives(spark, archives).drop("payload")
+
+
+def license_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """Licence phrases and labels of every document."""
+    return scanned(_table(spark, tables, "documents"), carry=["doc_id"]).select("row.*", "*").drop("row")
+
+
+def page_text(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page."""
+    return extracted(_table(spark, tables, "pages"), carry=["page_id", "url"]).select("row.*", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Digests of conversations that were formatted as tokens and read back from them."""
+    definition = tokenizer_definition()
+    return digests(formatted_turns(conversations, definition), definition)
