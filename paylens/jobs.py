@@ -361,9 +361,9 @@ def csv_table_load(spark: SparkSession, tables_dir: str, table_name: str | None
     """Land, parse and load the deliveries into a new catalog table; one summary row."""
     root = work_dir(spark, "tables")
     landing = f"{root}/landing"
-    archive_source.extract_and_land(archives_table(spark, tables_dir), landing)
+    landed = archive_source.extract_and_land(archives_table(spark, tables_dir), landing)
     name = table_name or f"salary_survey_{uuid.uuid4().hex[:8]}"
-    load = ingest.load_survey_table(spark, landing, name, f"{root}/{name}")
+    load = ingest.load_survey_table(landed, name, f"{root}/{name}")
     return _load_result(spark, load)
 
 
@@ -381,8 +381,8 @@ def table_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = []
     for load_no, source in ((1, early), (2, all_archives)):
         landing = f"{root}/landing-{load_no}"
-        archive_source.extract_and_land(source, landing)
-        load = ingest.load_survey_table(spark, landing, name, f"{root}/{name}")
+        landed = archive_source.extract_and_land(source, landing)
+        load = ingest.load_survey_table(landed, name, f"{root}/{name}")
         stats = spark.table(name).agg(F.count(F.lit(1)).alias("n"), F.count_distinct("id").alias("ids")).first()
         out.append((load_no, load.created, load.rows_loaded, stats["n"], stats["ids"]))
     return spark.createDataFrame(

@@ -39,7 +39,7 @@ def archives_to_report(
     landed = archives.extract_and_land(archive_rows, landing, overwrite=overwrite)
     if landed.where(F.col("ok")).limit(1).count() == 0:
         raise RuntimeError("no archive could be extracted; nothing was loaded")
-    load = ingest.load_survey_table(spark, landing, table_name, table_root, require_rows=True)
+    load = ingest.load_survey_table(landed, table_name, table_root, require_rows=True)
     rows = tables.read_table(spark, table_name)
     report.publish_report(rows, report_path)
     return JobResult(landed, load, report_path, salaries.level_band_distribution(rows))

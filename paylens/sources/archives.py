@@ -4,28 +4,34 @@ Archives are rows of a DataFrame (``archive_id, source_url, fetched_at, http_sta
 content``). Every step runs on executors with ``mapInArrow``: an archive is opened, read
 and written by the task that holds its row, so no archive or member passes through the
 driver, and archives are processed in parallel. A ZIP cannot be split, so one archive is
-one unit of work; member sizes are checked against ``max_member_bytes`` before inflating.
+one unit of work. Members are inflated as streams, so they may be of any size.
 
-Outcome rows never fail the job: failed fetches, unreadable bytes and archives without a
-CSV member become rows with an ``error`` message.
+Outcome rows never fail the job: failed fetches, unreadable or encrypted members and
+archives without a CSV member become rows with an ``error`` message.
 """
 
 from __future__ import annotations
 
+import hashlib
+import http.client
 import io
+import lzma
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paylens.session import ship_package
 from paylens.sources import files
 
-# Largest member this library inflates (bytes).
-MAX_MEMBER_BYTES = 1 << 31
+# What reading a damaged, encrypted or unsupported member can raise.
+READ_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, OSError, ValueError, EOFError, RuntimeError)
+_CHUNK = 1 << 20
 CSV_SUFFIX = ".csv"
 _OUT_ROWS = 256
 
@@ -67,23 +73,32 @@ def open_archive(status, content) -> tuple[zipfile.ZipFile | None, str | None]:
         return None, f"fetch failed: HTTP {status}"
     try:
         return zipfile.ZipFile(io.BytesIO(content)), None
-    except (zipfile.BadZipFile, OSError, ValueError, EOFError) as exc:
+    except READ_ERRORS as exc:
         return None, f"not a readable ZIP archive: {exc}"
 
 
-def read_chosen(zf: zipfile.ZipFile, max_member_bytes: int = MAX_MEMBER_BYTES) -> tuple[str | None, bytes | None, str | None]:
-    """(member name, bytes, error) of the archive's chosen CSV member."""
+def chosen_info(zf: zipfile.ZipFile) -> zipfile.ZipInfo | None:
+    """The archive's chosen CSV member."""
     infos = zf.infolist()
-    idx = choose_member([i.filename for i in infos])
-    if idx is None:
-        return None, None, "no member ending in .csv"
-    info = infos[idx]
-    if info.file_size > max_member_bytes:
-        return info.filename, None, f"member larger than {max_member_bytes} bytes"
+    at = choose_member([i.filename for i in infos])
+    return None if at is None else infos[at]
+
+
+def member_chunks(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[bytes]:
+    """The member's bytes; the last chunk comes after its checksum was compared."""
+    with zf.open(info) as stream:
+        while chunk := stream.read(_CHUNK):
+            yield chunk
+
+
+def member_error(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> str | None:
+    """Why the member cannot be read to its end, or None."""
     try:
-        return info.filename, zf.read(info), None
-    except (zipfile.BadZipFile, OSError, ValueError, EOFError, NotImplementedError) as exc:
-        return info.filename, None, f"cannot read member: {exc}"
+        for _ in member_chunks(zf, info):
+            pass
+    except READ_ERRORS as exc:
+        return f"cannot read member: {exc}"
+    return None
 
 
 # --- member listing ----------------------------------------------------------------
@@ -134,37 +149,6 @@ def list_members(archives: DataFrame) -> DataFrame:
     return src.mapInArrow(_list_members, MEMBER_LISTING_SCHEMA)
 
 
-# --- chosen members, in memory -----------------------------------------------------
-
-CHOSEN_SCHEMA = "archive_id bigint, member string, data binary, error string"
-_chosen_arrow = pa.schema(
-    [("archive_id", pa.int64()), ("member", pa.string()), ("data", pa.binary()), ("error", pa.string())]
-)
-
-
-def _chosen(max_member_bytes: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cols = batch.to_pydict()
-            for aid, status, content in zip(cols["archive_id"], cols["http_status"], cols["content"]):
-                zf, err = open_archive(status, content)
-                member = data = None
-                if zf is not None:
-                    member, data, err = read_chosen(zf, max_member_bytes)
-                yield pa.RecordBatch.from_pydict(
-                    {"archive_id": [aid], "member": [member], "data": [data], "error": [err]}, schema=_chosen_arrow
-                )
-
-    return run
-
-
-def chosen_members(archives: DataFrame, max_member_bytes: int = MAX_MEMBER_BYTES) -> DataFrame:
-    """Per archive: the chosen member's name and bytes, or an error."""
-    ship_package(archives.sparkSession)
-    src = spread(archives.select("archive_id", "http_status", "content"))
-    return src.mapInArrow(_chosen(max_member_bytes), CHOSEN_SCHEMA)
-
-
 # --- extract and land --------------------------------------------------------------
 
 LANDING_SCHEMA = "archive_id bigint, ok boolean, member string, n_bytes bigint, landed_path string, error string"
@@ -185,7 +169,7 @@ def landed_name(archive_id: int) -> str:
     return f"archive-{int(archive_id)}.csv"
 
 
-def _land(landing: str, overwrite: bool, max_member_bytes: int):
+def _land(landing: str, overwrite: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = files.filesystem(landing)
         fs.create_dir(base, recursive=True)
@@ -193,7 +177,7 @@ def _land(landing: str, overwrite: bool, max_member_bytes: int):
         for batch in batches:
             cols = batch.to_pydict()
             for aid, status, content in zip(cols["archive_id"], cols["http_status"], cols["content"]):
-                row = _land_one(fs, base, landing, aid, status, content, overwrite, max_member_bytes)
+                row = _land_one(fs, base, landing, aid, status, content, overwrite)
                 for k, v in zip(_landing_arrow.names, row):
                     out[k].append(v)
                 if len(out["archive_id"]) >= _OUT_ROWS:
@@ -205,24 +189,33 @@ def _land(landing: str, overwrite: bool, max_member_bytes: int):
     return run
 
 
-def _land_one(fs, base, landing, aid, status, content, overwrite, max_member_bytes):
+def _land_one(fs, base, landing, aid, status, content, overwrite):
     zf, err = open_archive(status, content)
     if zf is None:
         return aid, False, None, None, None, err
-    member, data, err = read_chosen(zf, max_member_bytes)
-    if data is None:
-        return aid, False, member if err != "no member ending in .csv" else None, None, None, err
+    info = chosen_info(zf)
+    if info is None:
+        return aid, False, None, None, None, "no member ending in .csv"
     name = landed_name(aid)
-    target = f"{base}/{name}"
-    uri = f"{landing.rstrip('/')}/{name}"
-    existing = files.read_if_exists(fs, target)
-    if existing is not None and existing != data and not overwrite:
-        return aid, False, member, None, None, "landing file exists with different content; overwrite is off"
-    if existing != data:
-        tmp = f"{base}/.{name}.{uuid.uuid4().hex}.tmp"
-        files.write_bytes(fs, tmp, data)
-        fs.move(tmp, target)
-    return aid, True, member, len(data), uri, None
+    target, written = f"{base}/{name}", f"{base}/.{name}.{uuid.uuid4().hex}.tmp"
+    digest, size = hashlib.sha256(), 0
+    try:
+        with fs.open_output_stream(written, compression=None) as out:
+            for chunk in member_chunks(zf, info):
+                out.write(chunk)
+                digest.update(chunk)
+                size += len(chunk)
+    except READ_ERRORS as exc:
+        fs.delete_file(written)
+        return aid, False, info.filename, None, None, f"cannot read member: {exc}"
+    existing = files.sha256_if_exists(fs, target)
+    if existing is None or (existing != digest.hexdigest() and overwrite):
+        fs.move(written, target)
+    else:
+        fs.delete_file(written)
+        if existing != digest.hexdigest():
+            return aid, False, info.filename, None, None, "landing file exists with different content; overwrite is off"
+    return aid, True, info.filename, size, f"{landing.rstrip('/')}/{name}", None
 
 
 def extract_and_land(
@@ -230,7 +223,6 @@ def extract_and_land(
     landing: str,
     *,
     overwrite: bool = True,
-    max_member_bytes: int = MAX_MEMBER_BYTES,
 ) -> DataFrame:
     """Write each archive's chosen CSV member, unchanged, into ``landing``.
 
@@ -243,27 +235,14 @@ def extract_and_land(
     """
     ship_package(archives.sparkSession)
     src = spread(archives.select("archive_id", "http_status", "content"))
-    outcome = src.mapInArrow(_land(landing, overwrite, max_member_bytes), LANDING_SCHEMA)
+    outcome = src.mapInArrow(_land(landing, overwrite), LANDING_SCHEMA)
     manifest = f"{landing.rstrip('/')}/_manifest/{uuid.uuid4().hex}"
     outcome.write.mode("errorifexists").parquet(manifest)
     return archives.sparkSession.read.parquet(manifest)
 
 
-def landed_files(spark, landing: str) -> DataFrame:
-    """The landed CSV files under ``landing`` as (archive_id, path, data) rows."""
-    raw = spark.read.format("binaryFile").option("pathGlobFilter", "archive-*.csv").load(landing)
-    aid = F.regexp_extract(F.col("path"), r"archive-(-?[0-9]+)\.csv$", 1).cast("long")
-    return raw.select(aid.alias("archive_id"), "path", F.col("content").alias("data"))
-
-
 # --- fetch -------------------------------------------------------------------------
 
-FETCH_SCHEMA = "source_url string, http_status int, content binary, error string"
-_fetch_arrow = pa.schema(
-    [("source_url", pa.string()), ("http_status", pa.int32()), ("content", pa.binary()), ("error", pa.string())]
-)
-
-
 def _fetch(timeout: float, opener):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import urllib.error
@@ -271,13 +250,11 @@ def _fetch(timeout: float, opener):
 
         open_url = opener or (lambda url: urllib.request.urlopen(url, timeout=timeout))
         for batch in batches:
-            for url in batch.column("source_url").to_pylist():
+            for at, url in enumerate(batch["address"].to_pylist()):
                 status = content = error = None
                 try:
                     with open_url(url) as resp:
-                        status = getattr(resp, "status", None)
-                        if url.startswith("file:"):
-                            status = None
+                        status = None if url.startswith("file:") else getattr(resp, "status", None)
                         body = resp.read()
                     if status is None or status == 200:
                         content = body
@@ -285,25 +262,41 @@ def _fetch(timeout: float, opener):
                         error = f"HTTP {status}"
                 except urllib.error.HTTPError as exc:
                     status, error = exc.code, f"HTTP {exc.code}"
-                except (urllib.error.URLError, OSError, ValueError) as exc:
-                    error = f"fetch failed: {exc}"
-                yield pa.RecordBatch.from_pydict(
-                    {"source_url": [url], "http_status": [status], "content": [content], "error": [error]},
-                    schema=_fetch_arrow,
-                )
+                except (http.client.HTTPException, OSError, ValueError) as exc:
+                    error = f"fetch failed: {exc!r}"
+                answer = [pa.array([status], pa.int32()), pa.array([content], pa.binary()), pa.array([error], pa.string())]
+                yield pa.RecordBatch.from_arrays([batch["row"].slice(at, 1), *answer], ["row", "http_status", "content", "error"])
 
     return run
 
 
-def fetch(urls: DataFrame, *, timeout: float = 60.0, opener=None) -> DataFrame:
-    """Fetch every ``source_url`` on executors: (source_url, http_status, content, error).
+def fetch(urls: DataFrame, *, address: str = "source_url", timeout: float = 60.0, opener=None) -> DataFrame:
+    """Fetch every row's ``address`` on executors: the row's columns and http_status,
+    content, error.
 
-    Only status 200 (or a ``file:`` URL, which has no status) keeps the content.
-    ``opener`` replaces ``urllib.request.urlopen`` (a callable of the URL returning a
-    context manager with ``status`` and ``read()``), for tests and custom transports.
+    Only status 200 (or a ``file:`` URL, which has no status) keeps the content. A refused,
+    missing or interrupted source gives an error. ``opener`` replaces
+    ``urllib.request.urlopen`` (a callable of the URL returning a context manager with
+    ``status`` and ``read()``), for tests and custom transports.
     """
     ship_package(urls.sparkSession)
-    return spread(urls.select("source_url"), "source_url").mapInArrow(_fetch(timeout, opener), FETCH_SCHEMA)
+    rows = urls.select(F.struct("*").alias("row"), F.col(address).alias("address"))
+    rows = spread(rows, "address")
+    answers = "http_status int, content binary, error string"
+    fetched = rows.mapInArrow(_fetch(timeout, opener), StructType([rows.schema["row"], *StructType.fromDDL(answers)]))
+    return fetched.select("row.*", "http_status", "content", "error")
+
+
+def fetch_outcomes(fetched: DataFrame) -> DataFrame:
+    """One line per fetched delivery: status, whether its body arrived, size and error."""
+    return fetched.select(
+        "archive_id",
+        "source_url",
+        "http_status",
+        F.col("error").isNull().alias("ok"),
+        F.length("content").cast("long").alias("n_bytes"),
+        "error",
+    )
 
 
 def archives_from_files(spark, folder: str, pattern: str = "*.zip") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import pyarrow.fs as pafs
@@ -24,12 +25,15 @@ def filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
     return fs, path.rstrip("/")
 
 
-def read_if_exists(fs: pafs.FileSystem, path: str) -> bytes | None:
-    info = fs.get_file_info(path)
-    if info.type != pafs.FileType.File:
+def sha256_if_exists(fs: pafs.FileSystem, path: str) -> str | None:
+    """The digest of a file's content, read in chunks; None if there is no such file."""
+    if fs.get_file_info(path).type != pafs.FileType.File:
         return None
-    with fs.open_input_stream(path) as f:
-        return f.read()
+    digest = hashlib.sha256()
+    with fs.open_input_stream(path, compression=None) as f:
+        while chunk := f.read(1 << 20):
+            digest.update(chunk)
+    return digest.hexdigest()
 
 
 def write_bytes(fs: pafs.FileSystem, path: str, data: bytes) -> None:

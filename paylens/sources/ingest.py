@@ -11,11 +11,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from paylens.schema import SURVEY_COLUMNS
-from paylens.sources import archives, survey_csv, tables
+from paylens.sources import survey_csv, tables
 
 
 @dataclass(frozen=True)
@@ -33,28 +33,25 @@ def validated_rows(archive_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return survey_csv.split(survey_csv.parse_archives(archive_rows))
 
 
-def landed_rows(spark: SparkSession, landing: str) -> DataFrame:
-    """Parsed rows (valid and quarantined, ``survey_csv.PARSED_SCHEMA``) of landed files."""
-    return survey_csv.parse_members(archives.landed_files(spark, landing))
-
-
 def load_survey_table(
-    spark: SparkSession,
-    landing: str,
+    landed: DataFrame,
     table_name: str,
     table_root: str,
     *,
     require_rows: bool = False,
     fmt: str = "parquet",
 ) -> TableLoad:
-    """Load the landed survey CSVs into ``table_name``, creating or replacing it.
+    """Load the survey CSVs of one landing into ``table_name``, creating or replacing it.
+
+    ``landed`` is what :func:`archives.extract_and_land` returned; files that earlier runs
+    left in the same folder are not loaded.
 
     The table holds the valid rows with the eleven typed columns plus a unique ``id``;
     quarantined rows (archive_id, line_no, raw_line, error) are written to
     ``{table_root}/quarantine/...``. With ``require_rows`` the load fails before touching
     the table when no valid row exists.
     """
-    parsed = landed_rows(spark, landing).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = survey_csv.parse_landed(landed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid, bad = survey_csv.split(parsed)
         if require_rows and valid.limit(1).count() == 0:

@@ -5,6 +5,8 @@ survey columns in any order (bound by name); comma separators; double-quote quot
 doubled quotes inside. An empty field is NULL; other text is kept exactly. A data row is
 valid when it has as many fields as the header and every integer field is empty or an
 optional minus sign followed by ASCII digits that fit the type. Blank lines are skipped.
+Fields and files may be of any length; line breaks in quotes and lone carriage returns are
+text. A record with bytes that are not UTF-8 is quarantined on its own.
 ``line_no`` is the 1-based physical line where the row starts (the header is line 1).
 
 Parsing runs on executors, one member per task iteration, and emits valid rows and
@@ -14,8 +16,11 @@ quarantined rows in one pass; ``split`` separates them.
 from __future__ import annotations
 
 import csv
+import io
 import re
+import sys
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +28,7 @@ from pyspark.sql import functions as F
 
 from paylens.session import ship_package
 from paylens.schema import SURVEY_COLUMNS, SURVEY_FIELDS
+from paylens.sources import archives, files
 
 _INT_RE = re.compile(r"-?[0-9]+")
 _LIMITS = {"int": (-(2**31), 2**31 - 1), "bigint": (-(2**63), 2**63 - 1)}
@@ -54,45 +60,72 @@ def parse_int(text: str, kind: str) -> tuple[bool, int | None]:
     """(valid, value) of one integer field; an empty field is a valid NULL."""
     if text == "":
         return True, None
-    if not _INT_RE.fullmatch(text):
+    if not _INT_RE.fullmatch(text) or len(text.lstrip("-").lstrip("0")) > 19:
         return False, None
-    value = int(text)
+    value = int(text.lstrip("-").lstrip("0") or "0") * (-1 if text[0] == "-" else 1)
     lo, hi = _LIMITS[kind]
     return (lo <= value <= hi), (value if lo <= value <= hi else None)
 
 
-def _physical_lines(text: str) -> list[str]:
-    lines = text.split("\n")
-    return [ln[:-1] if ln.endswith("\r") else ln for ln in lines]
+# Stands for a carriage return that ends no line, which the CSV parser would take for one.
+# No decoded text can hold it.
+_LONE_CR = "\udc0d"
 
 
-def parse_member(archive_id: int, data: bytes) -> Iterator[tuple]:
-    """Yield parsed tuples in ``PARSED_FIELDS`` order for one member's bytes."""
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError as exc:
-        yield _bad(archive_id, 1, None, f"not UTF-8 text: {exc}")
-        return
-    if text.startswith("﻿"):
-        text = text[1:]
-    lines = _physical_lines(text)
-    reader = csv.reader(iter(lines), delimiter=",", quotechar='"', doublequote=True, strict=False)
+class _Lines:
+    """The lines of a stream, and those that the current record has taken so far."""
+
+    def __init__(self, stream: BinaryIO) -> None:
+        self.stream, self.count, self.record, self.invalid = stream, 0, [], False
+
+    def __iter__(self) -> _Lines:
+        return self
+
+    def __next__(self) -> str:
+        data = self.stream.readline()
+        if not data:
+            raise StopIteration
+        if self.count == 0:
+            data = data.removeprefix(b"\xef\xbb\xbf")
+        try:
+            line = data.decode()
+        except UnicodeDecodeError:
+            line, self.invalid = data.decode(errors="replace"), True
+        self.count += 1
+        self.record.append(line)
+        end = "\r\n" if line.endswith("\r\n") else ""
+        return line.removesuffix(end).replace("\r", _LONE_CR) + end
+
+    def taken(self) -> tuple[str, bool]:
+        """The record as written, without its line end, and whether it was not UTF-8."""
+        raw, invalid = "".join(self.record), self.invalid
+        self.record, self.invalid = [], False
+        return raw.removesuffix("\n").removesuffix("\r"), invalid
+
+
+def parse_member(archive_id: int, stream: BinaryIO) -> Iterator[tuple]:
+    """Yield parsed tuples in ``PARSED_FIELDS`` order, reading ``stream`` line by line."""
+    csv.field_size_limit(sys.maxsize)
+    lines = _Lines(stream)
+    reader = csv.reader(lines, delimiter=",", quotechar='"', doublequote=True, strict=False)
     header: list[str] | None = None
     positions: list[int] | None = None
-    start = 1
     while True:
+        line_no = lines.count + 1
         try:
             record = next(reader)
         except StopIteration:
             break
         except csv.Error as exc:
-            yield _bad(archive_id, start, lines[start - 1] if start <= len(lines) else None, f"malformed CSV: {exc}")
-            start = reader.line_num + 1
+            yield _bad(archive_id, line_no, lines.taken()[0], f"malformed CSV: {exc}")
             continue
-        line_no, start = start, reader.line_num + 1
+        raw, invalid = lines.taken()
         if not record:
             continue
-        raw = "\n".join(lines[line_no - 1 : reader.line_num])
+        record = [field.replace(_LONE_CR, "\r") for field in record]
+        if invalid:
+            yield _bad(archive_id, line_no, raw, "not UTF-8 text")
+            continue
         if header is None:
             header = record
             if sorted(header) == sorted(SURVEY_COLUMNS):
@@ -114,7 +147,7 @@ def parse_member(archive_id: int, data: bytes) -> Iterator[tuple]:
                 continue
             ok, number = parse_int(text_value, kind)
             if not ok:
-                problem = f"{name} is not a valid {kind}: {text_value!r}"
+                problem = f"{name} is not a valid {kind}"
                 break
             values.append(number)
         if problem is not None:
@@ -127,21 +160,35 @@ def _bad(archive_id, line_no, raw, error) -> tuple:
     return ("bad", archive_id, line_no, *([None] * len(SURVEY_COLUMNS)), raw, error)
 
 
-def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = _parsed_arrow.names
-    buf: list[tuple] = []
+def _batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    held: list[tuple] = []
+    for row in rows:
+        held.append(row)
+        if len(held) >= _OUT_ROWS:
+            yield _to_batch(held, _parsed_arrow.names)
+            held = []
+    if held:
+        yield _to_batch(held, _parsed_arrow.names)
+
+
+def _parse_landed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        cols = batch.to_pydict()
-        for aid, data in zip(cols["archive_id"], cols["data"]):
-            if data is None:
-                continue
-            for row in parse_member(aid, data):
-                buf.append(row)
-                if len(buf) >= _OUT_ROWS:
-                    yield _to_batch(buf, names)
-                    buf = []
-    if buf:
-        yield _to_batch(buf, names)
+        for archive_id, uri in zip(batch["archive_id"].to_pylist(), batch["landed_path"].to_pylist(), strict=True):
+            fs, path = files.filesystem(uri)
+            with fs.open_input_stream(path, compression=None) as stream:
+                yield from _batches(parse_member(archive_id, io.BufferedReader(stream, 1 << 20)))
+
+
+def _parse_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        columns = (batch[name].to_pylist() for name in ("archive_id", "http_status", "content"))
+        for archive_id, status, content in zip(*columns, strict=True):
+            zf, _ = archives.open_archive(status, content)
+            info = archives.chosen_info(zf) if zf else None
+            # Read once to the end first, so that a damaged member gives no rows at all.
+            if info is not None and archives.member_error(zf, info) is None:
+                with zf.open(info) as stream:
+                    yield from _batches(parse_member(archive_id, stream))
 
 
 def _to_batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
@@ -151,50 +198,23 @@ def _to_batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
     )
 
 
-def parse_members(members: DataFrame) -> DataFrame:
-    """Parse (archive_id, data) member rows into ``PARSED_SCHEMA`` rows (valid and bad)."""
-    ship_package(members.sparkSession)
-    return members.select("archive_id", "data").mapInArrow(_parse_batches, PARSED_SCHEMA)
-
-
-def _parse_archive_batches(max_member_bytes: int):
-    from paylens.sources import archives
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = _parsed_arrow.names
-        buf: list[tuple] = []
-        for batch in batches:
-            cols = batch.to_pydict()
-            for aid, status, content in zip(cols["archive_id"], cols["http_status"], cols["content"]):
-                zf, _err = archives.open_archive(status, content)
-                if zf is None:
-                    continue
-                _member, data, _err = archives.read_chosen(zf, max_member_bytes)
-                if data is None:
-                    continue
-                for row in parse_member(aid, data):
-                    buf.append(row)
-                    if len(buf) >= _OUT_ROWS:
-                        yield _to_batch(buf, names)
-                        buf = []
-        if buf:
-            yield _to_batch(buf, names)
-
-    return run
-
-
-def parse_archives(archives_df: DataFrame, max_member_bytes: int | None = None) -> DataFrame:
-    """Unzip each archive's chosen member and parse it in the same Python pass.
-
-    Equivalent to ``parse_members(chosen_members(archives_df))`` without sending the
-    inflated member back to the JVM and out again. Archives that fail extraction yield
-    no rows (their outcome is reported by the extract job).
-    """
-    from paylens.sources.archives import MAX_MEMBER_BYTES, spread
+def parse_landed(landed: DataFrame) -> DataFrame:
+    """Parse the files of a landing's successful rows (archive_id, ok, landed_path) into
+    ``PARSED_SCHEMA`` rows, valid and bad. Other files of the folder are not read."""
+    ship_package(landed.sparkSession)
+    paths = landed.where("ok").select("archive_id", "landed_path")
+    return archives.spread(paths).mapInArrow(_parse_landed, PARSED_SCHEMA)
 
-    ship_package(archives_df.sparkSession)
-    src = spread(archives_df.select("archive_id", "http_status", "content"))
-    return src.mapInArrow(_parse_archive_batches(max_member_bytes or MAX_MEMBER_BYTES), PARSED_SCHEMA)
+
+def parse_archives(archive_rows: DataFrame) -> DataFrame:
+    """Unzip each archive's chosen member and parse it in the same pass.
+
+    Archives that fail extraction yield no rows (their outcome is reported by the extract
+    job).
+    """
+    ship_package(archive_rows.sparkSession)
+    src = archives.spread(archive_rows.select("archive_id", "http_status", "content"))
+    return src.mapInArrow(_parse_archives, PARSED_SCHEMA)
 
 
 def split(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -151,10 +151,52 @@ def test_read_csv_with_schema(spark, tmp_path):
     assert row.job_title == 'x "y", z' and row.salary_in_usd is None and row.work_year == 2024
 
 
-def test_fused_parse_equals_extract_then_parse(spark, archive_rows):
+def test_parsing_archives_equals_parsing_what_was_landed(spark, archive_rows, tmp_path):
     from paylens.sources import survey_csv
 
-    two = archives.chosen_members(archive_rows).where("data is not null")
-    a = sorted(map(tuple, survey_csv.parse_members(two).collect()), key=str)
+    landed = archives.extract_and_land(archive_rows, str(tmp_path / "landing"))
+    a = sorted(map(tuple, survey_csv.parse_landed(landed).collect()), key=str)
     b = sorted(map(tuple, survey_csv.parse_archives(archive_rows).collect()), key=str)
     assert a == b and len(a) > 0
+
+
+def test_damaged_and_encrypted_members_are_error_rows(spark, tmp_path):
+    from paylens.sources import survey_csv
+
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("a.csv", CSV_A * 50)
+    # Made up for the test: one archive with overwritten data, one marked as encrypted.
+    damaged, encrypted = bytearray(buf.getvalue()), bytearray(buf.getvalue())
+    damaged[60:80] = b"\xff" * 20
+    encrypted[6] |= 1
+    encrypted[encrypted.index(b"PK\x01\x02") + 8] |= 1
+    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame([(1, "u", t, 200, bytes(damaged)), (2, "u", t, 200, bytes(encrypted)), (3, "u", t, 200, buf.getvalue())], ARCHIVE_SCHEMA)
+    out = {r.archive_id: r for r in archives.extract_and_land(rows, str(tmp_path / "landing")).collect()}
+    assert [out[i].ok for i in (1, 2, 3)] == [False, False, True] and out[1].error and out[2].error
+    assert sorted(os.listdir(tmp_path / "landing")) == ["_manifest", "archive-3.csv"]
+    assert {r.archive_id for r in survey_csv.parse_archives(rows).collect()} == {3}
+
+
+class _Interrupted(_Response):
+    def read(self):
+        import http.client
+
+        raise http.client.IncompleteRead(b"half")
+
+
+def test_interrupted_body_is_an_error_row(spark):
+    urls = spark.createDataFrame([(1, "https://h/a.zip"), (2, "https://h/cut.zip")], "archive_id long, source_url string")
+    opener = lambda url: _Interrupted(200, b"") if "cut" in url else _Response(200, b"")
+    got = {r.archive_id: tuple(r)[2:5] for r in archives.fetch_outcomes(archives.fetch(urls, opener=opener)).collect()}
+    assert got == {1: (200, True, 0), 2: (200, False, None)}
+
+
+def test_second_run_loads_only_what_it_landed(spark, tmp_path):
+    from paylens.plans.end_to_end import urls_to_report
+
+    for name, text in (("a", CSV_A), ("b", CSV_B)):
+        (tmp_path / f"{name}.zip").write_bytes(zip_of(("x.csv", text)))
+        urls_to_report(spark, [f"file://{tmp_path}/{name}.zip"], str(tmp_path / "work"), "loaded_twice")
+    assert [r.job_title for r in spark.table("loaded_twice").collect()] == ["Analyst"]

@@ -1,5 +1,7 @@
 """CSV member parsing: quoting, header order, BOM, CRLF, blank lines, NULLs, typing."""
 
+import io
+
 from paylens.sources import survey_csv
 
 COLS = "work_year,experience_level,employment_type,job_title,salary,salary_currency,salary_in_usd," \
@@ -7,7 +9,7 @@ COLS = "work_year,experience_level,employment_type,job_title,salary,salary_curre
 
 
 def parse(text: bytes, aid=7):
-    return list(survey_csv.parse_member(aid, text))
+    return list(survey_csv.parse_member(aid, io.BytesIO(text)))
 
 
 def valid(rows):
@@ -65,9 +67,16 @@ def test_repeated_rows_stay():
     assert [r[2] for r in rows] == [2, 3]
 
 
-def test_parse_members_on_spark(spark):
-    text = (COLS + "\n2024,SE,FT,A,100,USD,100,US,0,US,M\n2024,SE,FT,B,1,USD,x,US,0,US,M\n").encode()
-    members = spark.createDataFrame([(1, text), (2, None)], "archive_id bigint, data binary")
-    valid_df, bad_df = survey_csv.split(survey_csv.parse_members(members))
-    assert [(r.archive_id, r.line_no, r.job_title) for r in valid_df.collect()] == [(1, 2, "A")]
-    assert [(r.archive_id, r.line_no) for r in bad_df.collect()] == [(1, 3)]
+def test_text_is_kept_exactly():
+    long = "x" * 200_000
+    text = COLS + f'\n2024,SE,FT,"Data\nEngineer\r\nII",1,USD,1,US,0,US,M\r\n2024,SE,FT,a\rb,1,USD,1,US,0,US,M\n2024,SE,FT,{long},1,USD,1,US,0,US,M'
+    rows = parse(text.encode())
+    assert [(r[2], r[6]) for r in valid(rows)] == [(2, "Data\nEngineer\r\nII"), (5, "a\rb"), (6, long)] and len(rows) == 3
+
+
+def test_long_numbers_and_invalid_bytes_spoil_only_their_row():
+    row = "\n2024,SE,FT,A,{},USD,1,US,0,US,M"
+    text = (COLS + row.format("9" * 5000) + row.format("0" * 30 + "7") + row.format("-0")).encode() + b"\n2024,SE,FT,\xff,1,USD,1,US,0,US,M"
+    rows = parse(text + row.format(5).encode())
+    assert [r[2] for r in bad(rows)] == [2, 5]
+    assert [r[7] for r in valid(rows)] == [7, 0, 5]

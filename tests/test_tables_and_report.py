@@ -65,9 +65,9 @@ def test_interrupted_load_leaves_previous_content(spark, tmp_path):
 def test_load_survey_table_and_quarantine(spark, tmp_path):
     src = archive_frame(spark, [zipped(csv_bytes(4, bad_rows=1)), zipped(csv_bytes(3, "Analyst"))])
     landing = str(tmp_path / "landing")
-    archives.extract_and_land(src, landing)
+    landed = archives.extract_and_land(src, landing)
     name = f"s_{uuid.uuid4().hex[:8]}"
-    load = ingest.load_survey_table(spark, landing, name, str(tmp_path / name))
+    load = ingest.load_survey_table(landed, name, str(tmp_path / name))
     assert load.created and load.rows_loaded == 7 and load.rows_quarantined == 1
     t = spark.table(name)
     assert t.columns == list(SURVEY_COLUMNS) + ["id"]
