@@ -57,11 +57,6 @@ def share_of_group(
     return df.withColumn(name, pct(F.col(count_col), total, places))
 
 
-def share_of_total(df: DataFrame, count_col: str, total: Column, name: str, places: int | None = 2) -> DataFrame:
-    """Add ``count * 100 / total`` where ``total`` is a scalar column (e.g. a subquery)."""
-    return df.withColumn(name, pct(F.col(count_col), total, places))
-
-
 def group_stats(
     df: DataFrame,
     keys: Sequence[str],
@@ -130,12 +125,14 @@ def describe(
 
     All statistics use the non-NULL values; ``stddev`` is NULL for fewer than two.
     Returns one wide row per group with columns count, mean, stddev, min, q25, q50, q75, max.
-    The deviation is Spark's ``stddev_samp`` over the rows (the value other SQL engines
-    give, to the last digit), so the rows are read twice: once for these aggregates and
-    once for the (group, value) counts behind the quartiles.
+    For an integral measure everything comes from one table of (group, value) counts, so
+    the rows are read once.
     """
     keys = list(keys)
     names = ["count", "mean", "stddev", "min", "q25", "q50", "q75", "max"]
+    if quantile_method == "bucketed" and isinstance(df.schema[value].dataType, IntegralType):
+        out = quantiles_with_stats(df, keys, value, [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
+        return out.withColumn("count", F.coalesce("_m", F.lit(0)).cast("long")).select(*keys, *names)
     v = F.col(value)
     base = df.groupBy(*keys).agg(
         F.count(v).alias("count"),
@@ -201,14 +198,19 @@ def above_average_groups(
     """Groups with at least ``min_count`` rows whose mean is strictly above a threshold.
 
     The row count includes NULL measures; the group mean skips them. The threshold
-    defaults to the mean of all non-NULL values of ``df`` (rows of every group), as an
-    uncorrelated scalar subquery. A group whose mean is NULL never qualifies.
+    defaults to the mean of all non-NULL values of ``df``, which follows from the groups'
+    sums, so the rows are read once. A group whose mean is NULL never qualifies.
     Adds ``threshold_mean`` as a column for the caller to keep or drop.
     """
-    ref = threshold_mean if threshold_mean is not None else df.agg(F.avg(F.col(value))).scalar()
+    groups = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias(count_name), F.sum(value).alias("_sum"), F.count(value).alias("_values")
+    )
+    if threshold_mean is None:
+        threshold_mean = groups.where(F.col(count_name) > 0).agg(F.try_divide(F.sum("_sum"), F.sum("_values"))).scalar()
+    ref = threshold_mean
     return (
-        df.groupBy(*keys)
-        .agg(F.avg(F.col(value)).alias(mean_name), F.count(F.lit(1)).alias(count_name))
+        groups.withColumn(mean_name, F.try_divide("_sum", "_values"))
+        .select(*keys, mean_name, count_name)
         .where((F.col(count_name) >= min_count) & (F.col(mean_name) > ref))
         .withColumn("threshold_mean", ref)
     )

@@ -234,7 +234,9 @@ def quantiles_with_stats(
     statistics come from the same window that locates the quantile buckets, and the raw
     rows are read and shuffled once. Every group appears; statistics are NULL for a
     group without values. Columns: keys, _n, _m, mean, stddev (sample), min, max, then
-    one per name. The deviation comes from the sums of values and of squares.
+    one per name. The deviation adds up the spread within each bucket, measured from the
+    bucket's start, and that of the buckets' means around the group's, so large values lose
+    no digits.
     """
     keys = list(keys)
     names = _names(probs, names)
@@ -248,27 +250,27 @@ def quantiles_with_stats(
     )
     bucket = F.coalesce(F.shiftright("_v", bucket_bits), F.lit(_NULL_BUCKET))
     counts = counts.withColumn("_b", bucket)
-    # Exact c * v * v as a decimal; NULL where it would overflow (then the double form is used).
-    wide = F.col("_v").cast("decimal(38,0)")
-    _exact_square = F.try_multiply(F.try_multiply(wide, wide), F.col("_c").cast("decimal(20,0)"))
+    start = F.shiftleft("_b", bucket_bits)
+    offset = (F.col("_v") - F.shiftleft(F.shiftright("_v", bucket_bits), bucket_bits)).cast("double")
     hist = counts.groupBy(*keys, "_b").agg(
         F.sum("_c").alias("_bc"),
         F.sum(F.col("_v").cast("decimal(38,0)") * F.col("_c")).alias("_bs"),
-        F.sum(F.col("_v").cast("double") * F.col("_v").cast("double") * F.col("_c")).alias("_bs2"),
-        F.try_sum(_exact_square).alias("_bs2x"),
-        F.sum(F.when(F.col("_v").isNotNull() & _exact_square.isNull(), 1).otherwise(0)).alias("_bovf"),
+        F.sum(offset * F.col("_c")).alias("_d1"),
+        F.sum(offset * offset * F.col("_c")).alias("_d2"),
         F.min("_v").alias("_blo"),
         F.max("_v").alias("_bhi"),
     ).withColumn("_bm", F.when(F.col("_b") != _NULL_BUCKET, F.col("_bc")).otherwise(F.lit(0)))
     group = Window.partitionBy(*keys)
+    in_use = F.col("_bm") > 0
+    within = F.when(in_use, F.col("_d2") - F.col("_d1") * F.col("_d1") / F.col("_bm"))
+    mean = F.col("_s").cast("double") / F.col("_m")
+    between = F.when(in_use, F.col("_bm") * F.pow(start.cast("double") - mean + F.col("_d1") / F.col("_bm"), F.lit(2.0)))
     hist = (
         hist.withColumn("_hi", F.sum("_bm").over(group.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("_m", F.sum("_bm").over(group))
         .withColumn("_n", F.sum("_bc").over(group))
         .withColumn("_s", F.sum("_bs").over(group))
-        .withColumn("_s2", F.sum("_bs2").over(group))
-        .withColumn("_s2x", F.try_sum("_bs2x").over(group))
-        .withColumn("_ovf", F.sum("_bovf").over(group))
+        .withColumn("_dev", F.sum(within + between).over(group))
         .withColumn("_lo", F.min("_blo").over(group))
         .withColumn("_top", F.max("_bhi").over(group))
     )
@@ -298,12 +300,11 @@ def quantiles_with_stats(
         .select(*keys, "_i", "_v")
     )
     stats = hist.select(
-        *keys, "_n", "_m", "_s", "_s2", "_s2x", "_ovf", "_lo", "_top",
+        *keys, "_n", "_m", "_s", "_dev", "_lo", "_top",
         F.lit(None).cast("int").alias("_i"), F.lit(None).cast("long").alias("_v"),
     )
     null_stats = (
-        ("_n", "long"), ("_m", "long"), ("_s", "decimal(38,0)"), ("_s2", "double"),
-        ("_s2x", "decimal(38,0)"), ("_ovf", "long"), ("_lo", "long"), ("_top", "long"),
+        ("_n", "long"), ("_m", "long"), ("_s", "decimal(38,0)"), ("_dev", "double"), ("_lo", "long"), ("_top", "long"),
     )
     picked = picked.select(
         *keys,
@@ -314,18 +315,11 @@ def quantiles_with_stats(
     both = stats.unionByName(picked)
     m = F.max("_m")
     s1 = F.max("_s").cast("double")
-    rough = (F.max("_s2") - s1 * s1 / m.cast("double")) / (m - 1).cast("double")
-    # Exact numerator m * sum(v^2) - (sum v)^2 and denominator m * (m - 1), each rounded
-    # once to double; the double form above is the fallback when a decimal would overflow.
-    md = m.cast("decimal(20,0)")
-    numerator = F.try_subtract(F.try_multiply(md, F.max("_s2x")), F.try_multiply(F.max("_s"), F.max("_s")))
-    exact = numerator.cast("double") / (m.cast("double") * (m - 1).cast("double"))
-    var = F.coalesce(F.when(F.max("_ovf") == 0, exact), rough)
     out = both.groupBy(*keys).agg(
         F.max("_n").alias("_n"),
         m.alias("_m"),
         F.when(m > 0, s1 / m.cast("double")).alias("mean"),
-        F.when(m >= 2, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("stddev"),
+        F.when(m >= 2, F.sqrt(F.max("_dev") / (m - 1))).alias("stddev"),
         F.max("_lo").cast(vtype).alias("min"),
         F.max("_top").cast(vtype).alias("max"),
         *[F.max(F.when(F.col("_i") == i, F.col("_v"))).cast(vtype).alias(n) for i, n in enumerate(names)],

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from paylens.operators.keys import attach
 
-MAX_ROUNDS = 1000
 
 
 def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -34,7 +33,7 @@ def _moment_columns(n, s1, s2):
 
 
 def sigma_clipped_stats(
-    df: DataFrame, keys: Sequence[str], value: str, *, k: float = 3.0, max_rounds: int = MAX_ROUNDS
+    df: DataFrame, keys: Sequence[str], value: str, *, k: float = 3.0
 ) -> DataFrame:
     """Per group: repeatedly drop values more than ``k`` sample deviations from the mean.
 
@@ -72,7 +71,7 @@ def sigma_clipped_stats(
     ).checkpoint(eager=True)
     values = counts.where(present)
     v = raw.cast("double")
-    for _ in range(max_rounds):
+    while True:
         if state.where("_active").limit(1).count() == 0:
             break
         live = state.where(F.col("_active") & (F.col("_n") >= 2)).select(*keys, "_mean", "_sd", "_lo", "_hi")
@@ -104,8 +103,6 @@ def sigma_clipped_stats(
             (moved & (F.col("_n2") >= 2)).alias("_active"),
             (F.col("_rounds") + F.when(ran, 1).otherwise(0)).alias("_rounds"),
         ).checkpoint(eager=True)
-    else:
-        raise RuntimeError(f"sigma clipping did not settle within {max_rounds} rounds")
     return state.select(
         *keys,
         F.col("_n").cast("long").alias("kept"),
@@ -128,7 +125,7 @@ def _nearest(v, centres: Sequence[float]):
 
 
 def kmeans_1d(
-    df: DataFrame, value: str, start: Sequence[float], *, max_rounds: int = MAX_ROUNDS
+    df: DataFrame, value: str, start: Sequence[float]
 ) -> DataFrame:
     """One-dimensional k-means from fixed start centres, run until no assignment changes.
 
@@ -141,7 +138,7 @@ def kmeans_1d(
     centres = [float(c) for c in start]
     previous: list[float] | None = None
     rows = None
-    for _ in range(max_rounds):
+    while True:
         assign = _nearest(v, centres)
         changed = F.lit(0) if previous is None else F.when(assign != _nearest(v, previous), F.col("_c")).otherwise(0)
         rows = (
@@ -162,8 +159,6 @@ def kmeans_1d(
             centres = new_centres
             break
         previous, centres = centres, new_centres
-    else:
-        raise RuntimeError(f"k-means did not settle within {max_rounds} rounds")
     spark = df.sparkSession
     by_cluster = {r["cluster"]: r for r in rows}
     result = [

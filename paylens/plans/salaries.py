@@ -26,7 +26,7 @@ from paylens.operators.aggregates import (
     top_k,
     top_k_per_group,
 )
-from paylens.operators.keys import attach, semi_join
+from paylens.operators.keys import attach, attach_to_rows, semi_join
 from paylens.operators.quantiles import DEFAULT_ACCURACY, approx_quantiles, exact_quantiles
 from paylens.operators.ranks import percent_rank_within
 from paylens.schema import ANALYSIS_COLUMNS
@@ -343,7 +343,7 @@ def level_mean_year_over_year(df: DataFrame) -> DataFrame:
     joined = means.join(
         prev, (means[LEVEL] == prev["_level"]) & (means["work_year"] == prev["_year"]), "left"
     )
-    change = F.round((F.col("mean") - F.col("prev_mean")) * 100.0 / F.col("prev_mean"), 2)
+    change = F.round(F.try_divide((F.col("mean") - F.col("prev_mean")) * 100.0, F.col("prev_mean")), 2)
     return joined.select(LEVEL, "work_year", "mean", "prev_mean", change.alias("change_pct")).orderBy(
         LEVEL, "work_year"
     )
@@ -423,7 +423,7 @@ def high_paying_locations(df: DataFrame, min_count: int = MIN_SUPPORT, k: int =
 
 def salary_level_percentile(df: DataFrame) -> DataFrame:
     """Every row with a salary and its percent rank within its level."""
-    ranked = percent_rank_within(df.select("report_id", "received_at", LEVEL, SALARY), [LEVEL], SALARY)
+    ranked = percent_rank_within(df.select("report_id", "received_at", LEVEL, SALARY), [LEVEL], SALARY, spread_by="report_id")
     return ranked.select("report_id", "received_at", LEVEL, SALARY, "pct_rank")
 
 
@@ -460,7 +460,7 @@ def salary_conversion_outliers(df: DataFrame, factor: float = 10.0) -> DataFrame
         ).alias("_rate")
     )
     rows = df.where(paired & (F.col(SALARY) > 0)).select("report_id", "received_at", "salary_currency", "salary", SALARY)
-    joined = rows.join(rates, "salary_currency")
+    joined = attach_to_rows(rows, rates, ["salary_currency"], "report_id")
     ratio = (F.col(SALARY).cast("double") / F.col("salary").cast("double")) / F.col("_rate")
     return (
         joined.withColumn("rate_ratio", ratio)
@@ -505,7 +505,7 @@ def salary_zscore_outliers(df: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Rows whose salary is more than ``threshold`` sample deviations from their level's mean."""
     stats = df.groupBy(LEVEL).agg(F.avg(SALARY).alias("_mean"), F.stddev_samp(SALARY).alias("_sd"))
     rows = df.select("report_id", "received_at", LEVEL, SALARY)
-    joined = attach(rows, stats, [LEVEL], how="inner")
+    joined = attach_to_rows(rows.where(F.col(SALARY).isNotNull()), stats, [LEVEL], "report_id")
     z = (F.col(SALARY) - F.col("_mean")) / F.col("_sd")
     return (
         joined.where(F.col(SALARY).isNotNull() & F.col("_sd").isNotNull() & (F.col("_sd") != 0))

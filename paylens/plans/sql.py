@@ -6,23 +6,20 @@ from pyspark.sql import DataFrame
 
 SALARY_VIEW = "salary_data"
 
-# The best-paid job titles: titles with at least :min_count rows whose unrounded mean
-# salary is strictly above the mean of all salaries, first :k by rounded mean.
-HIGH_PAYING_TITLES_SPARK_SQL = """
-WITH title_means AS (
-    SELECT job_title,
-           AVG(salary_in_usd) AS mean_salary,
-           COUNT(*) AS job_count
+# The :k best-paid job titles of at least :min_count answers whose mean salary is above
+# that of all answers. The rows are grouped once: the overall mean comes from the titles'
+# sums, so the view is read a single time.
+BEST_PAID_TITLES = """
+WITH titles AS (
+    SELECT job_title, COUNT(*) AS answers, SUM(salary_in_usd) AS dollars, COUNT(salary_in_usd) AS salaries
     FROM salary_data
     GROUP BY job_title
-    HAVING COUNT(*) >= :min_count
 )
-SELECT job_title,
-       ROUND(mean_salary, 2) AS avg_salary,
-       job_count
-FROM title_means
-WHERE mean_salary > (SELECT AVG(salary_in_usd) FROM salary_data)
-ORDER BY avg_salary DESC, job_title ASC NULLS FIRST
+SELECT job_title, ROUND(try_divide(dollars, salaries), 2) AS avg_salary, answers AS job_count
+FROM titles
+WHERE answers >= :min_count
+  AND try_divide(dollars, salaries) > (SELECT try_divide(SUM(dollars), SUM(salaries)) FROM titles WHERE answers > 0)
+ORDER BY avg_salary DESC, job_title NULLS FIRST
 LIMIT :k
 """
 
@@ -30,4 +27,4 @@ LIMIT :k
 def high_paying_titles_sql(df: DataFrame, min_count: int = 5, k: int = 20) -> DataFrame:
     """Register ``df`` as ``salary_data`` (replacing any such view) and run the SQL form."""
     df.createOrReplaceTempView(SALARY_VIEW)
-    return df.sparkSession.sql(HIGH_PAYING_TITLES_SPARK_SQL, args={"min_count": min_count, "k": k})
+    return df.sparkSession.sql(BEST_PAID_TITLES, args={"min_count": min_count, "k": k})

@@ -1,16 +1,14 @@
 """Job-title variants: titles that name the same role in different words or languages.
 
 1. Each distinct title gets a canonical key (computed once per distinct title, not per
-   row): Unicode NFKC, lower case, decorations removed (parenthetical notes, text after
-   " - ", " / ", ",", ";", "#2", long numeric ids, roman numerals), role words of other
-   languages mapped to English, stop words dropped, remaining words sorted.
+   row): Unicode NFKC, lower case, role words of other languages mapped to English, words
+   that name no role (stop words, numbers, grades, contract and region) dropped, the
+   remaining words of the whole title sorted.
 2. Spelling variants among the words of all keys are merged: each alphabetic word of
    five or more letters gets a MinHash signature over its character bigrams, cut into
    bands whose hashes also carry the word's first letter; words sharing a band are
-   linked. Each word is linked to the band it hashes into (a star), so no list of word
-   pairs is ever built. The connected components of that word-band graph are found by
-   iterating min-label propagation until no label changes (a fixed point); each
-   component's least word is its canonical spelling.
+   linked to the smallest of them, so no list of word pairs is ever built. The least word
+   of each connected component is the canonical spelling.
 3. Keys are rebuilt from canonical words, and titles with equal keys form a cluster.
 """
 
@@ -24,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from paylens.operators.components import connected_components
 from paylens.session import ship_package
 
 # Role words of the survey's other languages (and common abbreviations), as English.
@@ -83,6 +82,10 @@ ROLE_WORDS = {
 }
 # Words that carry no role meaning.
 STOP_WORDS = frozenset({"de", "of", "da", "do", "des", "du", "la", "le", "el", "the", "and", "y", "e", "et", "&"})
+# Words about the contract or the region of a job, not about the role.
+CONDITIONS = frozenset(
+    {"part", "full", "time", "remote", "hybrid", "onsite", "contract", "temporary", "emea", "apac", "amer", "latam"}
+)
 # Roman numerals used as grade suffixes.
 GRADE_NUMERALS = frozenset({"i", "ii", "iii", "iv", "v"})
 
@@ -90,8 +93,6 @@ GRADE_NUMERALS = frozenset({"i", "ii", "iii", "iv", "v"})
 _CJK_WORDS = re.compile(
     "|".join(re.escape(w) for w in sorted(ROLE_WORDS, key=len, reverse=True) if re.search("[\u3040-\u30ff\u4e00-\u9fff]", w))
 )
-_PARENS = re.compile(r"\([^)]*\)|\[[^\]]*\]")
-_CUT = re.compile(r"\s+-\s+|\s+/\s+|[,;]|\s+responsible\s+for\s")
 _TOKEN = re.compile(r"[^\w·]+")
 
 
@@ -100,13 +101,11 @@ def title_key(title: str | None) -> str | None:
     if title is None:
         return None
     text = unicodedata.normalize("NFKC", title).lower()
-    text = _PARENS.sub(" ", text)
-    text = _CUT.split(text, maxsplit=1)[0]
     text = _CJK_WORDS.sub(lambda m: f" {m.group(0)} ", text)
     words: set[str] = set()
     for token in _TOKEN.split(text):
         token = token.strip("·_")
-        if not token or token in STOP_WORDS or token in GRADE_NUMERALS:
+        if not token or token in STOP_WORDS | CONDITIONS | GRADE_NUMERALS:
             continue
         if token.isdigit() or token.startswith("#"):
             continue
@@ -132,27 +131,6 @@ def _signature_bands(word: str, bands: int, rows: int) -> F.Column:
     return F.array(*[F.xxhash64(F.lit(b), *shape, *mins[b * rows : (b + 1) * rows]) for b in range(bands)])
 
 
-def connected_labels(edges: DataFrame, nodes: DataFrame, *, max_rounds: int = 100) -> DataFrame:
-    """Min-label propagation over a bipartite (node, group) edge list, to a fixed point.
-
-    ``edges`` has columns (node, grp); ``nodes`` has column node. Returns (node, label):
-    the least node reachable through shared groups.
-    """
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        by_group = edges.join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
-        offered = edges.join(by_group, "grp").groupBy("node").agg(F.min("glabel").alias("offer"))
-        updated = labels.join(offered, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_moved"),
-        ).checkpoint(eager=True)
-        moved = updated.where("_moved").limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"title clusters did not settle within {max_rounds} rounds")
-
-
 MIN_WORD_LENGTH = 5
 
 
@@ -161,10 +139,11 @@ def canonical_words(words: DataFrame, *, bands: int = 3, rows_per_band: int = 6)
     nodes = words.select(F.col("word").alias("node")).distinct()
     long_words = nodes.where((F.length("node") >= MIN_WORD_LENGTH) & ~F.col("node").rlike("[0-9_]"))
     edges = long_words.select("node", F.explode(_signature_bands("node", bands, rows_per_band)).alias("grp"))
-    shared = edges.groupBy("grp").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2").select("grp")
-    edges = edges.join(shared, "grp", "left_semi")
-    labels = connected_labels(edges, nodes)
-    return labels.select(F.col("node").alias("word"), F.col("label").alias("canonical"))
+    # Words of a band are tied to its smallest word, which connects them all.
+    smallest = edges.groupBy("grp").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
+    ties = edges.join(smallest, "grp").select(F.col("node").alias("a"), "b")
+    labels = nodes.join(connected_components(ties), "node", "left")
+    return labels.select(F.col("node").alias("word"), F.coalesce("component", "node").alias("canonical"))
 
 
 def title_variant_clusters(df: DataFrame, *, bands: int = 3, rows_per_band: int = 6) -> DataFrame:

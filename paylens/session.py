@@ -41,8 +41,9 @@ def get_session(master: str | None = None, app_name: str = "paylens", **conf: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none (a local test run), a folder under the system temp
-    directory is created and registered as the checkpoint folder.
+    When a local session names none, a folder under the system temp directory is created
+    and registered as the checkpoint folder. On a cluster that would be a different disk
+    for every executor, so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -50,6 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         import tempfile
 
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="paylens-ckpt-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)

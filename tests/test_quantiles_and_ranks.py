@@ -56,7 +56,7 @@ def test_builtin_method_agrees(spark, rows):
 @given(rows=rows_strategy, bits=st.sampled_from([0, 3, 16]))
 def test_percent_rank_matches_brute_force(spark, rows, bits):
     df = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(rows)], "id long, k string, v bigint")
-    got = {r["id"]: r["pct_rank"] for r in percent_rank_within(df, ["k"], "v", bucket_bits=bits).collect()}
+    got = {r["id"]: r["pct_rank"] for r in percent_rank_within(df, ["k"], "v", spread_by="id", bucket_bits=bits).collect()}
     want = {}
     for i, (k, v) in enumerate(rows):
         if v is None:

@@ -50,13 +50,16 @@ def test_cluster_salary_stats(spark):
     assert got == {"Data Engineer": (3, 3, 200.0, 200, 100, 300), "Data Scientist": (1, 1, 50.0, 50, 50, 50)}
 
 
-def test_connected_labels_reach_a_fixed_point(spark):
-    from paylens.plans.titles import connected_labels
-
-    edges = spark.createDataFrame(
-        [("e", 1), ("d", 1), ("d", 2), ("c", 2), ("c", 3), ("b", 3), ("b", 4), ("a", 4), ("x", 9)],
-        "node string, grp long",
-    )
-    nodes = spark.createDataFrame([(n,) for n in "abcdexy"], "node string")
-    got = {r.node: r.label for r in connected_labels(edges, nodes).collect()}
-    assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "a", "x": "x", "y": "y"}
+def test_whole_titles_count():
+    assert title_key("Director, Data Engineering") != title_key("Director, Sales")
+    assert title_key("Analyst (Fraud)") != title_key("Analyst (Pricing)")
+
+
+def test_components_of_long_chains_and_separate_pairs(spark):
+    from paylens.operators.components import connected_components
+
+    chain = [(i, i + 1) for i in range(10, 310)]
+    edges = spark.createDataFrame([*chain[::-1], (5, 4), (7, 7), (1000, 4), (None, 3)], "a long, b long")
+    got = {r.node: r.component for r in connected_components(edges).collect()}
+    assert got == {i: 10 for i in range(10, 311)} | {4: 4, 5: 4, 1000: 4}
+    assert connected_components(edges.limit(0)).collect() == []
