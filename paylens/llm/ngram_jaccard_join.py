@@ -64,9 +64,9 @@ def near_duplicate_classes(
     sharing = (
         docs.mapInArrow(_dealt(width, percent, buckets), _DEALT)
         .groupBy("bucket")
-        .applyInArrow(_shared_members, "set_id long, shared long")
-        .groupBy("set_id")
-        .agg(F.sum("shared").alias("shared"))
+        .applyInArrow(_shared_members(buckets), _DEALT)
+        .groupBy("bucket")
+        .applyInArrow(_summed, "set_id long, shared long")
     )
     # The partner may be smaller, and then fewer of its members are certain to be shared.
     partner = F.ceil(F.col("n") * percent / 100)
@@ -202,24 +202,37 @@ def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return members[new], owners[new]
 
 
-def _shared_members(table: pa.Table) -> pa.Table:
-    """How many of this bucket's members each set shares with another set."""
-    if table["bucket"][0].as_py() < 0:
-        counts = np.frombuffer(b"".join(table["members"].to_pylist()), np.int64)
-        names = np.frombuffer(b"".join(table["owners"].to_pylist()), np.int64)
-    else:
-        members, owners = _unpacked(table)
-        first = np.concatenate(([True], members[1:] != members[:-1]))
-        alone = first & np.concatenate((first[1:], [True])) & (owners != 0)
-        names, counts = np.unique(owners[~alone & (owners != 0)], return_counts=True)
-    return pa.table({"set_id": pa.array(names, pa.int64()), "shared": pa.array(counts, pa.int64())})
+def _shared_members(buckets: int):
+    """How many of a bucket's members each set shares with another set, as packed set ids
+    and counts that are dealt out by set, so that few rows leave however many buckets."""
+
+    def run(table: pa.Table) -> pa.Table:
+        if table["bucket"][0].as_py() < 0:
+            counts = np.frombuffer(b"".join(table["members"].to_pylist()), np.int64)
+            names = np.frombuffer(b"".join(table["owners"].to_pylist()), np.int64)
+        else:
+            members, owners = _unpacked(table)
+            first = np.concatenate(([True], members[1:] != members[:-1]))
+            alone = first & np.concatenate((first[1:], [True]))
+            names, counts = np.unique(owners[~alone & (owners != 0)], return_counts=True)
+        return pa.Table.from_batches([_packed(_by_bucket(names.view(np.uint64), counts, buckets))])
+
+    return run
+
+
+def _summed(table: pa.Table) -> pa.Table:
+    names = np.frombuffer(b"".join(table["members"].to_pylist()), np.int64)
+    counts = np.frombuffer(b"".join(table["owners"].to_pylist()), np.int64)
+    names, at = np.unique(names, return_inverse=True)
+    shared = np.bincount(at, counts, len(names)).astype(np.int64)
+    return pa.table({"set_id": pa.array(names, pa.int64()), "shared": pa.array(shared, pa.int64())})
 
 
 def _ties(sets: DataFrame, percent: int, bucket_members: int) -> DataFrame:
     """Edges (a, b) that connect every two sets that may link."""
     size = F.length("members") / 8
     total = sets.agg(F.sum(size)).first()[0] or 0
-    buckets = max(int(total) // bucket_members, 1) * 2
+    buckets = int(total) // bucket_members + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
