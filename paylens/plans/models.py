@@ -141,9 +141,7 @@ def fit_level_imputer(
     accuracy on the held-out known rows, and predicts a code for every row whose level
     is NULL.
     """
-    from paylens.operators.lookups import broadcast_if_small
-
-    codes = broadcast_if_small(level_codes.select(F.col("level_code").alias("experience_level")))
+    codes = level_codes.select(F.col("level_code").alias("experience_level"))
     feats = IMPUTATION_FEATURES + ("_band",)
     known = _prepare(_with_salary_features(df.join(codes, "experience_level", "left_semi")), feats)
     unknown = _prepare(_with_salary_features(df.where(F.col("experience_level").isNull())), feats)

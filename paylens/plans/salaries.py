@@ -307,10 +307,8 @@ def title_level_salary_stats(df: DataFrame, min_rows: int = MIN_SUPPORT) -> Data
 
 def level_label_stats(df: DataFrame, level_codes: DataFrame) -> DataFrame:
     """Per-level statistics with the level's label and seniority, most junior first."""
-    from paylens.operators.lookups import broadcast_if_small
-
     stats = group_stats(df, [LEVEL], SALARY)
-    codes = broadcast_if_small(level_codes.select(F.col("level_code"), "level_label", "seniority"))
+    codes = level_codes.select(F.col("level_code"), "level_label", "seniority")
     out = stats.join(codes, stats[LEVEL] == codes["level_code"], "left")
     return out.select(LEVEL, "level_label", "seniority", "n", "mean", "median", "min", "max").orderBy(
         F.asc_nulls_last("seniority"), F.asc_nulls_first(LEVEL)
