@@ -25,11 +25,11 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _LEFT_OUT = {
     "aside", "button", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "object",
     "script", "select", "style", "svg", "template", "textarea", "title",
-}
+}
 _INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
     "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
-}
+}
 _HOLDERS = {"article", "body", "div", "main", "section", "td"}
 _ROLES = {"banner", "navigation", "complementary", "contentinfo", "search", "dialog", "alert"}
 _NAMES = re.compile(
