@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StructField, StructType
-import pyarrow.fs as pafs
 
 from paylens.functions.bands import salary_band
 from paylens.functions.numeric import round2
@@ -23,7 +21,7 @@ from paylens.operators.keys import attach
 from paylens.operators.quantiles import exact_quantiles_from_counts
 from paylens.plans.quality import latest_versions
 from paylens.schema import REPORT_COLUMNS, REPORT_SCHEMA
-from paylens.sources import archives, files, survey_csv
+from paylens.sources import archives, survey_csv
 from paylens.streaming import snapshots
 
 LATE_AFTER_DAYS = 7
@@ -277,10 +275,11 @@ def start_latest_versions(
 ) -> StreamingQuery:
     """Upsert arriving rows into a table keyed by ``report_id``, keeping current versions.
 
-    The table is partitioned into hash buckets of ``report_id``. A micro-batch reads only
-    the buckets its ids fall into, merges them with its own rows (greatest
-    ``received_at``, then greatest row), and replaces just those buckets with a dynamic
-    partition overwrite. Merging is idempotent, so a replayed batch gives the same table.
+    The table is kept in hash buckets of ``report_id``. A micro-batch reads only the buckets
+    its ids fall into, merges them with its own rows (greatest ``received_at``, then
+    greatest row) and writes them as new versions beside the old ones. A manifest that names
+    every bucket's current version is written last and makes them visible, so a stop at any
+    point leaves the table as it was, and the replayed batch starts from that state.
 
     A bucket is the unit of rewrite and is written by one task, so choose ``buckets`` so
     that one bucket holds about a gigabyte (for example about 100,000 buckets for 100 TB).
@@ -288,38 +287,48 @@ def start_latest_versions(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        incoming = latest_versions(batch.select(*REPORT_COLUMNS)).withColumn("bucket", _bucket("report_id", buckets))
-        incoming = incoming.checkpoint(eager=True)
-        if incoming.isEmpty():
+        incoming = latest_versions(batch.select(*REPORT_COLUMNS)).checkpoint(eager=True)
+        bucket = _bucket("report_id", buckets)
+        # At most ``buckets`` numbers, as many as the manifest has rows.
+        touched = {r[0] for r in incoming.select(bucket).distinct().collect()}
+        if not touched:
             return
-        # At most ``buckets`` ids: a broadcast bounded by the parameter. The semi-join lets
-        # dynamic partition pruning read only the touched buckets of the table.
-        touched = F.broadcast(incoming.select("bucket").distinct())
-        current = read_upsert_table(spark, table_path, with_bucket=True).join(touched, "bucket", "left_semi")
-        merged = latest_versions(incoming.unionByName(current).select(*REPORT_COLUMNS)).withColumn(
-            "bucket", _bucket("report_id", buckets)
-        )
-        merged = merged.checkpoint(eager=True)
+        versions = _bucket_versions(spark, table_path, before=batch_id)
+        current = _read_buckets(spark, table_path, {b: v for b, v in versions.items() if b in touched})
         (
-            merged.repartition("bucket")
+            latest_versions(incoming.select(*REPORT_COLUMNS).unionByName(current))
+            .withColumn("bucket", bucket)
+            .repartition("bucket")
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")
-            .parquet(table_path)
+            .parquet(snapshots.batch_folder(f"{table_path}/data", batch_id))
         )
+        versions |= dict.fromkeys(touched, batch_id)
+        manifest = spark.createDataFrame(sorted(versions.items()), _MANIFEST_SCHEMA).coalesce(1)
+        snapshots.write_batch(manifest, f"{table_path}/manifest", batch_id)
 
     return _start(stream.writeStream.foreachBatch(merge), checkpoint, trigger)
 
 
-def read_upsert_table(spark: SparkSession, table_path: str, with_bucket: bool = False) -> DataFrame:
+_MANIFEST_SCHEMA = "bucket int, version bigint"
+
+
+def _bucket_versions(spark: SparkSession, table_path: str, before: int | None = None) -> dict[int, int]:
+    """The micro-batch that wrote each bucket's current version."""
+    manifest = snapshots.read_latest(spark, f"{table_path}/manifest", _MANIFEST_SCHEMA, before)
+    return {r["bucket"]: r["version"] for r in manifest.collect()}
+
+
+def _read_buckets(spark: SparkSession, table_path: str, versions: dict[int, int]) -> DataFrame:
+    if not versions:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    folders = [f"{snapshots.batch_folder(f'{table_path}/data', v)}/bucket={b}" for b, v in sorted(versions.items())]
+    return spark.read.schema(REPORT_SCHEMA).parquet(*folders)
+
+
+def read_upsert_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The upserted table: one current row per ``report_id``."""
-    fs, base = files.filesystem(table_path)
-    schema = StructType(REPORT_SCHEMA.fields + [StructField("bucket", IntegerType(), True)])
-    if fs.get_file_info(base).type != pafs.FileType.Directory:
-        empty = spark.createDataFrame([], schema)
-        return empty if with_bucket else empty.drop("bucket")
-    df = spark.read.schema(schema).parquet(table_path)
-    return df if with_bucket else df.drop("bucket")
+    return _read_buckets(spark, table_path, _bucket_versions(spark, table_path))
 
 
 # --- archive ingest ----------------------------------------------------------------

@@ -110,6 +110,29 @@ def test_latest_versions(spark, feed):
     assert normalized(got) == normalized(quality.latest_versions(feed[1]).collect())
 
 
+def test_latest_versions_survive_a_stop_before_the_commit(spark, feed, monkeypatch):
+    out = str(feed[2] / f"u-{uuid.uuid4().hex[:6]}")
+    write, failed = sj.snapshots.write_batch, []
+
+    def stops_once(df, root, batch_id, *args):
+        if batch_id == 1 and not failed:
+            failed.append(sj.read_upsert_table(spark, out).count())
+            raise RuntimeError("stopped after the buckets were written")
+        write(df, root, batch_id, *args)
+
+    monkeypatch.setattr(sj.snapshots, "write_batch", stops_once)
+    start = lambda s, ck: sj.start_latest_versions(s, out, ck, buckets=4)
+    folder, checkpoint = str(feed[2] / f"in-{uuid.uuid4().hex[:6]}"), str(feed[2] / f"ck-{uuid.uuid4().hex[:6]}")
+    for chunk in feed[0]:
+        spark.createDataFrame(chunk, REPORT_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    with pytest.raises(Exception, match="stopped after"):
+        start(report_stream(spark, folder, max_files_per_trigger=1), checkpoint).awaitTermination()
+    assert failed[0] > 0 and sj.read_upsert_table(spark, out).count() == failed[0]
+    start(report_stream(spark, folder, max_files_per_trigger=1), checkpoint).awaitTermination()
+    got = sj.read_upsert_table(spark, out).collect()
+    assert normalized(got) == normalized(quality.latest_versions(feed[1]).collect())
+
+
 def test_late_quarantine(spark, feed):
     main, late = str(feed[2] / f"m-{uuid.uuid4().hex[:6]}"), str(feed[2] / f"l-{uuid.uuid4().hex[:6]}")
     run_twice(spark, feed, lambda s, ck: sj.start_late_quarantine(s, main, late, ck))
