@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegralType
 
 from paylens.functions.numeric import pct, round2
 from paylens.operators.keys import attach, semi_join
-from paylens.operators.quantiles import exact_quantiles, quantiles_with_stats, with_quantiles
+from paylens.operators.quantiles import exact_quantiles, exact_quantiles_from_counts, quantiles_with_stats, with_quantiles
 
 SUMMARY_STATISTICS = ("count", "mean", "stddev", "min", "25%", "50%", "75%", "max")
 
@@ -101,6 +101,24 @@ def group_stats(
     return base.select(*_stat_columns(keys, n_name, mean, median, extremes))
 
 
+def stats_from_counts(counts: DataFrame, key: str, value: str, count: str = "n", rows_name: str | None = None) -> DataFrame:
+    """Per key: mean, lower median, min and max of ``value`` from (key, value, count) rows.
+
+    ``rows_name`` adds the number of rows, those with a NULL value included.
+    """
+    present = counts.where(F.col(value).isNotNull())
+    weight = F.when(F.col(value).isNotNull(), F.col(count))
+    rows = [F.sum(count).alias(rows_name)] if rows_name else []
+    stats = counts.groupBy(key).agg(
+        *rows,
+        (F.sum(F.col(value).cast("decimal(38,0)") * weight).cast("double") / F.sum(weight)).alias("mean"),
+        F.min(value).alias("min"),
+        F.max(value).alias("max"),
+    )
+    median = exact_quantiles_from_counts(present, [key], value, count, [0.5], ["median"], count_name=None)
+    return attach(stats, median, [key]).select(key, *([rows_name] if rows_name else []), "mean", "median", "min", "max")
+
+
 def _stat_columns(keys, n_name, mean, median, extremes) -> list:
     cols = [F.col(k) for k in keys]
     if n_name:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from paylens.operators.aggregates import stats_from_counts
 from paylens.operators.components import connected_components
 from paylens.session import ship_package
 
@@ -186,12 +187,12 @@ def cluster_salary_stats(df: DataFrame, clusters: DataFrame | None = None) -> Da
     rows are matched to it by their raw title, so a role is measured across all of its
     spellings and languages. Rows without a title are left out.
     """
-    from paylens.operators.aggregates import group_stats
-
     clusters = clusters if clusters is not None else title_variant_clusters(df)
     mapping = clusters.select("job_title", "cluster_title", "cluster_titles")
-    rows = df.where(F.col("job_title").isNotNull()).join(mapping, "job_title")
-    stats = group_stats(rows, ["cluster_title"], "salary_in_usd", n_name="rows")
+    # Counted first, so that a frequent title brings its distinct salaries to the join, not its rows.
+    counts = df.where(F.col("job_title").isNotNull()).groupBy("job_title", "salary_in_usd").agg(F.count("*").alias("n"))
+    merged = counts.join(mapping, "job_title").groupBy("cluster_title", "salary_in_usd").agg(F.sum("n").alias("n"))
+    stats = stats_from_counts(merged, "cluster_title", "salary_in_usd", rows_name="rows")
     titles_per_cluster = mapping.groupBy("cluster_title").agg(F.max("cluster_titles").alias("titles"))
     return stats.join(titles_per_cluster, "cluster_title").select(
         "cluster_title", "titles", "rows", "mean", "median", "min", "max"

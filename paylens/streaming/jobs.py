@@ -16,9 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from paylens.functions.bands import salary_band
 from paylens.functions.numeric import round2
 from paylens.functions.time import delay_hours, delay_micros, utc_date, utc_month
-from paylens.operators.aggregates import share_of_group, top_k
-from paylens.operators.keys import attach
-from paylens.operators.quantiles import exact_quantiles_from_counts
+from paylens.operators.aggregates import share_of_group, stats_from_counts, top_k
 from paylens.plans.quality import latest_versions
 from paylens.schema import REPORT_COLUMNS, REPORT_SCHEMA
 from paylens.sources import archives, survey_csv
@@ -26,7 +24,6 @@ from paylens.streaming import snapshots
 
 LATE_AFTER_DAYS = 7
 TOP_TITLES = 20
-UPSERT_BUCKETS = 64
 
 
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -210,26 +207,27 @@ def start_monthly_arrivals(
     """Ingest monitoring kept current: per UTC arrival month, rows, distinct answers and
     rows received more than ``late_after_days`` after submission.
 
-    The state counts rows per (month, report_id), which makes the distinct-answer count
-    exact; each snapshot folds those counts to one row per month.
+    The state holds the (month, report_id) pairs seen so far, which makes the count of
+    answers exact. A micro-batch passes on only its own rows and the answers new in it, and
+    adds them to the previous snapshot.
     """
     limit = late_after_days * 86_400_000_000
-    per_answer = stream.groupBy(utc_month("received_at").alias("month"), "report_id").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count(F.when(delay_micros("submitted_at", "received_at") > limit, 1)).alias("_late"),
-    )
+    late = F.coalesce((delay_micros("submitted_at", "received_at") > limit).cast("long"), F.lit(0))
+    dated = stream.withColumn("month", utc_month("received_at"))
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    rows = dated.select("month", one.alias("rows"), none.alias("answers"), late.alias("late"))
+    new_answers = dated.select("month", "report_id").dropDuplicates(["month", "report_id"])
+    changes = rows.union(new_answers.select("month", none, one, none))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        months = batch.groupBy("month").agg(
-            F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("answers"), F.sum("_late").alias("late")
-        )
+        previous = snapshots.read_latest(batch.sparkSession, out_root, ARRIVALS_SCHEMA, before=batch_id)
+        months = batch.unionByName(previous).groupBy("month").agg(*[F.sum(c).alias(c) for c in ("rows", "answers", "late")])
         snapshots.write_batch(months, out_root, batch_id)
 
-    return _start(per_answer.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, trigger)
+    return _start(changes.writeStream.outputMode("append").foreachBatch(publish), checkpoint, trigger)
 
 
 STATS_SCHEMA = "experience_level string, mean double, median bigint, min bigint, max bigint"
-_VALUE_COUNTS_SCHEMA = "experience_level string, salary_in_usd bigint, n bigint"
 
 
 def start_level_salary_stats(stream: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -241,24 +239,11 @@ def start_level_salary_stats(stream: DataFrame, out_root: str, checkpoint: str,
     counts = stream.groupBy("experience_level", "salary_in_usd").agg(F.count(F.lit(1)).alias("n"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        snapshots.write_batch(stats_from_value_counts(batch), out_root, batch_id)
+        snapshots.write_batch(stats_from_counts(batch, "experience_level", "salary_in_usd"), out_root, batch_id)
 
     return _start(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, trigger)
 
 
-def stats_from_value_counts(counts: DataFrame, key: str = "experience_level", value: str = "salary_in_usd") -> DataFrame:
-    """Per key: mean, lower median, min and max from (key, value, n) counts."""
-    present = counts.where(F.col(value).isNotNull())
-    base = counts.groupBy(key).agg(
-        (F.sum(F.when(F.col(value).isNotNull(), F.col(value).cast("decimal(38,0)") * F.col("n"))).cast("double")
-         / F.sum(F.when(F.col(value).isNotNull(), F.col("n")))).alias("mean"),
-        F.min(value).alias("min"),
-        F.max(value).alias("max"),
-    )
-    med = exact_quantiles_from_counts(present, [key], value, "n", [0.5], ["median"], count_name=None)
-    return attach(base, med, [key]).select(key, "mean", "median", "min", "max")
-
-
 # --- upserts -----------------------------------------------------------------------
 
 
@@ -270,8 +255,8 @@ def start_latest_versions(
     stream: DataFrame,
     table_path: str,
     checkpoint: str,
+    buckets: int,
     trigger: dict | None = None,
-    buckets: int = UPSERT_BUCKETS,
 ) -> StreamingQuery:
     """Upsert arriving rows into a table keyed by ``report_id``, keeping current versions.
 

@@ -3,6 +3,7 @@ stop and a restart from the same checkpoint in the middle."""
 
 import datetime as dt
 import uuid
+from collections import Counter
 
 import pytest
 
@@ -145,11 +146,12 @@ def test_late_quarantine(spark, feed):
 def test_watermarked_windows_finalise(spark, feed):
     out = str(feed[2] / f"w-{uuid.uuid4().hex[:6]}")
     run_twice(spark, feed, lambda s, ck: sj.start_watermarked_window_counts(s, out, ck, watermark="1 hour"))
-    got = spark.read.parquet(out).collect()
-    assert got
-    assert all(r.window_end - r.window_start == dt.timedelta(hours=1) for r in got)
-    total = sum(r["count"] for r in got)
-    assert total <= feed[1].count()
+    got = {(r.window_start.replace(tzinfo=dt.timezone.utc), r.experience_level): r["count"] for r in spark.read.parquet(out).collect()}
+    # Two rows arrive days after their hour was written; the last hour is still open.
+    late = dt.timedelta(days=2)
+    in_time = [r for r in rows() if r[2] - r[1] < late]
+    last = max(r[1] for r in in_time)
+    assert got == Counter((r[1], r[4]) for r in in_time if r[1] < last)
 
 
 def test_archive_ingest(spark, tmp_path):
@@ -211,8 +213,7 @@ def test_watermark_drops_rows_for_finalised_windows(spark, tmp_path):
         q.awaitTermination()
     got = {(r.window_start.replace(tzinfo=None), r["count"]) for r in spark.read.parquet(out).collect()}
     first_hour = base.replace(tzinfo=None)
-    assert (first_hour, 2) in got
-    assert all(c != 3 for w, c in got if w == first_hour)
+    assert got == {(first_hour, 2), (first_hour + dt.timedelta(hours=5), 1)}
 
 
 def test_monthly_arrivals(spark, feed):
