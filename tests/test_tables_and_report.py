@@ -9,6 +9,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
+from paylens import jobs
 from paylens.plans import end_to_end, report, salaries
 from paylens.schema import ARCHIVE_SCHEMA, SURVEY_COLUMNS
 from paylens.sources import archives, ingest, tables
@@ -159,3 +160,30 @@ def test_report_cells_escape_pipes_and_show_nulls(spark):
     assert lines[5] == "| NULL | 1 | 3.5 |"
     assert lines[6] == "| line break | 0 | 1.0 |"
     assert lines[-1] == ""
+
+
+@pytest.fixture
+def deliveries(spark, tmp_path):
+    """A folder of tables: four valid rows and a bad one in 2022, three valid rows in 2024."""
+    times = [dt.datetime(year, 5, 1, tzinfo=dt.timezone.utc) for year in (2022, 2024)]
+    contents = [zipped(csv_bytes(4, bad_rows=1)), zipped(csv_bytes(3, "Analyst"))]
+    rows = [(i, f"https://host/{i}.zip", t, 200, c) for i, (t, c) in enumerate(zip(times, contents, strict=True))]
+    spark.createDataFrame(rows, ARCHIVE_SCHEMA).write.parquet(str(tmp_path / "tables" / "pay_archives.parquet"))
+    return str(tmp_path / "tables")
+
+
+def test_table_load_job(spark, deliveries):
+    name = f"l_{uuid.uuid4().hex[:8]}"
+    assert [tuple(r) for r in jobs.csv_table_load(spark, deliveries, name).collect()] == [(name, True, 7, 1)]
+    table = spark.table(name)
+    assert sorted(r[0] for r in table.groupBy("job_title").count().select("count").collect()) == [3, 4]
+    assert len({r.id for r in table.collect()} - {None}) == 7
+
+
+def test_reload_job_replaces_the_early_rows(spark, deliveries):
+    assert [tuple(r) for r in jobs.table_reload(spark, deliveries).collect()] == [(1, True, 4, 4, 4), (2, False, 7, 7, 7)]
+
+
+def test_row_ids_are_unique(spark, sf0001):
+    rows = spark.read.parquet(f"{sf0001}/pay_reports.parquet").count()
+    assert [tuple(r) for r in jobs.row_id_assignment(spark, sf0001).collect()] == [(rows, rows, 0)]
