@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.operators.aggregates import group_stats
-from paylens.plans import end_to_end, models, quality, report, robust, salaries, sql, titles
+from paylens.plans import comparisons, curation, end_to_end, models, quality, report, robust, salaries, sql, titles
 from paylens.session import work_dir
 from paylens.sources import archives as archive_source
 from paylens.sources import ingest, tables
@@ -427,6 +427,44 @@ def archive_to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.distribution
 
 
+# --- curated tables and comparisons ------------------------------------------------------
+
+
+def report_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each survey answer with its period of validity."""
+    return curation.version_history(reports(spark, tables_dir))
+
+
+def clean_survey_table(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Current answers with valid levels, one spelling per title and believable salaries."""
+    root = root or work_dir(spark, "clean-survey")
+    return curation.clean_survey(reports(spark, tables_dir), level_codes(spark, tables_dir), f"{root}/table", f"{root}/quarantine")
+
+
+def overlapping_delivery_merge(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Distinct survey rows of all deliveries, counting repeated deliveries once."""
+    root = root or work_dir(spark, "merged-deliveries")
+    return curation.merged_deliveries(archives_table(spark, tables_dir), f"{root}/table", f"{root}/quarantine")
+
+
+def anonymous_survey_release(spark: SparkSession, tables_dir: str, rounds_path: str | None = None) -> DataFrame:
+    """Current answers in which at least five rows share every combination; the rows released
+    per round are written as JSON."""
+    release = curation.anonymous_release(reports(spark, tables_dir))
+    release.rounds.write.json(rounds_path or work_dir(spark, "release-rounds"))
+    return release.rows
+
+
+def peer_pay_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current salary against the median of the closest peers."""
+    return comparisons.peer_pay(reports(spark, tables_dir))
+
+
+def pay_factor_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each answer raises or lowers pay when all others are equal."""
+    return comparisons.factor_effects(reports(spark, tables_dir))
+
+
 # --- models ----------------------------------------------------------------------------
 
 

@@ -350,3 +350,59 @@ NULL_PROFILE = "\nUNION ALL\n".join(
     "FROM pay_reports"
     for c in _PROFILE_COLUMNS
 )
+
+_OTHER_COLUMNS = ", ".join(c for c in _PROFILE_COLUMNS if c not in ("report_id", "received_at"))
+
+REPORT_VERSION_HISTORY = f"""
+WITH arrivals AS (
+  SELECT *, row({_OTHER_COLUMNS}) AS content FROM pay_reports
+  QUALIFY row_number() OVER (PARTITION BY report_id, received_at
+                             ORDER BY {_OTHER_COLUMNS.replace(",", " DESC NULLS LAST,")} DESC NULLS LAST) = 1),
+starts AS (
+  SELECT * FROM arrivals
+  QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY report_id ORDER BY received_at))
+SELECT report_id, row_number() OVER w AS version_no, received_at AS valid_from, lead(received_at) OVER w AS valid_to,
+       {_OTHER_COLUMNS}
+FROM starts WINDOW w AS (PARTITION BY report_id ORDER BY received_at)
+"""
+
+_PEER_KEYS = (
+    "job_title, experience_level, company_location",
+    "job_title, experience_level",
+    "experience_level, company_location",
+    "experience_level",
+)
+_PEER_WINDOWS = [f"(PARTITION BY {k})" for k in _PEER_KEYS] + ["()"]
+
+PEER_PAY_BENCHMARK = f"""
+WITH peers AS (
+  SELECT report_id, salary_in_usd,
+         {", ".join(f"count(*) OVER {w} AS n{i}, quantile_disc(salary_in_usd, 0.5) OVER {w} AS m{i}" for i, w in enumerate(_PEER_WINDOWS, 1))}
+  FROM ({LATEST_REPORT_VERSIONS}) WHERE salary_in_usd IS NOT NULL),
+chosen AS (
+  SELECT *, CASE WHEN n1 >= 5 THEN 1 WHEN n2 >= 5 THEN 2 WHEN n3 >= 5 THEN 3 WHEN n4 >= 5 THEN 4 ELSE 5 END AS peer_group
+  FROM peers)
+SELECT report_id, salary_in_usd, peer_group, [n1, n2, n3, n4, n5][peer_group] AS peers,
+       [m1, m2, m3, m4, m5][peer_group] AS peer_median,
+       salary_in_usd / nullif([m1, m2, m3, m4, m5][peer_group], 0) AS pay_ratio
+FROM chosen
+"""
+
+ANONYMOUS_SURVEY_RELEASE = f"""
+WITH r1 AS (
+  SELECT work_year, experience_level, employment_type, job_title, employee_residence, remote_ratio, company_location,
+         company_size, salary_in_usd,
+         count(*) OVER (PARTITION BY work_year, experience_level, employment_type, job_title, employee_residence,
+                        remote_ratio, company_location, company_size) AS n
+  FROM ({LATEST_REPORT_VERSIONS})),
+r2 AS (
+  SELECT * REPLACE (NULL AS job_title, count(*) OVER (PARTITION BY work_year, experience_level, employment_type,
+                    employee_residence, remote_ratio, company_location, company_size) AS n) FROM r1 WHERE n < 5),
+r3 AS (
+  SELECT * REPLACE (NULL AS employee_residence, count(*) OVER (PARTITION BY work_year, experience_level,
+                    employment_type, remote_ratio, company_location, company_size) AS n) FROM r2 WHERE n < 5),
+r4 AS (
+  SELECT * REPLACE (NULL AS company_location, count(*) OVER (PARTITION BY work_year, experience_level,
+                    employment_type, remote_ratio, company_size) AS n) FROM r3 WHERE n < 5)
+SELECT * EXCLUDE (n) FROM (FROM r1 UNION ALL FROM r2 UNION ALL FROM r3 UNION ALL FROM r4) WHERE n >= 5
+"""
