@@ -110,52 +110,47 @@ def _quantiles_from_counts(counts, keys, probs, names, count_name, vtype, bucket
     # (the join would otherwise infer it on one side only), so Spark computes the counts
     # once and reuses that shuffle.
     counts = counts.withColumn("_b", F.shiftright("_v", bucket_bits)).where(F.col("_b").isNotNull())
-    hist = counts.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
-    by_group = Window.partitionBy(*keys)
-    hist = hist.withColumn(
-        "_hi", F.sum("_bc").over(by_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0))
-    ).withColumn("_m", F.sum("_bc").over(by_group))
-
-    # One target row per (group, probability): the bucket holding rank ceil(p * m).
-    prob_structs = F.array(
-        *[F.struct(F.lit(i).alias("i"), F.lit(Decimal(repr(float(p)))).alias("p")) for i, p in enumerate(probs)]
+    hist = counts.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bm")).selectExpr(
+        "*", f"sum(_bm) {_over(keys, order='_b')} AS _hi", f"sum(_bm) {_over(keys)} AS _m"
     )
-    targets = (
-        hist.select(*keys, "_b", "_bc", "_hi", "_m", F.explode(prob_structs).alias("_q"))
-        .withColumn("_r", F.greatest(F.ceil(F.col("_q.p") * F.col("_m")), F.lit(1)).cast("long"))
-        .where((F.col("_hi") - F.col("_bc") < F.col("_r")) & (F.col("_r") <= F.col("_hi")))
-        .select(
-            *keys,
-            "_b",
-            "_m",
-            F.col("_q.i").alias("_i"),
-            (F.col("_r") - (F.col("_hi") - F.col("_bc"))).alias("_rr"),
-        )
+    out = _values_at_ranks(counts, hist, keys, probs, names, vtype, ["_m"])
+    return out.withColumnRenamed("_m", count_name) if count_name else out.drop("_m")
+
+
+def _over(keys: Sequence[str], order: str | None = None) -> str:
+    """A window per group of ``keys``; with ``order``, from its first row to the current."""
+    quoted = ", ".join("`" + k.replace("`", "``") + "`" for k in keys)
+    part = f"PARTITION BY {quoted}" if keys else ""
+    return f"OVER ({part} ORDER BY {order} ROWS UNBOUNDED PRECEDING)" if order else f"OVER ({part})"
+
+
+def _values_at_ranks(counts, hist, keys, probs, names, vtype, carried) -> DataFrame:
+    """One row per group: its columns ``carried`` and the value at each probability's rank.
+
+    ``counts`` has a row per group and value (_v, _c, bucket _b). ``hist`` has a row per
+    group and bucket: _bm values, _hi of them up to the bucket's end, _m in the group, and
+    ``carried``, which are equal within a group. Only buckets that hold a wanted rank are
+    joined with their values, or the only bucket of a group without values.
+    """
+    ranks = [f"greatest(ceil({Decimal(repr(float(p))):f}BD * _m), 1)" for p in probs]
+    wanted = " OR ".join(["_m = 0", *(f"(_hi - _bm < {r} AND {r} <= _hi)" for r in ranks)])
+    places = hist.where(wanted).select(
+        *[F.col(k).alias(f"_t_{k}") for k in keys], F.col("_b").alias("_tb"), F.expr("_hi - _bm AS _before"), *carried
     )
-    t = targets
-    for k in keys:
-        t = t.withColumnRenamed(k, f"_t_{k}")
-    cond = [counts[k].eqNullSafe(t[f"_t_{k}"]) for k in keys] + [counts["_b"] == t["_b"]]
-    within = counts.join(t, on=cond, how="inner").select(*keys, "_i", "_m", "_rr", "_v", "_c")
+    cond = [counts[k].eqNullSafe(places[f"_t_{k}"]) for k in keys] + [counts["_b"] == places["_tb"]]
+    within = counts.join(places, on=cond, how="inner").select(*keys, "_b", "_v", "_c", "_before", *carried)
     if keys:
-        # One exchange by group serves both the ranking window and the final pivot.
+        # One exchange by group serves both the running sum and the final aggregation.
         # Per group it carries at most len(probs) * 2**bucket_bits distinct values.
         within = within.repartition(*keys)
-    in_bucket = Window.partitionBy(*keys, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    picked = (
-        within.withColumn("_cum", F.sum("_c").over(in_bucket))
-        .where((F.col("_cum") - F.col("_c") < F.col("_rr")) & (F.col("_rr") <= F.col("_cum")))
-        .select(*keys, "_i", "_m", "_v")
+    reached = within.selectExpr("*", f"_before + sum(_c) {_over([*keys, '_b'], order='_v')} AS _to")
+    return reached.groupBy(*keys).agg(
+        *[F.max(c).alias(c) for c in carried],
+        *[
+            F.expr(f"max(IF(_to - _c < {r} AND {r} <= _to, _v, NULL))").cast(vtype).alias(n)
+            for r, n in zip(ranks, names, strict=True)
+        ],
     )
-    aggs = [F.max("_m").alias("_m")] + [
-        F.max(F.when(F.col("_i") == i, F.col("_v"))).cast(vtype).alias(n) for i, n in enumerate(names)
-    ]
-    out = picked.groupBy(*keys).agg(*aggs)
-    if count_name:
-        out = out.withColumnRenamed("_m", count_name)
-    else:
-        out = out.drop("_m")
-    return out
 
 
 def _percentile_disc(df, keys, value, probs, names, count_name, vtype) -> DataFrame:
@@ -215,7 +210,7 @@ def with_quantiles(
 
 # Bucket of NULL values: below every real bucket (a 64-bit value shifted right by 16 or
 # more bits is at least -2**47).
-_NULL_BUCKET = -(2**63)
+_NULL_BUCKET = -(2**62)
 
 
 def quantiles_with_stats(
@@ -245,83 +240,45 @@ def quantiles_with_stats(
         raise TypeError("bucketed exact quantiles need an integral measure")
     if bucket_bits < 16:
         raise ValueError("bucket_bits must be at least 16 to keep the NULL bucket apart")
-    counts = df.select(*keys, F.col(value).cast("long").alias("_v")).groupBy(*keys, "_v").agg(
-        F.count(F.lit(1)).alias("_c")
+    # _b is never NULL, so the join needs no filter on it. A filter would be copied onto one
+    # use of the counts only, and they would be computed twice.
+    counts = (
+        df.select(*keys, F.col(value).cast("long").alias("_v"))
+        .groupBy(*keys, "_v")
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .selectExpr("*", f"coalesce(shiftright(_v, {bucket_bits}), {_NULL_BUCKET}L) AS _b")
     )
-    bucket = F.coalesce(F.shiftright("_v", bucket_bits), F.lit(_NULL_BUCKET))
-    counts = counts.withColumn("_b", bucket)
-    start = F.shiftleft("_b", bucket_bits)
-    offset = (F.col("_v") - F.shiftleft(F.shiftright("_v", bucket_bits), bucket_bits)).cast("double")
+    offset = f"CAST(_v - shiftleft(_b, {bucket_bits}) AS double)"
     hist = counts.groupBy(*keys, "_b").agg(
-        F.sum("_c").alias("_bc"),
-        F.sum(F.col("_v").cast("decimal(38,0)") * F.col("_c")).alias("_bs"),
-        F.sum(offset * F.col("_c")).alias("_d1"),
-        F.sum(offset * offset * F.col("_c")).alias("_d2"),
-        F.min("_v").alias("_blo"),
-        F.max("_v").alias("_bhi"),
-    ).withColumn("_bm", F.when(F.col("_b") != _NULL_BUCKET, F.col("_bc")).otherwise(F.lit(0)))
-    group = Window.partitionBy(*keys)
-    in_use = F.col("_bm") > 0
-    within = F.when(in_use, F.col("_d2") - F.col("_d1") * F.col("_d1") / F.col("_bm"))
-    mean = F.col("_s").cast("double") / F.col("_m")
-    between = F.when(in_use, F.col("_bm") * F.pow(start.cast("double") - mean + F.col("_d1") / F.col("_bm"), F.lit(2.0)))
-    hist = (
-        hist.withColumn("_hi", F.sum("_bm").over(group.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("_m", F.sum("_bm").over(group))
-        .withColumn("_n", F.sum("_bc").over(group))
-        .withColumn("_s", F.sum("_bs").over(group))
-        .withColumn("_dev", F.sum(within + between).over(group))
-        .withColumn("_lo", F.min("_blo").over(group))
-        .withColumn("_top", F.max("_bhi").over(group))
-    )
-    prob_structs = F.array(
-        *[F.struct(F.lit(i).alias("i"), F.lit(Decimal(repr(float(p)))).alias("p")) for i, p in enumerate(probs)]
+        F.expr("sum(_c) AS _bc"),
+        F.expr("sum(IF(_v IS NULL, 0, _c)) AS _bm"),
+        F.expr("sum(CAST(_v AS decimal(38,0)) * _c) AS _bs"),
+        F.expr(f"sum({offset} * _c) AS _d1"),
+        F.expr(f"sum({offset} * {offset} * _c) AS _d2"),
+        F.expr("min(_v) AS _blo"),
+        F.expr("max(_v) AS _bhi"),
     )
-    # The NULL bucket needs no filter: its _bm is 0, so no rank falls inside it (and a
-    # filter on _b here would be copied through the join onto the counts, which would
-    # then no longer be the same plan as the histogram's input and be read twice).
-    targets = (
-        hist.select(*keys, "_b", "_bm", "_hi", "_m", F.explode(prob_structs).alias("_q"))
-        .withColumn("_r", F.greatest(F.ceil(F.col("_q.p") * F.col("_m")), F.lit(1)).cast("long"))
-        .where((F.col("_hi") - F.col("_bm") < F.col("_r")) & (F.col("_r") <= F.col("_hi")))
-        .select(*keys, F.col("_b").alias("_tb"), F.col("_q.i").alias("_i"), (F.col("_r") - (F.col("_hi") - F.col("_bm"))).alias("_rr"))
+    group = _over(keys)
+    hist = hist.selectExpr(
+        "*",
+        f"sum(_bm) {_over(keys, order='_b')} AS _hi",
+        f"sum(_bm) {group} AS _m",
+        f"sum(_bc) {group} AS _n",
+        f"sum(_bs) {group} AS _s",
+        f"min(_blo) {group} AS _lo",
+        f"max(_bhi) {group} AS _top",
     )
-    t = targets
-    for k in keys:
-        t = t.withColumnRenamed(k, f"_t_{k}")
-    cond = [counts[k].eqNullSafe(t[f"_t_{k}"]) for k in keys] + [counts["_b"] == t["_tb"]]
-    within = counts.join(t, on=cond, how="inner").select(*keys, "_i", "_rr", "_v", "_c")
-    if keys:
-        within = within.repartition(*keys)
-    in_bucket = Window.partitionBy(*keys, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    picked = (
-        within.withColumn("_cum", F.sum("_c").over(in_bucket))
-        .where((F.col("_cum") - F.col("_c") < F.col("_rr")) & (F.col("_rr") <= F.col("_cum")))
-        .select(*keys, "_i", "_v")
-    )
-    stats = hist.select(
-        *keys, "_n", "_m", "_s", "_dev", "_lo", "_top",
-        F.lit(None).cast("int").alias("_i"), F.lit(None).cast("long").alias("_v"),
-    )
-    null_stats = (
-        ("_n", "long"), ("_m", "long"), ("_s", "decimal(38,0)"), ("_dev", "double"), ("_lo", "long"), ("_top", "long"),
-    )
-    picked = picked.select(
+    within = "_d2 - _d1 * _d1 / _bm"
+    between = f"_bm * pow(CAST(shiftleft(_b, {bucket_bits}) AS double) - CAST(_s AS double) / _m + _d1 / _bm, 2)"
+    hist = hist.selectExpr("*", f"sum(IF(_bm > 0, {within} + {between}, NULL)) {group} AS _dev")
+    out = _values_at_ranks(counts, hist, keys, probs, names, vtype, ["_n", "_m", "_s", "_dev", "_lo", "_top"])
+    return out.select(
         *keys,
-        *[F.lit(None).cast(t_).alias(c) for c, t_ in null_stats],
-        "_i",
-        "_v",
-    )
-    both = stats.unionByName(picked)
-    m = F.max("_m")
-    s1 = F.max("_s").cast("double")
-    out = both.groupBy(*keys).agg(
-        F.max("_n").alias("_n"),
-        m.alias("_m"),
-        F.when(m > 0, s1 / m.cast("double")).alias("mean"),
-        F.when(m >= 2, F.sqrt(F.max("_dev") / (m - 1))).alias("stddev"),
-        F.max("_lo").cast(vtype).alias("min"),
-        F.max("_top").cast(vtype).alias("max"),
-        *[F.max(F.when(F.col("_i") == i, F.col("_v"))).cast(vtype).alias(n) for i, n in enumerate(names)],
+        "_n",
+        "_m",
+        F.expr("IF(_m > 0, CAST(_s AS double) / _m, NULL) AS mean"),
+        F.expr("IF(_m >= 2, sqrt(_dev / (_m - 1)), NULL) AS stddev"),
+        F.col("_lo").cast(vtype).alias("min"),
+        F.col("_top").cast(vtype).alias("max"),
+        *names,
     )
-    return out
