@@ -47,7 +47,8 @@ def nearest_neighbours(
     Each shard of ``shard_rows`` vectors has a forest of its own, so no task holds more.
     Queries are broadcast in blocks of at most ``block_queries``. ``matches`` is the part
     of a shard that prefixes have to cover, summed over trees and divided by their number
-    to the power of one half: the higher, the better and slower.
+    to the power of one half: the higher, the better and slower. Of small shards the ``k``
+    nearest are a large part, so prefixes cover at least ``50 * k`` over all trees.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -92,7 +93,7 @@ def _search(broadcast, width: int, k: int, trees: int, matches: float, shard_row
         ids, vectors = table["id"].to_numpy(), _matrix(table["v"].combine_chunks(), width)
         query_ids, queries = broadcast.value
         forest = Forest(vectors, trees)
-        wanted = max(int(matches * len(ids) * trees**0.5), 4 * k)
+        wanted = max(int(matches * len(ids) * trees**0.5), 50 * k)
         out = []
         for query_id, query, near in zip(query_ids, queries, forest.candidates(queries, wanted), strict=True):
             near = near[ids[near] != query_id]
