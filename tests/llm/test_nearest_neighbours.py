@@ -36,3 +36,13 @@ def test_few_or_no_vectors(spark):
     got = nearest_neighbours(few, F.col("vec_id") == 0).collect()
     assert [(r.rank, r.vec_id, r.score) for r in got] == [(1, 1, 0.5), (2, 2, 0.5)]
     assert nearest_neighbours(few.limit(0), F.col("vec_id") == 0).collect() == []
+
+
+def test_recall_in_a_small_table(spark):
+    vectors = np.random.default_rng(6).standard_normal((500, 64))
+    docs = spark.createDataFrame([(i, v.tolist(), "") for i, v in enumerate(vectors)], SCHEMA)
+    got = nearest_neighbours(docs, F.col("vec_id") % 20 == 0).collect()
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    nearest = np.argsort(-scores, axis=1)[:, :20]
+    assert sum(r.vec_id in nearest[r.query_id] for r in got) / len(got) >= 0.95
