@@ -1,10 +1,10 @@
 """The main text of web pages.
 
 The standard parser's events are gathered into lines, one per block of text. A line's
-ratio of text to tags, smoothed over its neighbours, tells prose from link lists. Lines
-above the threshold vote for the element that holds the article, and every line of that
-element is its text, short ones too. Elements that by name or class are menus, adverts
-and the like take no part.
+ratio of text to tags, smoothed over its neighbours, tells prose from link lists. The
+article is an element that holds every line above the threshold and the main heading, and
+all lines of that element are its text, short ones too. Elements that by name or class are
+menus, adverts and the like take no part.
 """
 
 from __future__ import annotations
@@ -39,22 +39,27 @@ _NAMES = re.compile(
 
 
 class _Page(HTMLParser):
-    """Collects lines: (text, tags, holders), where holders are the numbers of the open
-    elements that may hold an article, outermost first."""
+    """Collects lines: (text, tags, linked, holders). ``linked`` is how much of the text is
+    in links; holders are the numbers of the open elements that may hold an article,
+    outermost first, beginning with 0 for the page itself."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = []  # name, left out, number if a holder
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[tuple[str, int, int, tuple[int, ...]]] = []
+        self.headings: set[int] = set()  # lines that are a main heading
+        self.declared: dict[int, str] = {}  # article and main elements by number
         self.text: list[str] = []
-        self.tags = self.count = 0
+        self.tags = self.count = self.linked = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, tuple(n for _, _, n in self.open if n)))
+            if self.open and self.open[-1][0] == "h1":
+                self.headings.add(len(self.lines))
+            self.lines.append((text, self.tags, self.linked, (0, *(n for _, _, n in self.open if n))))
             self.tags = 0
-        self.text = []
+        self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -69,6 +74,8 @@ class _Page(HTMLParser):
         self.count += 1
         left_out = bool(self.open and self.open[-1][1]) or self._is_left_out(tag, dict(attrs))
         self.open.append((tag, left_out, self.count if tag in _HOLDERS else 0))
+        if tag in ("article", "main"):
+            self.declared[self.count] = tag
 
     def _is_left_out(self, tag: str, attrs: dict[str, str | None]) -> bool:
         if tag in ("html", "body", "article", "main"):
@@ -93,6 +100,8 @@ class _Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][1]):
             self.text.append(data)
+            if any(name == "a" for name, _, _ in self.open[-4:]):
+                self.linked += len(data)
 
 
 def main_text(html: str) -> str:
@@ -103,20 +112,42 @@ def main_text(html: str) -> str:
     page.end_line()
     if not page.lines:
         return ""
-    ratios = np.array([len(text) / max(tags, 1) for text, tags, _ in page.lines])
+    ratios = np.array([len(text) / max(tags, 1) for text, tags, _, _ in page.lines])
     kernel = np.exp(-0.5 * np.arange(-2, 3) ** 2.0)
     reach = np.convolve(np.ones(len(ratios)), kernel)[2:-2]
     smooth = np.convolve(ratios, kernel)[2:-2] / reach
     content = smooth >= min(smooth.std(), smooth.max())
-    votes: dict[int, float] = {}
-    for (text, _, holders), chosen in zip(page.lines, content, strict=True):
-        for holder in holders if chosen else ():
-            votes[holder] = votes.get(holder, 0) + len(text)
-    if not votes:
-        return "\n".join(text for text, _, _ in page.lines)
-    # The innermost element with nearly all of the content.
-    article = max(holder for holder, size in votes.items() if size >= 0.8 * max(votes.values()))
-    return "\n".join(text for text, _, holders in page.lines if article in holders)
+    content[list(page.headings)] = True
+    around = [holders for (_, _, _, holders), chosen in zip(page.lines, content, strict=True) if chosen]
+    common = around[0][: _shared(min(around), max(around))]
+    depths = [_shared(holders, common) for _, _, _, holders in page.lines]
+    depth = _article_depth(page, common, depths)
+    return "\n".join(text for (text, _, _, _), at in zip(page.lines, depths, strict=True) if at >= depth)
+
+
+def _shared(a: tuple[int, ...], b: tuple[int, ...]) -> int:
+    """How many holders two lines have in common."""
+    return next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
+
+
+def _article_depth(page: _Page, common: tuple[int, ...], depths: list[int]) -> int:
+    """How many of the holders ``common`` to all content a line needs to be in the article.
+
+    The page's own article or main element is taken whole. Without one, the innermost
+    holder grows outwards as long as that does not add mostly links, so that short lines
+    around the prose stay.
+    """
+    for name in ("article", "main"):
+        for at, holder in enumerate(common):
+            if page.declared.get(holder) == name:
+                return at + 1
+    plain = [0] * (len(common) + 1)
+    for (text, _, linked, _), at in zip(page.lines, depths, strict=True):
+        plain[at] += len(text) - 2 * linked
+    depth = len(common)
+    while depth > 1 and plain[depth - 1] >= 0:
+        depth -= 1
+    return depth
 
 
 def extracted(pages: DataFrame, carry: list[str], html_col: str = "html") -> DataFrame:

@@ -1,3 +1,5 @@
+import pytest
+
 from paylens.llm.html_text import extracted, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="</p><p>no</p>";</script></head>
@@ -20,6 +22,25 @@ def test_article_without_its_surroundings():
     ]
 
 
+PROSE = "Long sentences fill the body of this article and go on for quite a while. " * 20
+MENU = "<div>" + "".join(f'<a href="/{i}">Page {i}</a><br>' for i in range(20)) + "</div>"
+
+
+@pytest.mark.parametrize("holder", ["article", "main", "div", "section"])
+def test_short_lines_around_an_inner_element_stay(holder):
+    lines = ["Title", "By a writer", "Monday", "Intro", PROSE.strip(), PROSE.strip(), "Closing", "Thanks", "End"]
+    inner = f"<div><p>{PROSE}</p><p>{PROSE}</p></div>"
+    page = f"<{holder}><h1>Title</h1><p>By a writer<p>Monday<p>Intro</p>{inner}<p>Closing<p>Thanks<p>End</p></{holder}>"
+    assert main_text(f"<body>{MENU}{page}</body>").split("\n") == lines
+    assert main_text(page).split("\n") == lines
+
+
+def test_every_section_stays():
+    sections = f"<section><h2>One</h2><p>{PROSE * 6}</p></section><section><h2>Two</h2><p>{PROSE}</p></section>"
+    for page in (f"<article>{sections}</article>", f"<body>{MENU}<div>{sections}</div></body>", sections):
+        assert main_text(page).split("\n") == ["One", (PROSE * 6).strip(), "Two", PROSE.strip()]
+
+
 def test_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "plain text"), (4, "<p>cut off <b>in a ta"), (5, "<div>" * 3000 + "deep"), (6, "<p>x</p>" * 20000), (7, "</div>&#0;&bogus;<")]
     df = spark.createDataFrame([(i, h, "x") for i, h in pages], "page_id long, html string, text string")
