@@ -3,8 +3,9 @@
 The standard parser's events are gathered into lines, one per block of text. A line's
 ratio of text to tags, smoothed over its neighbours, tells prose from link lists. The
 article is an element that holds every line above the threshold and the main heading, and
-all lines of that element are its text, short ones too. Elements that by name or class are
-menus, adverts and the like take no part.
+all lines of that element are its text, short ones too. Menus, forms and the like take no
+part, nor do blocks whose class or id calls them adverts, comments or similar, unless such
+a block holds most of the page's prose and no article element stands outside it.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from paylens.session import ship_package
 
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _LEFT_OUT = {
-    "aside", "button", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "object",
+    "aside", "button", "dialog", "footer", "head", "iframe", "menu", "nav", "noscript", "object",
     "script", "select", "style", "svg", "template", "textarea", "title",
 }
 _INLINE = {
@@ -32,10 +33,14 @@ _INLINE = {
 }
 _HOLDERS = {"article", "body", "div", "main", "section", "td"}
 _ROLES = {"banner", "navigation", "complementary", "contentinfo", "search", "dialog", "alert"}
-_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|"
-    r"navigation|newsletter|notice|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])"
+_BLOCKS = {"div", "dl", "ol", "section", "table", "ul"}
+# A name counts only as a whole: "sidebar" or "site-nav", but not "has-sidebar".
+_SURROUNDINGS = (
+    r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|"
+    r"newsletter|pagination|popup|promo[a-z]*|related|share|sharing|sidebar|social|sponsor[a-z]*|subscribe|widget)"
 )
+_BESIDE = r"(?:area|bar|bottom|box|container|global|links|list|main|notice|page|posts|primary|secondary|section|site|top|wrapper|\d+)"
+_NAME = re.compile(rf"(?:{_BESIDE}[_-]+)*{_SURROUNDINGS}(?:[_-]+(?:{_SURROUNDINGS}|{_BESIDE}))*")
 
 
 class _Page(HTMLParser):
@@ -49,6 +54,7 @@ class _Page(HTMLParser):
         self.lines: list[tuple[str, int, int, tuple[int, ...]]] = []
         self.headings: set[int] = set()  # lines that are a main heading
         self.declared: dict[int, str] = {}  # article and main elements by number
+        self.doubtful: dict[int, str] = {}  # elements that only their name calls surroundings
         self.text: list[str] = []
         self.tags = self.count = self.linked = 0
 
@@ -72,8 +78,12 @@ class _Page(HTMLParser):
         if tag in ("p", "li", "td", "tr", "dd", "dt", "option") and self.open and self.open[-1][0] == tag:
             self.open.pop()
         self.count += 1
-        left_out = bool(self.open and self.open[-1][1]) or self._is_left_out(tag, dict(attrs))
-        self.open.append((tag, left_out, self.count if tag in _HOLDERS else 0))
+        given = dict(attrs)
+        left_out = bool(self.open and self.open[-1][1]) or self._is_left_out(tag, given)
+        doubtful = _doubtful_name(tag, given)
+        self.open.append((tag, left_out, self.count if doubtful or tag in _HOLDERS else 0))
+        if doubtful:
+            self.doubtful[self.count] = doubtful
         if tag in ("article", "main"):
             self.declared[self.count] = tag
 
@@ -82,9 +92,8 @@ class _Page(HTMLParser):
             return False
         if tag == "header":
             return not any(name in ("article", "main") for name, _, _ in self.open)
-        named = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower()
         hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true"
-        return tag in _LEFT_OUT or hidden or attrs.get("role") in _ROLES or bool(_NAMES.search(named))
+        return tag in _LEFT_OUT or hidden or attrs.get("role") in _ROLES
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -104,12 +113,48 @@ class _Page(HTMLParser):
                 self.linked += len(data)
 
 
+def _doubtful_name(tag: str, attrs: dict[str, str | None]) -> str | None:
+    """The name by which an element seems to be surroundings."""
+    if tag == "form":
+        return tag  # it may wrap a whole page
+    if tag not in _BLOCKS:
+        return None
+    names = (attrs.get("class") or "").lower().split()
+    if tag != "section":  # the id of a section is often made from its heading
+        names.append((attrs.get("id") or "").lower())
+    return next((name for name in names if _NAME.fullmatch(name)), None)
+
+
+def _drop_surroundings(page: _Page) -> None:
+    """Remove the lines of doubtful elements, except under a name that holds the article."""
+    total, prose, articles_of, places = 0, {}, {}, []
+    for text, _, linked, holders in page.lines:
+        names = {page.doubtful[h] for h in holders if h in page.doubtful}
+        articles = {h for h in holders if page.declared.get(h) == "article"}
+        places.append((names, articles))
+        size = max(len(text) - linked, 0)
+        total += size
+        for name in names:
+            prose[name] = prose.get(name, 0) + size
+            articles_of.setdefault(name, set()).update(articles)
+    stay = {
+        name
+        for name, size in prose.items()
+        if 2 * size > total and all(name in names or articles <= articles_of[name] for names, articles in places)
+    }
+    kept = [i for i, (names, _) in enumerate(places) if names <= stay]
+    page.headings = {at for at, i in enumerate(kept) if i in page.headings}
+    page.lines = [page.lines[i] for i in kept]
+
+
 def main_text(html: str) -> str:
     """The article's blocks in page order, one to a line; empty if there is no text."""
     page = _Page()
     page.feed(html)
     page.close()
     page.end_line()
+    if page.doubtful:
+        _drop_surroundings(page)
     if not page.lines:
         return ""
     ratios = np.array([len(text) / max(tags, 1) for text, tags, _, _ in page.lines])

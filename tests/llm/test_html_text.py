@@ -41,6 +41,24 @@ def test_every_section_stays():
         assert main_text(page).split("\n") == ["One", (PROSE * 6).strip(), "Two", PROSE.strip()]
 
 
+@pytest.mark.parametrize("name", ["content has-sidebar", "social-policy", "social", "sidebar widget"])
+def test_names_do_not_hide_the_article(name):
+    headings = '<h2 id="related-work">Related work</h2><p class="notice">Mind this.</p><h2 id="comments">Comments</h2>'
+    got = main_text(f'<body>{MENU}<div class="{name}"><h1>Title</h1><p>{PROSE}</p>{headings}<p>{PROSE}</p></div></body>')
+    assert got.split("\n") == ["Title", PROSE.strip(), "Related work", "Mind this.", "Comments", PROSE.strip()]
+
+
+def test_article_in_parts_of_one_name_or_in_a_form():
+    parts = f'<div class="widget"><p>{PROSE}</p></div>' * 3
+    assert main_text(f"<body>{parts}</body>").split("\n") == [PROSE.strip()] * 3
+    assert main_text(f"<body><form><p>{PROSE}</p></form></body>") == PROSE.strip()
+
+
+def test_long_surroundings_beside_a_short_article():
+    page = f'<div class="ad">{PROSE}</div><article><h1>Title</h1><p>Short.</p></article><div id="site-comments">{PROSE}</div>'
+    assert main_text(f"<body>{page}</body>") == "Title\nShort."
+
+
 def test_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "plain text"), (4, "<p>cut off <b>in a ta"), (5, "<div>" * 3000 + "deep"), (6, "<p>x</p>" * 20000), (7, "</div>&#0;&bogus;<")]
     df = spark.createDataFrame([(i, h, "x") for i, h in pages], "page_id long, html string, text string")
