@@ -13,8 +13,9 @@ which can lose a link:
    holder of every member in its quarter (``_ties``). Frequent passages come last and tie
    nothing.
 3. Connected ties make blocks. A block beyond ``block_members`` is thinned by distance to
-   one of its sets until it fits (``_thinned``).
-4. A prefix tree joins each block (``similarity_trie``).
+   one of its sets as long as that halves it (``_thinned``), and then joined in
+   overlapping parts (``_in_parts``).
+4. A prefix tree joins each block or part (``similarity_trie``).
 """
 
 from __future__ import annotations
@@ -77,7 +78,7 @@ def near_duplicate_classes(
     blocks = connected_components(_ties(sets, percent, bucket_members)).withColumnRenamed("node", "set_id")
     blocked = sets.join(blocks, "set_id").withColumnRenamed("component", "block")
     blocked, links = _thinned(blocked, percent, block_members)
-    found = blocked.groupBy("block").applyInArrow(_joined(percent), "a long, b long")
+    found = blocked.groupBy("block", "part").applyInArrow(_joined(percent), "a long, b long")
     if links is not None:
         found = connected_components(found.union(links)).toDF("a", "b")
     classes = (
@@ -286,7 +287,8 @@ def _joined(percent: int):
 
 
 def _thinned(blocked: DataFrame, percent: int, block_members: int) -> tuple[DataFrame, DataFrame | None]:
-    """Take sets out of blocks with over ``block_members`` members until all fit.
+    """Take sets out of blocks with over ``block_members`` members until all fit, or until
+    that no longer halves what is in such blocks; then they are cut into parts.
 
     One set of each such block is its hub, and every other set is compared with it.
     Jaccard distance obeys the triangle inequality, so a set at distance d from the hub
@@ -294,12 +296,16 @@ def _thinned(blocked: DataFrame, percent: int, block_members: int) -> tuple[Data
     set linked to the hub can leave when no unlinked one is that near: whatever it links
     to is linked to the hub as well. The links to the hub are returned beside the blocks.
     """
-    reach, links = 1 - percent / 100, None
+    reach, links, before = 1 - percent / 100, None, float("inf")
     while True:
         sizes = blocked.groupBy("block").agg(F.sum(F.length("members") / 8).alias("size"), F.min("set_id").alias("hub"))
-        large = sizes.where(F.col("size") > block_members).select("block", "hub")
-        if large.isEmpty():
-            return blocked, links
+        large = sizes.where(F.col("size") > block_members).select("block", "hub", "size")
+        members = large.agg(F.sum("size")).first()[0]
+        if members is None:
+            return blocked.withColumn("part", F.lit(0)), links
+        if 2 * members > before:
+            return _in_parts(blocked, large, block_members), links
+        before = members
         hubs = blocked.join(large, "block").where("set_id = hub").select("block", "hub", F.col("members").alias("hub_members"))
         measured = blocked.join(hubs, "block", "left").mapInArrow(
             _distances, "block long, set_id long, members binary, hub long, distance double"
@@ -316,6 +322,21 @@ def _thinned(blocked: DataFrame, percent: int, block_members: int) -> tuple[Data
         )
 
 
+def _in_parts(blocked: DataFrame, large: DataFrame, block_members: int) -> DataFrame:
+    """Deal the sets of ``large`` blocks to parts of about ``block_members`` members.
+
+    The sets fall into groups of half that size, and every two groups make a part, so any
+    two sets meet in one. The parts grow with the square of a block, but each is one
+    bounded task and all run side by side.
+    """
+    groups = large.select("block", (F.ceil(2 * F.col("size") / block_members) + 1).alias("groups"))
+    mine = F.pmod(F.xxhash64("set_id"), F.col("groups"))
+    others = F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1), mine)
+    parts = F.transform(others, lambda other: F.least(mine, other) * F.col("groups") + F.greatest(mine, other))
+    dealt = blocked.join(groups, "block", "left").withColumn("part", F.explode(F.coalesce(parts, F.array(F.lit(0).cast("long")))))
+    return dealt.drop("groups")
+
+
 def _distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         distance = []

@@ -70,5 +70,16 @@ def test_classes_equal_comparing_every_pair(spark, rows, limits):
     assert sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in got) == expected(rows)
 
 
+def test_copies_around_the_limit_are_joined_in_few_rounds(spark, rng, monkeypatch):
+    base = [f"b{i}" for i in range(200)]
+    rows = [(i, edited(rng, base, rng.randrange(3, 12)), None) for i in range(80)]
+    frame, rounds = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, *a: rounds.append(1) or checkpoint(self, *a))
+    got = near_duplicate_classes(spark.createDataFrame(rows, SCHEMA), block_members=3000).collect()
+    assert sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in got) == expected(rows)
+    assert len(rounds) < 40
+
+
 def test_empty_table(spark):
     assert near_duplicate_classes(spark.createDataFrame([], SCHEMA)).collect() == []
