@@ -62,10 +62,10 @@ def start_late_quarantine(
     """Route rows submitted more than ``late_after_days`` before arrival to the late table.
 
     Every row goes to exactly one table; on-time rows are kept unchanged, late rows carry
-    their delay in hours.
+    their delay in hours. Rows without one of the two times count as on time.
     """
     limit = late_after_days * 86_400_000_000
-    is_late = delay_micros("submitted_at", "received_at") > limit
+    is_late = F.coalesce(delay_micros("submitted_at", "received_at") > limit, F.lit(False))
 
     def route(batch: DataFrame, batch_id: int) -> None:
         snapshots.write_batch(batch.where(~is_late).select(*REPORT_COLUMNS), main_root, batch_id)

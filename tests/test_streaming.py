@@ -143,6 +143,16 @@ def test_late_quarantine(spark, feed):
     assert got_main + len(got_late) == feed[1].count()
 
 
+def test_rows_without_a_time_stay_in_the_main_table(spark, feed):
+    main, late = str(feed[2] / f"m-{uuid.uuid4().hex[:6]}"), str(feed[2] / f"l-{uuid.uuid4().hex[:6]}")
+    row = rows()[0]
+    untimed = [(1, None, *row[2:]), (2, row[1], None, *row[3:]), (3, None, None, *row[3:])]
+    run_twice(spark, ([untimed, [row]], *feed[1:]), lambda s, ck: sj.start_late_quarantine(s, main, late, ck))
+    got = sj.read_routed(spark, main, REPORT_SCHEMA.simpleString()[7:-1].replace(":", " ")).collect()
+    assert normalized(got) == normalized(spark.createDataFrame([*untimed, row], REPORT_SCHEMA).collect())
+    assert sj.read_routed(spark, late, sj.LATE_SCHEMA).count() == 0
+
+
 def test_watermarked_windows_finalise(spark, feed):
     out = str(feed[2] / f"w-{uuid.uuid4().hex[:6]}")
     run_twice(spark, feed, lambda s, ck: sj.start_watermarked_window_counts(s, out, ck, watermark="1 hour"))
