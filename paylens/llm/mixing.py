@@ -16,16 +16,19 @@ from pyspark.sql import functions as F
 from paylens.llm.toxicity import fit_chain, score
 
 
-def domain_shares(docs: DataFrame, labels: DataFrame, domains: list[str], carry: list[str]) -> DataFrame:
+def domain_shares(
+    docs: DataFrame, labels: DataFrame, domains: list[str], carry: list[str], sample_rows: int = 2000
+) -> DataFrame:
     """(row, shares): the probability of every domain, in order, adding up to 1.
 
     ``labels`` has doc_id and the column ``domain``; rows with other domains or NULL are
-    not used. The fit reads a bounded sample of them.
+    not used. The classifier is fitted on at most ``sample_rows`` labelled documents, chosen
+    by a hash of their id; every document of ``docs`` gets its shares.
     """
     known = labels.where(F.col("domain").isin(domains))
     member = known.select("doc_id", *[(F.col("domain") == d).cast("int").alias(f"in_{i}") for i, d in enumerate(domains)])
     names = [f"in_{i}" for i in range(len(domains))]
-    scored = score(docs, fit_chain(docs, member, names, sample_rows=2000), carry)
+    scored = score(docs, fit_chain(docs, member, names, sample_rows=sample_rows), carry)
     total = sum((F.col(n) for n in names), F.lit(0.0))
     return scored.select("row", F.array(*[F.col(n) / total for n in names]).alias("shares"))
 

@@ -72,3 +72,5 @@ def test_domain_shares_follow_the_words(spark, rng):
     got = {r.row.doc_id: r.shares for r in domain_shares(docs, labels, ["a", "b"], ["doc_id"]).collect()}
     assert len(got) == 122 and all(sum(s) == pytest.approx(1) for s in got.values())
     assert all((got[i][0] > 0.8) == (name == "a") for i, name, _ in texts[80:])
+    unfitted = domain_shares(docs, labels, ["a", "b"], ["doc_id"], sample_rows=0).collect()
+    assert len(unfitted) == 122 and all(r.shares == [0.5, 0.5] for r in unfitted)
