@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.llm.centroid_clustering import clustered
 from paylens.llm.chat_format import digests, formatted_turns, tokenizer_definition
 from paylens.llm.decontamination import contamination, is_contaminated
+from paylens.llm.fill_in_middle import fill_in_middle, restored
 from paylens.llm.html_text import extracted
 from paylens.llm.license_scan import scanned
 from paylens.llm.mixing import document_rates, domain_shares, word_count
 from paylens.llm.nearest_neighbours import nearest_neighbours
 from paylens.llm.ngram_jaccard_join import near_duplicate_classes
+from paylens.llm.passage_dedup import without_repeated_passages
 from paylens.llm.sharding import sharded, text_crc32, text_size
 from paylens.llm.toxicity import fit_chain, is_toxic, score
 from paylens.llm.warc import read_archives, write_archives
@@ -98,6 +103,37 @@ def page_text(spark: SparkSession, tables: str) -> DataFrame:
     return extracted(_table(spark, tables, "pages"), carry=["page_id", "url"]).select("row.*", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def passage_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: how many words stand in 13-word passages of earlier documents, and a
+    digest of the others."""
+    found = without_repeated_passages(_table(spark, tables, "documents"), carry=["doc_id"])
+    return found.select("row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fill_in_middle_examples(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document cut in three between lines and rearranged, with digests of the example
+    and of the text restored from it."""
+    made = fill_in_middle(_table(spark, tables, "documents"), carry=["doc_id"])
+    digests = [F.sha2("output", 256).alias("output_sha256"), F.sha2(restored(), 256).alias("restored_sha256")]
+    return made.select("row.doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars", *digests)
+
+
+def embedding_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding's cluster out of 8, its squared distance, and the sums of those."""
+    found, centroids = clustered(_table(spark, tables, "embeddings"))
+    sums = dict(found.groupBy("cluster").agg(F.sum("distance")).collect())
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids]
+    in_cluster = lambda values, kind: F.lit(values).cast(f"array<{kind}>")[F.col("cluster")]
+    return found.select(
+        F.col("id").alias("vec_id"),
+        "cluster",
+        "distance",
+        in_cluster([sums.get(c, 0) for c in range(len(centroids))], "long").alias("cluster_inertia"),
+        F.lit(sum(sums.values())).cast("long").alias("inertia"),
+        in_cluster(digests, "string").alias("centroid_sha256"),
+    )
+
+
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Digests of conversations that were formatted as tokens and read back from them."""
     definition = tokenizer_definition()

@@ -2,7 +2,7 @@
 
 ``WORDS_BY_SPACE`` takes everything but ASCII white space as part of a word;
 ``WORDS_BY_LETTER`` takes ASCII letters and digits and every non-ASCII character. Both
-read UTF-8 bytes with A-Z lower-cased.
+read UTF-8 bytes, with A-Z lower-cased unless ``fold_case`` is off.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) -> Iter
         start = stop
 
 
-def word_hashes(texts: pa.Array, word_bytes: np.ndarray, beginning: int = 0) -> tuple[np.ndarray, ...]:
+def word_hashes(texts: pa.Array, word_bytes: np.ndarray, beginning: int = 0, fold_case: bool = True) -> tuple[np.ndarray, ...]:
     """(64-bit hash of every word in order, offsets of each row's words). NULL has none.
 
     With ``beginning`` (at most 8), a third array hashes the first so many bytes of every
@@ -55,7 +55,9 @@ def word_hashes(texts: pa.Array, word_bytes: np.ndarray, beginning: int = 0) ->
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
     first, last = int(offsets[0]), int(offsets[-1])
-    raw = data.slice(first, last - first).to_pybytes().translate(LOWER) if data else b""
+    raw = data.slice(first, last - first).to_pybytes() if data else b""
+    if fold_case:
+        raw = raw.translate(LOWER)
     offsets = offsets - first
     padded = np.frombuffer(raw + bytes(16), np.uint8)
     inside = word_bytes[padded[: len(raw)]]
