@@ -55,8 +55,8 @@ def without_repeated_passages(
     text = F.col(text_col).cast("string")
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     groups = total // group_bytes + 1
-    # As many shards as keep one within a few megabytes of keys.
-    shards = max(total // (32 * group_bytes), 1) * 64
+    # A shard receives what eight groups send, at least once there are many groups.
+    shards = max(total // (8 * group_bytes), 64)
     order = F.col(id_col).cast("long")
     rows = docs.select(
         F.pmod(F.when(order.isNull(), F.xxhash64(text)).otherwise(F.xxhash64(order)), F.lit(groups)).alias("to"),
