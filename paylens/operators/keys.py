@@ -24,15 +24,14 @@ def attach(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "l
     return _null_safe_join(left, right, keys, how)
 
 
-def attach_to_rows(rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: str, parts: int = 32) -> DataFrame:
-    """Join per-group values onto raw ``rows`` (inner, NULL keys equal).
+def attach_to_rows(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join per-group values, one line per key, onto raw ``rows`` (NULL keys equal).
 
-    A group may hold a large part of all rows, so its rows are dealt over ``parts`` tasks by
-    a hash of ``spread_by``, and each of them gets a copy of the group's one line.
+    A group may hold a large part of all rows. Adaptive execution sees that in the sizes of
+    the shuffled partitions: it divides the rows of a large one over several tasks and gives
+    each a copy of the group's one line. Groups of usual size are not copied.
     """
-    rows = rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int"))
-    groups = groups.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    return _null_safe_join(rows, groups, [*keys, "_part"], "inner").drop("_part")
+    return _null_safe_join(rows, groups, list(keys), how)
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -45,13 +45,12 @@ def lower_counts(
 
 
 def percent_rank_within(
-    df: DataFrame, keys: Sequence[str], value: str, name: str = "pct_rank", *, spread_by: str, **kwargs
+    df: DataFrame, keys: Sequence[str], value: str, name: str = "pct_rank", **kwargs
 ) -> DataFrame:
     """Every row with a non-NULL ``value`` plus its percent rank within its group.
 
     rank = 1 + (group values strictly lower); percent rank = (rank - 1) / (m - 1), or 0
     when the group has one value. Equal values share a rank, as in SQL ``percent_rank``.
-    ``spread_by`` is a column that differs among rows with equal values.
     """
     ranks = lower_counts(df, keys, value, **kwargs)
     pr = F.when(F.col("_m") <= 1, F.lit(0.0)).otherwise(
@@ -59,4 +58,4 @@ def percent_rank_within(
     )
     ranks = ranks.select(*keys, value, pr.alias(name))
     rows = df.where(F.col(value).isNotNull())
-    return attach_to_rows(rows, ranks, [*keys, value], spread_by)
+    return attach_to_rows(rows, ranks, [*keys, value])

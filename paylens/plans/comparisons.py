@@ -39,11 +39,11 @@ def peer_pay(df: DataFrame, least: int = 5) -> DataFrame:
     medians = exact_quantiles_from_counts(members, keys, "salary_in_usd", "_n", [0.5], ["peer_median"], count_name="peers")
     usable = medians.where((F.col("peers") >= least) | (F.col("peer_group") == len(PEER_GROUPS)))
 
-    own = counts.select(*_PEERS).distinct().withColumn("_own", F.xxhash64(*_PEERS))
-    offered = attach_to_rows(own.select("*", groups.alias("_g")).select(*_PEERS, "_own", "_g.*"), usable, keys, "_own")
+    own = counts.select(*_PEERS).distinct()
+    offered = attach_to_rows(own.select("*", groups.alias("_g")).select(*_PEERS, "_g.*"), usable, keys)
     closest = offered.groupBy(*_PEERS).agg(F.min(F.struct("peer_group", "peers", "peer_median")).alias("_c")).select(*_PEERS, "_c.*")
     ratio = F.when(F.col("peer_median") != 0, F.col("salary_in_usd") / F.col("peer_median"))
-    return attach_to_rows(rows, closest, _PEERS, "report_id").select(
+    return attach_to_rows(rows, closest, _PEERS).select(
         "report_id", "salary_in_usd", "peer_group", "peers", "peer_median", ratio.alias("pay_ratio")
     )
 
@@ -70,10 +70,10 @@ def factor_effects(df: DataFrame, least_title_rows: int = 5) -> DataFrame:
     factors = [*CODED_FACTORS, "job_title"]
     text = [F.col(c).cast("string").alias(c) for c in factors]
     cells = df.where("salary_in_usd > 0").select(*text, F.log("salary_in_usd").alias("_y")).groupBy(*factors)
-    cells = cells.agg(F.count("*").alias("n"), F.sum("_y").alias("y")).withColumn("_own", F.xxhash64(*factors)).checkpoint()
+    cells = cells.agg(F.count("*").alias("n"), F.sum("_y").alias("y")).checkpoint()
     frequent = cells.groupBy("job_title").agg(F.sum("n").alias("_rows"))
     named = F.when(F.col("_rows") >= least_title_rows, F.col("job_title"))
-    cells = attach_to_rows(cells, frequent, ["job_title"], "_own").withColumn("job_title", named)
+    cells = attach_to_rows(cells, frequent, ["job_title"]).withColumn("job_title", named)
 
     values = cells.select(F.explode(F.array(*[F.struct(F.lit(c).alias("factor"), F.col(c).alias("value")) for c in CODED_FACTORS])).alias("v"), "n", "y")
     coded = values.groupBy("v.factor", "v.value").agg(F.sum("n").alias("n"), F.sum("y").alias("y")).orderBy("factor", "value").collect()

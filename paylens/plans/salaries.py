@@ -421,7 +421,7 @@ def high_paying_locations(df: DataFrame, min_count: int = MIN_SUPPORT, k: int =
 
 def salary_level_percentile(df: DataFrame) -> DataFrame:
     """Every row with a salary and its percent rank within its level."""
-    ranked = percent_rank_within(df.select("report_id", "received_at", LEVEL, SALARY), [LEVEL], SALARY, spread_by="report_id")
+    ranked = percent_rank_within(df.select("report_id", "received_at", LEVEL, SALARY), [LEVEL], SALARY)
     return ranked.select("report_id", "received_at", LEVEL, SALARY, "pct_rank")
 
 
@@ -458,7 +458,7 @@ def salary_conversion_outliers(df: DataFrame, factor: float = 10.0) -> DataFrame
         ).alias("_rate")
     )
     rows = df.where(paired & (F.col(SALARY) > 0)).select("report_id", "received_at", "salary_currency", "salary", SALARY)
-    joined = attach_to_rows(rows, rates, ["salary_currency"], "report_id")
+    joined = attach_to_rows(rows, rates, ["salary_currency"])
     ratio = (F.col(SALARY).cast("double") / F.col("salary").cast("double")) / F.col("_rate")
     return (
         joined.withColumn("rate_ratio", ratio)
@@ -503,7 +503,7 @@ def salary_zscore_outliers(df: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Rows whose salary is more than ``threshold`` sample deviations from their level's mean."""
     stats = df.groupBy(LEVEL).agg(F.avg(SALARY).alias("_mean"), F.stddev_samp(SALARY).alias("_sd"))
     rows = df.select("report_id", "received_at", LEVEL, SALARY)
-    joined = attach_to_rows(rows.where(F.col(SALARY).isNotNull()), stats, [LEVEL], "report_id")
+    joined = attach_to_rows(rows.where(F.col(SALARY).isNotNull()), stats, [LEVEL])
     z = (F.col(SALARY) - F.col("_mean")) / F.col("_sd")
     return (
         joined.where(F.col(SALARY).isNotNull() & F.col("_sd").isNotNull() & (F.col("_sd") != 0))
