@@ -56,11 +56,11 @@ def urls_to_report(
 ) -> JobResult:
     """Fetch archives from URLs on executors, then run :func:`archives_to_report`.
 
-    ``work`` holds the landing folder, the table's data and ``report.md``.
+    ``work`` holds the fetched archives, the landing folder, the table's data and ``report.md``.
     """
     url_rows = spark.createDataFrame([(u,) for u in urls], "source_url string")
-    fetched = archives.fetch_archives(url_rows, **fetch_options)
     base = work.rstrip("/")
+    fetched = archives.fetch_archives(url_rows, f"{base}/fetched", **fetch_options)
     return archives_to_report(
         fetched, f"{base}/landing", table_name, f"{base}/tables/{table_name}", f"{base}/report.md", overwrite=overwrite
     )

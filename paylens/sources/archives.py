@@ -1,7 +1,7 @@
 """ZIP deliveries: fetch, list members, choose the CSV member and land it.
 
 Archives are rows of a DataFrame (``archive_id, source_url, fetched_at, http_status,
-content``). Every step runs on executors with ``mapInArrow``: an archive is opened, read
+content``, or ``body_path`` for bodies that were fetched into files). Every step runs on executors with ``mapInArrow``: an archive is opened, read
 and written by the task that holds its row, so no archive or member passes through the
 driver, and archives are processed in parallel. A ZIP cannot be split, so one archive is
 one unit of work. Members are inflated as streams, so they may be of any size.
@@ -65,18 +65,29 @@ def choose_member(names: list[str]) -> int | None:
     return None
 
 
-def open_archive(status, content) -> tuple[zipfile.ZipFile | None, str | None]:
+def with_bodies(archives: DataFrame) -> DataFrame:
+    """(archive_id, http_status, content), where ``content`` is the archive's bytes or, if the
+    rows come from :func:`fetch`, the path of the file that holds them."""
+    return archives.select("archive_id", "http_status", F.col("body_path" if "body_path" in archives.columns else "content").alias("content"))
+
+
+def open_archive(status, content: bytes | str | None) -> tuple[zipfile.ZipFile | None, str | None]:
     """(ZipFile, None) for a fetched, readable archive, else (None, error message)."""
     if content is None:
         return None, "fetch failed: no content" + (f" (HTTP {status})" if status is not None else "")
     if status is not None and status != 200:
         return None, f"fetch failed: HTTP {status}"
     try:
-        return zipfile.ZipFile(io.BytesIO(content)), None
+        return zipfile.ZipFile(_stored(content) if isinstance(content, str) else io.BytesIO(content)), None
     except READ_ERRORS as exc:
         return None, f"not a readable ZIP archive: {exc}"
 
 
+def _stored(path: str):
+    fs, path = files.filesystem(path)
+    return fs.open_input_file(path)
+
+
 def chosen_info(zf: zipfile.ZipFile) -> zipfile.ZipInfo | None:
     """The archive's chosen CSV member."""
     infos = zf.infolist()
@@ -145,7 +156,7 @@ _listing_arrow = pa.schema(
 def list_members(archives: DataFrame) -> DataFrame:
     """One row per member entry of every fetched, readable archive, in archive order."""
     ship_package(archives.sparkSession)
-    src = spread(archives.select("archive_id", "http_status", "content"))
+    src = spread(with_bodies(archives))
     return src.mapInArrow(_list_members, MEMBER_LISTING_SCHEMA)
 
 
@@ -234,7 +245,7 @@ def extract_and_land(
     side effect runs exactly once however often the result is used.
     """
     ship_package(archives.sparkSession)
-    src = spread(archives.select("archive_id", "http_status", "content"))
+    src = spread(with_bodies(archives))
     outcome = src.mapInArrow(_land(landing, overwrite), LANDING_SCHEMA)
     manifest = f"{landing.rstrip('/')}/_manifest/{uuid.uuid4().hex}"
     outcome.write.mode("errorifexists").parquet(manifest)
@@ -243,60 +254,83 @@ def extract_and_land(
 
 # --- fetch -------------------------------------------------------------------------
 
-def _fetch(timeout: float, opener):
+
+def _fetch(folder: str, timeout: float, opener):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import urllib.error
         import urllib.request
 
         open_url = opener or (lambda url: urllib.request.urlopen(url, timeout=timeout))
+        fs, base = files.filesystem(folder)
+        fs.create_dir(base, recursive=True)
         for batch in batches:
             for at, url in enumerate(batch["address"].to_pylist()):
-                status = content = error = None
-                try:
-                    with open_url(url) as resp:
-                        status = None if url.startswith("file:") else getattr(resp, "status", None)
-                        body = resp.read()
-                    if status is None or status == 200:
-                        content = body
-                    else:
-                        error = f"HTTP {status}"
-                except urllib.error.HTTPError as exc:
-                    status, error = exc.code, f"HTTP {exc.code}"
-                except (http.client.HTTPException, OSError, ValueError) as exc:
-                    error = f"fetch failed: {exc!r}"
-                answer = [pa.array([status], pa.int32()), pa.array([content], pa.binary()), pa.array([error], pa.string())]
-                yield pa.RecordBatch.from_arrays([batch["row"].slice(at, 1), *answer], ["row", "http_status", "content", "error"])
+                name = f"body-{uuid.uuid4().hex}"
+                status, size, error = _store_body(open_url, url, fs, f"{base}/{name}")
+                stored = None if error else f"{folder.rstrip('/')}/{name}"
+                answer = zip((status, stored, size, error), (pa.int32(), pa.string(), pa.int64(), pa.string()), strict=True)
+                columns = [batch["row"].slice(at, 1), *(pa.array([value], kind) for value, kind in answer)]
+                yield pa.RecordBatch.from_arrays(columns, ["row", "http_status", "body_path", "n_bytes", "error"])
 
     return run
 
 
-def fetch(urls: DataFrame, *, address: str = "source_url", timeout: float = 60.0, opener=None) -> DataFrame:
-    """Fetch every row's ``address`` on executors: the row's columns and http_status,
-    content, error.
+def _store_body(open_url, url: str, fs, path: str) -> tuple[int | None, int | None, str | None]:
+    """(status, bytes, None) once the whole body is at ``path``, else (status, None, error)."""
+    import urllib.error
 
-    Only status 200 (or a ``file:`` URL, which has no status) keeps the content. A refused,
-    missing or interrupted source gives an error. ``opener`` replaces
-    ``urllib.request.urlopen`` (a callable of the URL returning a context manager with
-    ``status`` and ``read()``), for tests and custom transports.
+    status = None
+    try:
+        with open_url(url) as answer:
+            status = None if url.startswith("file:") else getattr(answer, "status", None)
+            if status is not None and status != 200:
+                return status, None, f"HTTP {status}"
+            size = 0
+            try:
+                with fs.open_output_stream(path, compression=None) as out:
+                    while chunk := answer.read(_CHUNK):
+                        out.write(chunk)
+                        size += len(chunk)
+                # Reading in parts, a connection that closes early looks like the end.
+                if missing := getattr(answer, "length", None):
+                    raise http.client.IncompleteRead(b"", missing)
+            except BaseException:
+                fs.delete_file(path)
+                raise
+            return status, size, None
+    except urllib.error.HTTPError as exc:
+        return exc.code, None, f"HTTP {exc.code}"
+    except (http.client.HTTPException, OSError, ValueError) as exc:
+        return status, None, f"fetch failed: {exc!r}"
+
+
+def fetch(urls: DataFrame, folder: str, *, address: str = "source_url", timeout: float = 60.0, opener=None) -> DataFrame:
+    """Fetch every row's ``address`` on executors and keep each body as a file in ``folder``.
+
+    Returns the row's columns and http_status, body_path, n_bytes, error. Only status 200
+    (or a ``file:`` URL, which has no status) keeps a body. A refused, missing or
+    interrupted source gives an error. Bodies are copied as streams, so they may be of any
+    size, and :func:`extract_and_land` and the other archive readers open them in place.
+
+    The outcomes are written once to ``{folder}/_manifest`` and read back, so nothing is
+    fetched again however often the result is used. A retried task fetches its rows anew,
+    and only the files of its last attempt are named there.
+
+    ``opener`` replaces ``urllib.request.urlopen`` (a callable of the URL returning a context
+    manager with ``status`` and ``read(size)``), for tests and custom transports.
     """
-    ship_package(urls.sparkSession)
-    rows = urls.select(F.struct("*").alias("row"), F.col(address).alias("address"))
-    rows = spread(rows, "address")
-    answers = "http_status int, content binary, error string"
-    fetched = rows.mapInArrow(_fetch(timeout, opener), StructType([rows.schema["row"], *StructType.fromDDL(answers)]))
-    return fetched.select("row.*", "http_status", "content", "error")
+    spark = urls.sparkSession
+    ship_package(spark)
+    rows = spread(urls.select(F.struct("*").alias("row"), F.col(address).alias("address")), "address")
+    answers = "http_status int, body_path string, n_bytes long, error string"
+    fetched = rows.mapInArrow(_fetch(folder, timeout, opener), StructType([rows.schema["row"], *StructType.fromDDL(answers)]))
+    manifest = f"{folder.rstrip('/')}/_manifest/{uuid.uuid4().hex}"
+    fetched.select("row.*", "http_status", "body_path", "n_bytes", "error").write.parquet(manifest)
+    return spark.read.parquet(manifest)
 
 
 def fetch_outcomes(fetched: DataFrame) -> DataFrame:
     """One line per fetched delivery: status, whether its body arrived, size and error."""
-    return fetched.select(
-        "archive_id",
-        "source_url",
-        "http_status",
-        F.col("error").isNull().alias("ok"),
-        F.length("content").cast("long").alias("n_bytes"),
-        "error",
-    )
+    return fetched.select("archive_id", "source_url", "http_status", F.col("error").isNull().alias("ok"), "n_bytes", "error")
 
 
 def archives_from_files(spark, folder: str, pattern: str = "*.zip") -> DataFrame:
@@ -315,14 +349,14 @@ def archives_from_files(spark, folder: str, pattern: str = "*.zip") -> DataFrame
     )
 
 
-def fetch_archives(urls: DataFrame, **fetch_options) -> DataFrame:
-    """Fetch ``source_url``s into archive rows (archive_id, source_url, fetched_at,
-    http_status, content); ``archive_id`` is a 64-bit hash of the URL."""
-    fetched = fetch(urls, **fetch_options)
+def fetch_archives(urls: DataFrame, folder: str, **fetch_options) -> DataFrame:
+    """Fetch ``source_url``s into ``folder`` as archive rows (archive_id, source_url,
+    fetched_at, http_status, body_path); ``archive_id`` is a 64-bit hash of the URL."""
+    fetched = fetch(urls, folder, **fetch_options)
     return fetched.select(
         F.xxhash64("source_url").alias("archive_id"),
         "source_url",
         F.current_timestamp().alias("fetched_at"),
         "http_status",
-        "content",
+        "body_path",
     )

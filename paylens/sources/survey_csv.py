@@ -213,7 +213,7 @@ def parse_archives(archive_rows: DataFrame) -> DataFrame:
     job).
     """
     ship_package(archive_rows.sparkSession)
-    src = archives.spread(archive_rows.select("archive_id", "http_status", "content"))
+    src = archives.spread(archives.with_bodies(archive_rows))
     return src.mapInArrow(_parse_archives, PARSED_SCHEMA)
 
 

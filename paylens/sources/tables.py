@@ -55,7 +55,8 @@ def replace_table(
     """Create table ``name`` or replace all of its rows with ``df``.
 
     Rows go to ``{root}/load-<unique>``; the table is then created there or re-pointed
-    there. ``observe`` (an :class:`Observation` with a ``rows`` metric) counts the rows
+    there. If its columns or format change, its catalog entry is replaced: the data are
+    complete by then, and the old entry comes back should that fail. ``observe`` (an :class:`Observation` with a ``rows`` metric) counts the rows
     during the write; without it one is attached here. Returns whether the table was
     created and the number of rows written.
     """
@@ -67,13 +68,34 @@ def replace_table(
     counted.write.format(fmt).mode("errorifexists").save(location)
     if created:
         spark.catalog.createTable(name, path=location, source=fmt)
-    else:
+    elif _entry(spark, name)[0] == fmt.lower() and spark.table(name).dtypes == spark.read.format(fmt).load(location).dtypes:
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {_quote(name)}")
+    else:
+        _replace_entry(spark, name, location, fmt)
     rows = int(obs.get.get("rows", 0))
     return LoadResult(name, created, rows, location)
 
 
+def _entry(spark: SparkSession, name: str) -> tuple[str, str, bool]:
+    """(format, location, whether the catalog owns the files) of a catalog table."""
+    facts = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect()}
+    return facts.get("Provider", "").lower(), facts.get("Location", ""), facts.get("Type") == "MANAGED"
+
+
+def _replace_entry(spark: SparkSession, name: str, location: str, fmt: str) -> None:
+    """Let ``name`` stand for the files at ``location``. The old files stay where they are."""
+    old_fmt, old_location, owned = _entry(spark, name)
+    if owned:
+        raise ValueError(f"{name} has other columns or another format, and dropping its entry would delete its files")
+    spark.sql(f"DROP TABLE {_quote(name)}")
+    try:
+        spark.catalog.createTable(name, path=location, source=fmt)
+    except Exception:
+        spark.catalog.createTable(name, path=old_location, source=old_fmt)
+        raise
+
+
 def register_parquet(spark: SparkSession, name: str, path: str) -> None:
     """Register an existing Parquet file or folder as an external catalog table."""
     if not table_exists(spark, name):

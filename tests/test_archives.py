@@ -98,36 +98,28 @@ def test_fetch_file_urls_and_injected_errors(spark, tmp_path):
     good = tmp_path / "a.zip"
     good.write_bytes(zip_of(("a.csv", CSV_A)))
     urls = spark.createDataFrame([(f"file://{good}",), (f"file://{tmp_path}/missing.zip",)], "source_url string")
-    got = {r.source_url: r for r in archives.fetch(urls).collect()}
-    assert got[f"file://{good}"].content == good.read_bytes()
+    got = {r.source_url: r for r in archives.fetch(urls, str(tmp_path / "fetched")).collect()}
+    assert open(got[f"file://{good}"].body_path, "rb").read() == good.read_bytes()
     assert got[f"file://{good}"].http_status is None
     missing = got[f"file://{tmp_path}/missing.zip"]
-    assert missing.content is None and missing.error
+    assert missing.body_path is None and missing.error
 
 
-class _Response:
+class _Response(io.BytesIO):
     def __init__(self, status, body):
-        self.status, self.body = status, body
-
-    def __enter__(self):
-        return self
-
-    def __exit__(self, *exc):
-        return False
-
-    def read(self):
-        return self.body
+        super().__init__(body)
+        self.status = status
 
 
 def _opener(url):
     return _Response(404, b"gone") if "missing" in url else _Response(200, b"zip bytes")
 
 
-def test_fetch_http_status_through_opener(spark):
+def test_fetch_http_status_through_opener(spark, tmp_path):
     urls = spark.createDataFrame([("https://h/ok.zip",), ("https://h/missing.zip",)], "source_url string")
-    got = {r.source_url: r for r in archives.fetch(urls, opener=_opener).collect()}
-    assert got["https://h/ok.zip"].content == b"zip bytes" and got["https://h/ok.zip"].http_status == 200
-    assert got["https://h/missing.zip"].content is None and got["https://h/missing.zip"].http_status == 404
+    got = {r.source_url: r for r in archives.fetch(urls, str(tmp_path), opener=_opener).collect()}
+    assert open(got["https://h/ok.zip"].body_path, "rb").read() == b"zip bytes" and got["https://h/ok.zip"].http_status == 200
+    assert got["https://h/missing.zip"].body_path is None and got["https://h/missing.zip"].http_status == 404
 
 
 def test_archives_from_files_feed_the_same_extraction(spark, tmp_path):
@@ -180,17 +172,42 @@ def test_damaged_and_encrypted_members_are_error_rows(spark, tmp_path):
 
 
 class _Interrupted(_Response):
-    def read(self):
+    def read(self, size=-1):
         import http.client
 
         raise http.client.IncompleteRead(b"half")
 
 
-def test_interrupted_body_is_an_error_row(spark):
-    urls = spark.createDataFrame([(1, "https://h/a.zip"), (2, "https://h/cut.zip")], "archive_id long, source_url string")
-    opener = lambda url: _Interrupted(200, b"") if "cut" in url else _Response(200, b"")
-    got = {r.archive_id: tuple(r)[2:5] for r in archives.fetch_outcomes(archives.fetch(urls, opener=opener)).collect()}
-    assert got == {1: (200, True, 0), 2: (200, False, None)}
+class _ClosedEarly(_Response):
+    length = 7  # bytes announced that never came
+
+
+def test_interrupted_body_is_an_error_row(spark, tmp_path):
+    urls = spark.createDataFrame([(i, f"https://h/{n}.zip") for i, n in enumerate(("a", "cut", "short"))], "archive_id long, source_url string")
+    kinds = {"cut": _Interrupted, "short": _ClosedEarly}
+    opener = lambda url: next((kind for name, kind in kinds.items() if name in url), _Response)(200, b"")
+    fetched = archives.fetch(urls, str(tmp_path), opener=opener)
+    got = {r.archive_id: tuple(r)[2:5] for r in archives.fetch_outcomes(fetched).collect()}
+    assert got == {0: (200, True, 0), 1: (200, False, None), 2: (200, False, None)}
+    assert len(list(tmp_path.glob("body-*"))) == 1
+
+
+def test_fetched_bodies_are_kept_for_extraction(spark, tmp_path):
+    sources = tmp_path / "sources"
+    sources.mkdir()
+    bodies = {1: zip_of(("a.csv", CSV_A)), 2: b"<html>not a ZIP</html>", 3: b"", 4: zip_of(("b.csv", CSV_B))}
+    for number, body in bodies.items():
+        (sources / f"{number}.zip").write_bytes(body)
+    urls = spark.createDataFrame([(i, f"file://{sources}/{i}.zip") for i in [*bodies, 5]], "archive_id long, source_url string")
+    fetched = archives.fetch(urls, str(tmp_path / "fetched"))
+    for number in bodies:
+        (sources / f"{number}.zip").unlink()  # a second use of the result fetches nothing
+    kept = {r.archive_id: open(r.body_path, "rb").read() for r in fetched.where("error is null").collect()}
+    assert kept == bodies
+    assert [(r.archive_id, r.member) for r in archives.list_members(fetched).orderBy("archive_id").collect()] == [(1, "a.csv"), (4, "b.csv")]
+    landed = {r.archive_id: r for r in archives.extract_and_land(fetched, str(tmp_path / "landing")).collect()}
+    assert [i for i in sorted(landed) if landed[i].ok] == [1, 4]
+    assert open(landed[1].landed_path, "rb").read() == CSV_A
 
 
 def test_second_run_loads_only_what_it_landed(spark, tmp_path):

@@ -51,6 +51,22 @@ def test_replace_table_creates_then_replaces(spark, tmp_path):
     assert t.where("id is null").count() == 0
 
 
+def test_reload_with_other_columns_or_format(spark, tmp_path):
+    name = f"t_{uuid.uuid4().hex[:8]}"
+    root = str(tmp_path / name)
+    tables.replace_table(spark.createDataFrame([(1, "a")], "x int, y string"), name, root)
+    failing = spark.range(9).select(F.when(F.col("id") == 5, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).alias("z"))
+    with pytest.raises(Exception):
+        tables.replace_table(failing, name, root)
+    assert [r.asDict() for r in spark.table(name).collect()] == [{"x": 1, "y": "a"}]
+    again = tables.replace_table(spark.createDataFrame([("1", 2.5, None)], "x string, z double, w date"), name, root)
+    assert not again.created and [r.asDict() for r in spark.table(name).collect()] == [{"x": "1", "z": 2.5, "w": None}]
+    tables.replace_table(spark.createDataFrame([("2", 0.5)], "x string, z double"), name, root, fmt="json")
+    assert [r.asDict() for r in spark.table(name).collect()] == [{"x": "2", "z": 0.5}]
+    tables.replace_table(spark.createDataFrame([("3", 1.5)], "x string, z double"), name, root, fmt="orc")
+    assert [r.asDict() for r in spark.table(name).collect()] == [{"x": "3", "z": 1.5}]
+
+
 def test_interrupted_load_leaves_previous_content(spark, tmp_path):
     name = f"t_{uuid.uuid4().hex[:8]}"
     root = str(tmp_path / name)
