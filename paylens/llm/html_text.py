@@ -27,20 +27,29 @@ _LEFT_OUT = {
     "aside", "button", "dialog", "footer", "head", "iframe", "menu", "nav", "noscript", "object",
     "script", "select", "style", "svg", "template", "textarea", "title",
 }
-_INLINE = {
-    "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
-    "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+# Elements that begin and end a block of text. All others, known or not, stand within one.
+_BREAKS = {
+    "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt",
+    "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "head", "header", "hgroup", "hr", "html",
+    "legend", "li", "main", "menu", "nav", "ol", "optgroup", "option", "p", "pre", "search", "section", "summary", "table", "tbody",
+    "td", "tfoot", "th", "thead", "title", "tr", "ul",
 }
 _HOLDERS = {"article", "body", "div", "main", "section", "td"}
 _ROLES = {"banner", "navigation", "complementary", "contentinfo", "search", "dialog", "alert"}
-_BLOCKS = {"div", "dl", "ol", "section", "table", "ul"}
+_BLOCKS = {"div", "dl", "figure", "ol", "p", "section", "table", "ul"}
 # A name counts only as a whole: "sidebar" or "site-nav", but not "has-sidebar".
+_ADVERT = r"(?:ads?|adsense|advert[a-z]*|promo[a-z]*|sponsor[a-z]*)"
 _SURROUNDINGS = (
-    r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|"
-    r"newsletter|pagination|popup|promo[a-z]*|related|share|sharing|sidebar|social|sponsor[a-z]*|subscribe|widget)"
+    rf"(?:{_ADVERT}|alerts?|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav|"
+    r"navbar|navigation|newsletter|notices?|pagination|popup|related|replies|share|sharing|sidebar|signup|social|subscribe|widget)"
+)
+_BESIDE = (
+    r"(?:area|bar|bottom|box|container|form|global|google|inline|links|list|main|page|placement|posts|primary|reader|secondary|section|"
+    r"site|slot|thread|top|unit|user|wrap|wrapper|\d+)"
 )
-_BESIDE = r"(?:area|bar|bottom|box|container|global|links|list|main|notice|page|posts|primary|secondary|section|site|top|wrapper|\d+)"
 _NAME = re.compile(rf"(?:{_BESIDE}[_-]+)*{_SURROUNDINGS}(?:[_-]+(?:{_SURROUNDINGS}|{_BESIDE}))*")
+# A paragraph of an article may well be called a notice, but not an advert.
+_PARAGRAPH_NAME = re.compile(rf"(?:{_BESIDE}[_-]+)*{_ADVERT}(?:[_-]+{_BESIDE})*")
 
 
 class _Page(HTMLParser):
@@ -50,7 +59,7 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # name, left out, number if a holder
+        self.open: list[tuple[str, bool, int, bool]] = []  # name, left out, number if a holder, in a link
         self.lines: list[tuple[str, int, int, tuple[int, ...]]] = []
         self.headings: set[int] = set()  # lines that are a main heading
         self.declared: dict[int, str] = {}  # article and main elements by number
@@ -63,14 +72,15 @@ class _Page(HTMLParser):
         if text:
             if self.open and self.open[-1][0] == "h1":
                 self.headings.add(len(self.lines))
-            self.lines.append((text, self.tags, self.linked, (0, *(n for _, _, n in self.open if n))))
+            self.lines.append((text, self.tags, self.linked, (0, *(n for _, _, n, _ in self.open if n))))
             self.tags = 0
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
-        if tag not in _INLINE:
+        if self._breaks(tag):
             self.end_line()
+            self._close_paragraph()
         elif tag == "br":
             self.text.append(" ")
         if tag in _VOID:
@@ -81,23 +91,41 @@ class _Page(HTMLParser):
         given = dict(attrs)
         left_out = bool(self.open and self.open[-1][1]) or self._is_left_out(tag, given)
         doubtful = _doubtful_name(tag, given)
-        self.open.append((tag, left_out, self.count if doubtful or tag in _HOLDERS else 0))
+        if doubtful and "header" in doubtful and self._in_article():
+            doubtful = None
+        linked = tag == "a" or bool(self.open and self.open[-1][3])
+        self.open.append((tag, left_out, self.count if doubtful or tag in _HOLDERS else 0, linked))
         if doubtful:
             self.doubtful[self.count] = doubtful
         if tag in ("article", "main"):
             self.declared[self.count] = tag
 
+    def _breaks(self, tag: str) -> bool:
+        """Whether the text ends here. Elements that are left out end none inside them."""
+        return tag in _BREAKS and not (self.open and self.open[-1][1])
+
+    def _close_paragraph(self) -> None:
+        """A new block ends a paragraph that has no end tag."""
+        for at in reversed(range(len(self.open))):
+            if self.open[at][0] in _BREAKS:
+                if self.open[at][0] == "p":
+                    del self.open[at:]
+                return
+
+    def _in_article(self) -> bool:
+        return any(name in ("article", "main") for name, *_ in self.open)
+
     def _is_left_out(self, tag: str, attrs: dict[str, str | None]) -> bool:
         if tag in ("html", "body", "article", "main"):
             return False
         if tag == "header":
-            return not any(name in ("article", "main") for name, _, _ in self.open)
-        hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true"
+            return not self._in_article()
+        hidden = attrs.get("hidden", "until-found") != "until-found" or attrs.get("aria-hidden") == "true"
         return tag in _LEFT_OUT or hidden or attrs.get("role") in _ROLES
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
-        if tag not in _INLINE:
+        if self._breaks(tag):
             self.end_line()
         for at in reversed(range(len(self.open))):
             if self.open[at][0] == tag:
@@ -109,7 +137,7 @@ class _Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][1]):
             self.text.append(data)
-            if any(name == "a" for name, _, _ in self.open[-4:]):
+            if self.open and self.open[-1][3]:
                 self.linked += len(data)
 
 
@@ -119,10 +147,9 @@ def _doubtful_name(tag: str, attrs: dict[str, str | None]) -> str | None:
         return tag  # it may wrap a whole page
     if tag not in _BLOCKS:
         return None
-    names = (attrs.get("class") or "").lower().split()
-    if tag != "section":  # the id of a section is often made from its heading
-        names.append((attrs.get("id") or "").lower())
-    return next((name for name in names if _NAME.fullmatch(name)), None)
+    names = [*(attrs.get("class") or "").lower().split(), (attrs.get("id") or "").lower()]
+    wanted = _PARAGRAPH_NAME if tag == "p" else _NAME
+    return next((name for name in names if wanted.fullmatch(name)), None)
 
 
 def _drop_surroundings(page: _Page) -> None:
@@ -163,6 +190,12 @@ def main_text(html: str) -> str:
     smooth = np.convolve(ratios, kernel)[2:-2] / reach
     content = smooth >= min(smooth.std(), smooth.max())
     content[list(page.headings)] = True
+    sizes = np.array([len(text) for text, _, _, _ in page.lines])
+    for name in ("article", "main"):
+        inside = np.array([any(page.declared.get(h) == name for h in holders) for _, _, _, holders in page.lines])
+        if 2 * sizes[content & inside].sum() > sizes[content].sum():
+            content &= inside  # headings and other text around the page's article are not part of it
+            break
     around = [holders for (_, _, _, holders), chosen in zip(page.lines, content, strict=True) if chosen]
     common = around[0][: _shared(min(around), max(around))]
     depths = [_shared(holders, common) for _, _, _, holders in page.lines]
