@@ -8,6 +8,7 @@ of every domain meet their target. Among all such rates, those nearest to 1 are
 from __future__ import annotations
 
 import json
+import warnings
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -34,40 +35,50 @@ def domain_shares(
 
 
 def document_rates(
-    docs: DataFrame, weights: list[float], total: float | None = None, least: float = 0.0, tolerance: float = 1e-3, rounds: int = 60
-) -> Column:
-    """A column that computes the rate from ``shares``, fitted on ``docs`` (words, shares).
+    docs: DataFrame, weights: list[float], total: float | None = None, least: float = 0.0, tolerance: float = 1e-3
+) -> tuple[Column, list[int]]:
+    """(a column that computes the rate from ``shares``, the domains that miss their target).
 
-    ``weights`` are the domains' target parts of ``total`` words. Without a ``total`` the
-    corpus keeps its size, or grows to a tenth more than rates of at least ``least`` need.
+    The rates are fitted on ``docs`` (words, shares); a document without words, or with NULL
+    words, has no weight in that. ``weights`` are the domains' target parts of ``total`` words.
+    Without a ``total`` the corpus keeps its size, or grows to a tenth more than rates of at
+    least ``least`` need.
 
     Least squares by projected gradient: a round sums the expected words per domain over
-    all documents, and moves each rate along its shares, but not below ``least``. The
-    moves of all rounds are a few numbers each, so rates are computed anew from them and
-    no table is rewritten. Stops when every domain is within ``tolerance`` of its target
-    or after ``rounds``, as when a domain has no documents at all.
+    all documents, and moves each rate along its shares, but not below ``least``. How far
+    follows from the documents whose rates can still fall. The moves of all rounds are a
+    few numbers each, so rates are computed anew from them and no table is rewritten.
+
+    Stops when every domain is within ``tolerance`` of its target, or when four rounds have
+    not brought the worst of them closer. Then some targets cannot be met, as when a domain
+    has no documents; these are returned by number and named in a warning.
     """
     count = len(weights)
-    share = lambda i: F.col("shares")[i]
-    now = docs.agg(
-        *[F.sum(F.col("words") * share(i)) for i in range(count)],
-        *[F.sum(F.col("words") * share(i) * share(j)) for i in range(count) for j in range(count)],
-    ).first()
-    have = np.array([x or 0.0 for x in now[:count]])
-    inverse = np.linalg.pinv(np.array([x or 0.0 for x in now[count:]]).reshape(count, count), hermitian=True)
     part = np.array(weights) / sum(weights)
-    if total is None:
-        total = max(have.sum(), *(1.1 * least * have / part))
-    target, moves = part * total, []
-    expected = have
-    for _ in range(rounds):
-        if (np.abs(expected - target) <= tolerance * np.maximum(target, 1)).all():
+    share = lambda i: F.col("shares")[i]
+    target, moves, best, stale = None, [], np.inf, 0
+    while True:
+        movable = F.when(F.col("rate") > least, F.col("words")) if moves else F.col("words")
+        sums = docs.withColumn("rate", _rate(moves, least)).agg(
+            *[F.sum(F.col("rate") * F.col("words") * share(i)) for i in range(count)],
+            *[F.sum(movable * share(i) * share(j)) for i in range(count) for j in range(count)],
+        )
+        sums = np.array([x or 0.0 for x in sums.first()])
+        expected, products = sums[:count], sums[count:].reshape(count, count)
+        if target is None:
+            target = part * (total or max(expected.sum(), *(1.1 * least * expected[part > 0] / part[part > 0])))
+        gaps = np.abs(expected - target) / np.maximum(target, 1)
+        missed = np.flatnonzero(gaps > tolerance).tolist()
+        if not missed:
+            break
+        if moves:
+            stale = stale + 1 if gaps.max() > 0.95 * best else 0
+            best = min(best, gaps.max())
+        if stale == 4:
+            warnings.warn(f"domains {missed} miss their targets by up to {gaps.max():.1%}", stacklevel=2)
             break
-        moves.append((inverse @ (expected - target)).tolist())
-        rate = _rate(moves, least)
-        sums = docs.withColumn("rate", rate).agg(*[F.sum(F.col("rate") * F.col("words") * share(i)) for i in range(count)]).first()
-        expected = np.array([x or 0.0 for x in sums])
-    return _rate(moves, least)
+        moves.append((np.linalg.pinv(products, rcond=1e-9, hermitian=True) @ (expected - target)).tolist())
+    return _rate(moves, least), missed
 
 
 def _rate(moves: list[list[float]], least: float) -> Column:

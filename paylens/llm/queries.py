@@ -60,17 +60,21 @@ def sharding(spark: SparkSession, tables: str) -> DataFrame:
 
 def mixing_rates(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: its share in every language and the rate that brings the languages'
-    expected words to their target weights."""
+    expected words to their target weights. ``missed`` names languages for which that is
+    impossible, such as those without documents."""
     docs = _table(spark, tables, "documents")
     checkpoint_root(spark)
     labels = docs.select("doc_id", F.col("lang").alias("domain"))
     counted = docs.select("doc_id", "text", word_count().alias("words"))
     shares = domain_shares(counted, labels, list(LANGUAGE_WEIGHTS), carry=["doc_id", "words"]).select("row.*", "shares").checkpoint()
+    languages = list(LANGUAGE_WEIGHTS)
+    rate, missed = document_rates(shares, list(LANGUAGE_WEIGHTS.values()))
     return shares.select(
         "doc_id",
         "words",
-        *[F.col("shares")[i].alias(f"share_{name}") for i, name in enumerate(LANGUAGE_WEIGHTS)],
-        document_rates(shares, list(LANGUAGE_WEIGHTS.values())).alias("rate"),
+        *[F.col("shares")[i].alias(f"share_{name}") for i, name in enumerate(languages)],
+        rate.alias("rate"),
+        F.lit([languages[i] for i in missed]).cast("array<string>").alias("missed"),
     )
 
 

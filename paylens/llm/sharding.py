@@ -80,26 +80,28 @@ def latest_slot_map(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sharded(
-    records: DataFrame, size_col: str, keys: list[str], map_folder: str, shards: int = 16, slots: int = 4096, number: bool = True
+    records: DataFrame, size: str | Column, keys: list[str], map_folder: str, shards: int = 16, slots: int = 4096, number: bool = True
 ) -> DataFrame:
     """``records`` with ``virtual_slot``, ``shard`` and, if ``number``, their place ``slot``
     in the shard, gapless from 0.
 
     The first version of the map deals slots out in turn; the second is edited so that
-    shards are nearly equal in bytes. Columns of these names are replaced. Records with
+    shards are nearly equal in ``size``. Columns of these names are replaced. Records with
     equal keys share a slot, NULL being a key like any other. An empty table stays empty.
     Only the map, with one row per slot, is gathered and broadcast.
     """
     spark = records.sparkSession
     checkpoint_root(spark)
-    placed = records.withColumn("virtual_slot", slot_of(slots, *keys)).drop("shard", "slot")
-    found = {r[0]: r[1:] for r in placed.groupBy("virtual_slot").agg(F.sum(size_col), F.count("*")).collect()}
+    kept = [c for c in records.columns if c not in ("virtual_slot", "shard", "slot")]
+    placed = records.select(F.struct(*kept).alias("row"), slot_of(slots, *keys).alias("virtual_slot"))
+    found = records.groupBy(slot_of(slots, *keys)).agg(F.sum(size), F.count("*"))
+    found = {r[0]: r[1:] for r in found.collect()}
     sizes, rows = zip(*(found.get(slot, (0, 0)) for slot in range(slots)), strict=True)
     even = [slot % shards for slot in range(slots)]
     write_slot_map(spark, map_folder, 1, even, list(rows))
     slot_map = write_slot_map(spark, map_folder, 2, rebalanced(list(sizes), shards, even), list(rows))
     placed = placed.join(F.broadcast(slot_map.drop("rows")), "virtual_slot")
     if number:
-        place = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(*keys))
+        place = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(*[F.col("row")[k] for k in keys]))
         placed = placed.withColumn("slot", F.col("first_place") + place - 1)
-    return placed.drop("first_place")
+    return placed.select("row.*", "virtual_slot", "shard", *["slot"] * number)

@@ -57,7 +57,7 @@ def fit_chain(
     """Fit on at most ``sample_rows`` labelled documents, chosen by a hash of their id.
 
     ``labels`` has the id and one 0/1 column per category; rows with a NULL in any of
-    them are left out. Words in fewer than ``least_documents`` of the sample are ignored.
+    them are left out. Of rows that repeat an id, the one with the lowest labels counts. Words in fewer than ``least_documents`` of the sample are ignored.
     Without labelled documents every probability is one half.
     """
     ship_package(docs.sparkSession)
@@ -65,7 +65,9 @@ def fit_chain(
     chosen = (
         labels.select(ids, *[F.col(c).cast("double").alias(f"y{i}") for i, c in enumerate(categories)])
         .dropna()
-        .dropDuplicates(["id"])
+        .groupBy("id")
+        .agg(F.min(F.struct(*[f"y{i}" for i in range(len(categories))])).alias("y"))
+        .select("id", "y.*")
         .orderBy(F.xxhash64("id"), "id")
         .limit(sample_rows)
     )

@@ -43,21 +43,33 @@ def test_empty_table_shards(spark):
 
 
 @pytest.mark.parametrize("least", [0.0, 1.0])
-def test_rates_meet_the_targets(spark, rng, least):
+@pytest.mark.parametrize("weight", [3.0, 12.0])
+def test_rates_meet_the_targets(spark, rng, weight, least):
     rows = []
     for i in range(600):
         share = rng.random() if i % 5 == 0 else float(i % 3 == 0)
         rows.append((rng.randrange(1, 900), [share, 1 - share]))
     docs = spark.createDataFrame(rows, "words long, shares array<double>")
-    rated = docs.withColumn("rate", document_rates(docs, [3.0, 1.0], least=least)).collect()
+    rate, missed = document_rates(docs, [weight, 1.0], least=least)
+    rated = docs.withColumn("rate", rate).collect()
+    assert missed == []
     first = sum(r.rate * r.words * r.shares[0] for r in rated)
     second = sum(r.rate * r.words * r.shares[1] for r in rated)
-    assert first / (first + second) == pytest.approx(0.75, abs=0.003)
+    assert first / (first + second) == pytest.approx(weight / (weight + 1), abs=0.001)
     assert min(r.rate for r in rated) >= least
     if not least:
         assert first + second == pytest.approx(sum(r.words for r in rated), rel=0.003)
 
 
+def test_domains_without_documents_are_reported(spark):
+    docs = spark.createDataFrame([(100, [1.0, 0.0]), (300, [1.0, 0.0]), (None, [0.5, 0.5])], "words long, shares array<double>")
+    with pytest.warns(UserWarning, match="miss their targets"):
+        rate, missed = document_rates(docs, [3.0, 1.0])
+    assert missed == [1]
+    assert sum(r.rate * (r.words or 0) for r in docs.withColumn("rate", rate).collect()) == pytest.approx(300)
+    assert document_rates(docs.limit(0), [3.0, 1.0])[1] == []
+
+
 def test_copies_round_to_the_rate(spark):
     docs = spark.range(20000).select(copies(F.lit(1.3), "id").alias("n"))
     assert {r.n for r in docs.distinct().collect()} == {1, 2}
