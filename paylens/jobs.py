@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.operators.aggregates import group_stats
-from paylens.plans import comparisons, curation, end_to_end, models, quality, report, robust, salaries, sql, titles
+from paylens.plans import comparisons, curation, end_to_end, models, periods, quality, rates, report, robust, salaries, sql, titles
 from paylens.session import work_dir
 from paylens.sources import archives as archive_source
 from paylens.sources import ingest, tables
@@ -465,6 +465,40 @@ def pay_factor_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comparisons.factor_effects(reports(spark, tables_dir))
 
 
+# --- exchange rates and change over time -----------------------------------------------
+
+
+def salary_at_contemporary_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every local salary in dollars at the last rate known when the answer was given."""
+    return rates.at_contemporary_rate(reports(spark, tables_dir))
+
+
+def salary_quantiles_any_period(spark: SparkSession, tables_dir: str, summaries_path: str | None = None) -> DataFrame:
+    """Salary quartiles per level over the twelve months to every month, from stored summaries."""
+    summaries = periods.write_salary_summaries(reports(spark, tables_dir), summaries_path or work_dir(spark, "salary-summaries"))
+    return periods.quartiles_of_periods(summaries, periods.years_to_each_month(summaries))
+
+
+def title_turnover_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Job titles that stay, appear and vanish from month to month."""
+    return periods.title_turnover(reports(spark, tables_dir))
+
+
+def median_pay_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each level's median pay with a 95 percent confidence interval."""
+    return periods.median_intervals(reports(spark, tables_dir))
+
+
+def yearly_pay_change_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each year's change in mean pay, split into equal jobs' changes and a changed mix of jobs."""
+    return periods.pay_change_parts(clean_survey_table(spark, tables_dir))
+
+
+def published_figure_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's pay figures at the month's end and now, per level."""
+    return periods.figure_revisions(reports(spark, tables_dir))
+
+
 # --- models ----------------------------------------------------------------------------
 
 

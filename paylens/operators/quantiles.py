@@ -105,7 +105,29 @@ def exact_quantiles_from_counts(
     return _quantiles_from_counts(c, keys, probs, names, count_name, vtype, bucket_bits)
 
 
+def exact_order_statistics(
+    df: DataFrame, keys: Sequence[str], value: str, ranks: dict[str, str], *, count_name: str = "m", bucket_bits: int = DEFAULT_BUCKET_BITS
+) -> DataFrame:
+    """Per group: the non-NULL count and the values at given positions in ascending order.
+
+    ``ranks`` names each result column with the SQL expression of its position (from 1 to
+    the count), in which ``_m`` is the count. Works like :func:`exact_quantiles`.
+    """
+    keys = list(keys)
+    counts = df.select(*keys, F.col(value).cast("long").alias("_v")).where("_v is not null").groupBy(*keys, "_v").agg(F.count("*").alias("_c"))
+    vtype = df.schema[value].dataType
+    return _at_ranks_from_counts(counts, keys, list(ranks.values()), list(ranks), count_name, vtype, bucket_bits)
+
+
 def _quantiles_from_counts(counts, keys, probs, names, count_name, vtype, bucket_bits) -> DataFrame:
+    return _at_ranks_from_counts(counts, keys, _ranks(probs), names, count_name, vtype, bucket_bits)
+
+
+def _ranks(probs: Sequence[float]) -> list[str]:
+    return [f"greatest(ceil({Decimal(repr(float(p))):f}BD * _m), 1)" for p in probs]
+
+
+def _at_ranks_from_counts(counts, keys, ranks, names, count_name, vtype, bucket_bits) -> DataFrame:
     # The explicit NOT NULL on the bucket makes both uses of ``counts`` below identical
     # (the join would otherwise infer it on one side only), so Spark computes the counts
     # once and reuses that shuffle.
@@ -113,7 +135,7 @@ def _quantiles_from_counts(counts, keys, probs, names, count_name, vtype, bucket
     hist = counts.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bm")).selectExpr(
         "*", f"sum(_bm) {_over(keys, order='_b')} AS _hi", f"sum(_bm) {_over(keys)} AS _m"
     )
-    out = _values_at_ranks(counts, hist, keys, probs, names, vtype, ["_m"])
+    out = _values_at_ranks(counts, hist, keys, ranks, names, vtype, ["_m"])
     return out.withColumnRenamed("_m", count_name) if count_name else out.drop("_m")
 
 
@@ -124,15 +146,14 @@ def _over(keys: Sequence[str], order: str | None = None) -> str:
     return f"OVER ({part} ORDER BY {order} ROWS UNBOUNDED PRECEDING)" if order else f"OVER ({part})"
 
 
-def _values_at_ranks(counts, hist, keys, probs, names, vtype, carried) -> DataFrame:
-    """One row per group: its columns ``carried`` and the value at each probability's rank.
+def _values_at_ranks(counts, hist, keys, ranks, names, vtype, carried) -> DataFrame:
+    """One row per group: its columns ``carried`` and the value at each of the ``ranks``.
 
     ``counts`` has a row per group and value (_v, _c, bucket _b). ``hist`` has a row per
     group and bucket: _bm values, _hi of them up to the bucket's end, _m in the group, and
     ``carried``, which are equal within a group. Only buckets that hold a wanted rank are
     joined with their values, or the only bucket of a group without values.
     """
-    ranks = [f"greatest(ceil({Decimal(repr(float(p))):f}BD * _m), 1)" for p in probs]
     wanted = " OR ".join(["_m = 0", *(f"(_hi - _bm < {r} AND {r} <= _hi)" for r in ranks)])
     places = hist.where(wanted).select(
         *[F.col(k).alias(f"_t_{k}") for k in keys], F.col("_b").alias("_tb"), F.expr("_hi - _bm AS _before"), *carried
@@ -141,7 +162,7 @@ def _values_at_ranks(counts, hist, keys, probs, names, vtype, carried) -> DataFr
     within = counts.join(places, on=cond, how="inner").select(*keys, "_b", "_v", "_c", "_before", *carried)
     if keys:
         # One exchange by group serves both the running sum and the final aggregation.
-        # Per group it carries at most len(probs) * 2**bucket_bits distinct values.
+        # Per group it carries at most len(ranks) * 2**bucket_bits distinct values.
         within = within.repartition(*keys)
     reached = within.selectExpr("*", f"_before + sum(_c) {_over([*keys, '_b'], order='_v')} AS _to")
     return reached.groupBy(*keys).agg(
@@ -271,7 +292,7 @@ def quantiles_with_stats(
     within = "_d2 - _d1 * _d1 / _bm"
     between = f"_bm * pow(CAST(shiftleft(_b, {bucket_bits}) AS double) - CAST(_s AS double) / _m + _d1 / _bm, 2)"
     hist = hist.selectExpr("*", f"sum(IF(_bm > 0, {within} + {between}, NULL)) {group} AS _dev")
-    out = _values_at_ranks(counts, hist, keys, probs, names, vtype, ["_n", "_m", "_s", "_dev", "_lo", "_top"])
+    out = _values_at_ranks(counts, hist, keys, _ranks(probs), names, vtype, ["_n", "_m", "_s", "_dev", "_lo", "_top"])
     return out.select(
         *keys,
         "_n",

@@ -406,3 +406,52 @@ r4 AS (
                     employment_type, remote_ratio, company_size) AS n) FROM r3 WHERE n < 5)
 SELECT * EXCLUDE (n) FROM (FROM r1 UNION ALL FROM r2 UNION ALL FROM r3 UNION ALL FROM r4) WHERE n >= 5
 """
+
+SALARY_AT_CONTEMPORARY_RATE = """
+WITH days AS (
+  SELECT salary_currency, submitted_at::DATE AS day, quantile_disc(salary_in_usd / salary, 0.5) AS rate
+  FROM pay_reports WHERE salary > 0 AND salary_in_usd > 0 GROUP BY ALL)
+SELECT r.report_id, r.submitted_at, r.received_at, r.salary, r.salary_currency, r.salary_in_usd, d.day AS rate_day,
+       d.rate AS usd_per_unit, r.salary * d.rate AS usd_at_rate
+FROM pay_reports r ASOF LEFT JOIN days d ON r.salary_currency = d.salary_currency AND r.submitted_at::DATE > d.day
+"""
+
+MEDIAN_PAY_INTERVALS = f"""
+WITH ranked AS (
+  SELECT experience_level, salary_in_usd AS s, row_number() OVER (PARTITION BY experience_level ORDER BY salary_in_usd) AS r,
+         count(*) OVER (PARTITION BY experience_level) AS n
+  FROM ({LATEST_REPORT_VERSIONS}) WHERE salary_in_usd IS NOT NULL)
+SELECT experience_level, n, max(s) FILTER (r = ceil(n / 2)) AS median,
+       max(s) FILTER (r = greatest(floor(n / 2 - 0.98 * sqrt(n)), 1)) AS low,
+       max(s) FILTER (r = least(ceil(n / 2 + 0.98 * sqrt(n)), n)) AS high
+FROM ranked GROUP BY experience_level, n
+"""
+
+TITLE_TURNOVER_BY_MONTH = """
+WITH titles AS (SELECT DISTINCT date_trunc('month', submitted_at)::DATE AS month, job_title FROM pay_reports WHERE job_title IS NOT NULL),
+turns AS (
+  SELECT coalesce(a.month, (b.month + INTERVAL 1 MONTH)::DATE) AS month, a.job_title AS now, b.job_title AS before
+  FROM titles a FULL JOIN titles b ON a.job_title = b.job_title AND a.month = b.month + INTERVAL 1 MONTH)
+SELECT month, count(*) FILTER (now IS NOT NULL AND before IS NOT NULL) AS stayed, count(*) FILTER (before IS NULL) AS appeared,
+       count(*) FILTER (now IS NULL) AS vanished
+FROM turns WHERE month IN (SELECT month FROM titles) GROUP BY month
+"""
+
+_VERSION_ROWS = f"""
+SELECT *, lead(received_at) OVER (PARTITION BY report_id ORDER BY received_at) AS replaced,
+       date_trunc('month', submitted_at)::DATE AS month, date_trunc('month', submitted_at) + INTERVAL 1 MONTH AS month_end
+FROM (SELECT * FROM pay_reports
+      QUALIFY row_number() OVER (PARTITION BY report_id, received_at
+                                 ORDER BY {_OTHER_COLUMNS.replace(",", " DESC NULLS LAST,")} DESC NULLS LAST) = 1)
+"""
+
+PUBLISHED_FIGURE_REVISIONS = f"""
+WITH marked AS (
+  SELECT month, experience_level, salary_in_usd AS s, replaced IS NULL AS final,
+         received_at < month_end AND (replaced IS NULL OR replaced >= month_end) AS first
+  FROM ({_VERSION_ROWS}))
+SELECT month, experience_level, count(s) FILTER (first) AS first_n, avg(s) FILTER (first) AS first_mean,
+       quantile_disc(s, 0.5) FILTER (first) AS first_median, count(s) FILTER (final) AS final_n,
+       avg(s) FILTER (final) AS final_mean, quantile_disc(s, 0.5) FILTER (final) AS final_median
+FROM marked WHERE first OR final GROUP BY month, experience_level
+"""

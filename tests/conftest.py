@@ -1,4 +1,5 @@
 import os
+import random
 import sys
 
 import pytest
@@ -16,6 +17,11 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def rng():
+    return random.Random(7)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return os.environ["TEST_DATA_DIR"]
