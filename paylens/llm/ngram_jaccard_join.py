@@ -26,8 +26,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from paylens.llm.parcels import PARCEL, changes, dealt, find, opened, replies
 from paylens.llm.similarity_trie import components_of_similar_sets
 from paylens.llm.word_arrays import mix, shingle_sets, slices
 from paylens.operators.components import connected_components
@@ -230,51 +230,65 @@ def _summed(table: pa.Table) -> pa.Table:
 
 
 def _ties(sets: DataFrame, percent: int, bucket_members: int) -> DataFrame:
-    """Edges (a, b) that connect every two sets that may link."""
-    size = F.length("members") / 8
-    total = sets.agg(F.sum(size)).first()[0] or 0
-    buckets = int(total) // bucket_members + 1
+    """Edges (a, b) that connect every two sets that may link.
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held = [np.frombuffer(m, np.uint64) for m in batch["members"].to_pylist()]
-            if held:
-                owners = np.repeat(batch["set_id"].to_numpy(), [len(m) for m in held])
-                yield _packed(_by_bucket(np.concatenate(held), owners, buckets))
-
-    def hubs(table: pa.Table) -> pa.Table:
-        """Per set: how many members have ``holders`` holders of which ``hub`` is the first."""
-        members, owners = _unpacked(table)
-        first = np.flatnonzero(np.concatenate(([True], members[1:] != members[:-1])))
-        holders = np.diff(np.append(first, len(members)))
-        hub = np.repeat(owners[first], holders)
-        # Powers of two are order enough and leave few rows for a group of near copies.
-        holders = np.repeat(np.frexp(holders - 1)[1], holders)
-        shared = holders > 0
-        keys = pa.table({"set_id": owners[shared], "holders": holders[shared], "hub": hub[shared]})
-        return keys.group_by(["set_id", "holders", "hub"]).aggregate([([], "count_all")]).rename_columns(
-            ["set_id", "holders", "hub", "members"]
-        )
-
-    shared = (
-        sets.mapInArrow(deal, _DEALT)
-        .groupBy("bucket")
-        .applyInArrow(hubs, "set_id long, holders int, hub long, members long")
-        .groupBy("set_id", "holders", "hub")
-        .agg(F.sum("members").alias("members"))
-        .join(sets.select("set_id", size.cast("long").alias("n")), "set_id")
-    )
-    # Members with equal holders and hub enter the rare quarter together.
-    order = Window.partitionBy("set_id").orderBy("holders", "hub")
-    before = F.sum("members").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    alone = F.col("n") - F.sum("members").over(Window.partitionBy("set_id"))
-    missing = F.col("n") - F.ceil(F.col("n") * percent / 100)
-    return (
-        shared.withColumn("place", F.coalesce(before, F.lit(0)) + alone)
-        .where(F.col("place") <= missing)
-        .where("set_id <> hub")
-        .select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
-    )
+    Sets are handled in groups. A group sends each of its members once, with the number and the
+    smallest of its holders there, and learns the same about the holders of all groups.
+    """
+    total = sets.agg(F.sum(F.length("members") / 8)).first()[0] or 0
+    groups = 4 * int(total) // bucket_members + 1
+    grouped = sets.select(F.pmod(F.xxhash64("set_id"), F.lit(groups)).alias("to"), "set_id", "members")
+
+    def send(table: pa.Table) -> pa.Table:
+        members, owners, _ = _holders(table)
+        first = np.flatnonzero(changes(members))
+        keys, holders = members[first], np.diff(np.append(first, len(members)))
+        return dealt(groups, table["to"][0].as_py(), mix(keys), {"members": keys, "hub": owners[first], "holders": holders})
+
+    def answer(parcels: pa.Table) -> pa.Table:
+        got = opened(parcels)
+        members, at = np.unique(got["members"], return_inverse=True)
+        holders, hub = np.bincount(at, got["holders"], len(members)), np.full(len(members), np.iinfo(np.int64).max)
+        np.minimum.at(hub, at, got["hub"])
+        # Powers of two are order enough.
+        rarity = np.frexp(holders - 1)[1].astype(np.int8)
+        shared = rarity[at] > 0
+        return replies(got["sender"][shared], {"members": got["members"][shared], "hub": hub[at][shared], "rarity": rarity[at][shared]})
+
+    def tie(table: pa.Table, parcels: pa.Table) -> pa.Table:
+        """The hubs of each set's rare quarter. Members with equal rarity and hub enter together."""
+        got = opened(parcels)
+        none = pa.array([], pa.int64())
+        if not len(table) or not got:
+            return pa.table({"a": none, "b": none})
+        members, owners, sizes = _holders(table)
+        order = np.argsort(got["members"])
+        found = find(got["members"][order], members)
+        owners, found = owners[found >= 0], order[found[found >= 0]]
+        rarity, hub = got["rarity"][found], got["hub"][found]
+        order = np.lexsort((hub, rarity, owners))
+        owners, rarity, hub = owners[order], rarity[order], hub[order]
+        first = np.flatnonzero(changes(owners) | changes(rarity) | changes(hub))
+        start = np.flatnonzero(changes(owners))
+        of_set = np.searchsorted(start, first, "right") - 1
+        shared = np.diff(np.append(start, len(owners)))
+        n = sizes[0][np.searchsorted(sizes[1], owners[start])]
+        place = first - start[of_set] + (n - shared)[of_set]
+        rare = (place <= (n * (100 - percent) // 100)[of_set]) & (owners[first] != hub[first])
+        return pa.table({"a": pa.array(owners[first][rare]), "b": pa.array(hub[first][rare])})
+
+    answers = grouped.groupBy("to").applyInArrow(lambda table: send(table), PARCEL).groupBy("to").applyInArrow(lambda parcels: answer(parcels), PARCEL)
+    return grouped.groupBy("to").cogroup(answers.groupBy("to")).applyInArrow(lambda table, parcels: tie(table, parcels), "a long, b long")
+
+
+def _holders(table: pa.Table) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """Members and the sets that hold them, ordered by both; the sizes of sets and their ids."""
+    held, names = [np.frombuffer(m.as_py(), np.uint64) for m in table["members"]], table["set_id"].to_numpy()
+    sizes = np.array([len(m) for m in held], np.int64)
+    members, owners = np.concatenate(held), np.repeat(names, sizes)
+    order = np.lexsort((owners, members))
+    by_name = np.argsort(names)
+    return members[order], owners[order], (sizes[by_name], names[by_name])
 
 
 def _joined(percent: int):

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paylens.llm.parcels import PARCEL, changes, counted, dealt, find, opened, parcels_of, replies
 from paylens.llm.suffix_automaton import SuffixAutomaton
 from paylens.llm.word_arrays import WORDS_BY_SPACE, mix, word_hashes
 from paylens.session import ship_package
@@ -65,11 +66,10 @@ def without_repeated_passages(
         F.struct(*carry).alias("row"),
     )
     pieces = _Pieces(window, shards, most_pieces)
-    parcel = "to long, sender long, content binary"
-    keys = rows.groupBy("to").applyInArrow(lambda got: pieces.send_keys(got), parcel)
-    shared = keys.groupBy("to").applyInArrow(lambda got: pieces.find_shared_keys(got), parcel)
-    sent = rows.groupBy("to").cogroup(shared.groupBy("to")).applyInArrow(lambda docs, got: pieces.send_pieces(docs, got), parcel)
-    known = sent.groupBy("to").applyInArrow(lambda got: pieces.find_earlier(got), parcel)
+    keys = rows.groupBy("to").applyInArrow(lambda got: pieces.send_keys(got), PARCEL)
+    shared = keys.groupBy("to").applyInArrow(lambda got: pieces.find_shared_keys(got), PARCEL)
+    sent = rows.groupBy("to").cogroup(shared.groupBy("to")).applyInArrow(lambda docs, got: pieces.send_pieces(docs, got), PARCEL)
+    known = sent.groupBy("to").applyInArrow(lambda got: pieces.find_earlier(got), PARCEL)
     more = StructType.fromDDL("n_words long, kept string, spans array<struct<start:int,end:int>>")
     result = StructType([rows.schema["row"], *more])
     found = rows.groupBy("to").cogroup(known.groupBy("to")).applyInArrow(lambda docs, got: pieces.remove(docs, got), result)
@@ -126,38 +126,38 @@ class _Pieces:
         ids = docs["id"].to_numpy()[split.row]
         order = np.lexsort((split.names, split.keys))
         keys, names, ids = split.keys[order], split.names[order], ids[order]
-        new = _changes(keys)
+        new = changes(keys)
         starts = np.flatnonzero(new)
         if not len(starts):
-            return _parcels([])
+            return parcels_of([])
         several = np.minimum.reduceat(ids, starts) < np.maximum.reduceat(ids, starts)
-        pieces = np.add.reduceat((new | _changes(names)).astype(np.int64), starts)
-        return self._dealt(docs["to"][0].as_py(), keys[starts], {"keys": keys[starts], "pieces": pieces.astype(np.int32), "several": several})
+        pieces = np.add.reduceat((new | changes(names)).astype(np.int64), starts)
+        return dealt(self.shards, docs["to"][0].as_py(), keys[starts], {"keys": keys[starts], "pieces": pieces.astype(np.int32), "several": several})
 
     def find_shared_keys(self, parcels: pa.Table) -> pa.Table:
         """Tell each group which of its keys several documents hold, and which are common."""
-        got = _opened(parcels)
+        got = opened(parcels)
         keys, at = np.unique(got["keys"], return_inverse=True)
         holders = np.bincount(at, 1 + got["several"], len(keys))
         common = np.bincount(at, got["pieces"], len(keys)) > self.most_pieces
         reply = holders[at] > 1
-        return _replies(got["sender"][reply], {"keys": got["keys"][reply], "common": common[at][reply]})
+        return replies(got["sender"][reply], {"keys": got["keys"][reply], "common": common[at][reply]})
 
     def send_pieces(self, docs: pa.Table, parcels: pa.Table) -> pa.Table:
         """Each different piece with a shared key, and the first document of the group with it.
 
         Windows of common keys go out one by one, to a shard that follows from all their words.
         """
-        got = _opened(parcels)
+        got = opened(parcels)
         if not len(docs) or not got:
-            return _parcels([])
+            return parcels_of([])
         split = _Split(docs["text"], self.window)
         ids = docs["id"].to_numpy()
         order = np.argsort(got["keys"])
-        found = _find(got["keys"][order], split.keys)
+        found = find(got["keys"][order], split.keys)
         common = (found >= 0) & got["common"][order][found]
         whole = (found >= 0) & ~common
-        single = np.repeat(split.first[common], split.windows[common]) + _counted(split.windows[common])
+        single = np.repeat(split.first[common], split.windows[common]) + counted(split.windows[common])
         names = np.concatenate((split.names[whole], split.name(single, self.window)))
         keys = np.concatenate((split.keys[whole], names[whole.sum() :]))
         first = np.concatenate((split.first[whole], single))
@@ -165,16 +165,16 @@ class _Pieces:
         # A window that is its own key needs no words: all with its name are equal.
         length = np.concatenate((split.windows[whole] + self.window - 1, np.zeros(len(single), np.int64)))
         order = np.lexsort((owner, names))
-        order = order[_changes(names[order])]
+        order = order[changes(names[order])]
         length, first = length[order], first[order]
-        words = split.words[np.repeat(first, length) + _counted(length)]
+        words = split.words[np.repeat(first, length) + counted(length)]
         columns = {"keys": keys[order], "names": names[order], "owner": owner[order], "length": length.astype(np.uint16)}
-        return self._dealt(docs["to"][0].as_py(), keys[order], columns, words)
+        return dealt(self.shards, docs["to"][0].as_py(), keys[order], columns, words)
 
     def find_earlier(self, parcels: pa.Table) -> pa.Table:
         """Tell each group, for every piece it sent, the first document that holds the piece
         and which of its windows stand in still earlier documents."""
-        got = _opened(parcels)
+        got = opened(parcels)
         names, at, back = np.unique(got["names"], return_index=True, return_inverse=True)
         owner = np.full(len(names), _NO_ID)
         np.minimum.at(owner, back, got["owner"])
@@ -182,13 +182,13 @@ class _Pieces:
         ends = np.cumsum(got["length"], dtype=np.int64)[at]
         keys, length = got["keys"][at], got["length"][at].astype(np.int64)
         order = np.lexsort((owner, keys))
-        edges = np.append(np.flatnonzero(_changes(keys[order])), len(order))
+        edges = np.append(np.flatnonzero(changes(keys[order])), len(order))
         for a, b in zip(edges[:-1], edges[1:], strict=True):
             if b - a > 1:
                 mine = order[a:b]
                 texts = [got["words"][ends[i] - length[i] : ends[i]].tolist() for i in mine]
                 earlier[mine] = self._stream(texts, owner[mine].tolist())
-        return _replies(got["sender"], {"names": got["names"], "owner": owner[back], "earlier": earlier[back]})
+        return replies(got["sender"], {"names": got["names"], "owner": owner[back], "earlier": earlier[back]})
 
     def _stream(self, texts: list[list[int]], owners: list[int]) -> list[int]:
         """For each text, in the order of owners, a bit per window that an earlier owner has."""
@@ -208,7 +208,7 @@ class _Pieces:
     def remove(self, docs: pa.Table, parcels: pa.Table) -> pa.Table:
         """Drop the words of windows that documents with a smaller id hold."""
         split = _Split(docs["text"], self.window)
-        ids, got = docs["id"].to_numpy(), _opened(parcels)
+        ids, got = docs["id"].to_numpy(), opened(parcels)
         marks = np.zeros(len(split.words) + 1, np.int64)
         if got:
             order = np.argsort(got["names"])
@@ -219,12 +219,12 @@ class _Pieces:
                 (split.first, split.windows, split.names),
                 (single, np.ones(len(single), np.int64), split.name(single, self.window)),
             ):
-                found = _find(names, name)
+                found = find(names, name)
                 hit = found >= 0
                 first, windows, found = first[hit], windows[hit], found[hit]
                 mine = ids[row[first]]
                 bits = np.where(mine > owner[found], np.uint32(0xFFFFFFFF), np.where(mine == owner[found], earlier[found], np.uint32(0)))
-                number = _counted(windows)
+                number = counted(windows)
                 repeated = (np.repeat(bits, windows) >> number.astype(np.uint32)) & 1 == 1
                 start = (np.repeat(first, windows) + number)[repeated]
                 np.add.at(marks, start, 1)
@@ -240,80 +240,3 @@ class _Pieces:
             spans.append([{"start": start, "end": end} for start, end in turns])
         span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         return pa.table({"row": docs["row"], "n_words": pa.array(np.diff(split.at), pa.int64()), "kept": kept, "spans": pa.array(spans, span)})
-
-    def _dealt(self, sender: int, keys: np.ndarray, columns: dict[str, np.ndarray], words: np.ndarray | None = None) -> pa.Table:
-        """One parcel per reference shard; ``words`` follow the column ``length``."""
-        shard = (keys % np.uint64(self.shards)).astype(np.int64)
-        order = np.argsort(shard, kind="stable")
-        edges = np.append(np.flatnonzero(_changes(shard[order])), len(order))
-        if words is not None:
-            ends = np.cumsum(columns["length"], dtype=np.int64)
-        out = []
-        for a, b in zip(edges[:-1], edges[1:], strict=True):
-            mine = order[a:b]
-            content = {name: values[mine] for name, values in columns.items()}
-            if words is not None:
-                length = columns["length"][mine].astype(np.int64)
-                content["words"] = words[np.repeat(ends[mine] - length, length) + _counted(length)]
-            out.append((int(shard[mine[0]]), sender, content))
-        return _parcels(out)
-
-
-def _changes(values: np.ndarray) -> np.ndarray:
-    """Whether each of the sorted ``values`` differs from the one before it."""
-    out = np.ones(len(values), bool)
-    out[1:] = values[1:] != values[:-1]
-    return out
-
-
-def _counted(lengths: np.ndarray) -> np.ndarray:
-    """0 to length - 1 for each length, one after another."""
-    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-
-
-def _find(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Places of ``wanted`` in the sorted ``known``, -1 where missing."""
-    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-    return np.where(known[at] == wanted, at, -1)
-
-
-_TYPES = {
-    "keys": np.uint64, "names": np.uint64, "words": np.uint64, "owner": np.int64, "pieces": np.int32,
-    "several": np.bool_, "common": np.bool_, "length": np.uint16, "earlier": np.uint32,
-}
-
-
-def _parcels(content: list[tuple[int, int, dict[str, np.ndarray]]]) -> pa.Table:
-    """(to, sender, content): arrays one after another, each behind its name and size."""
-    packed = [b"".join(f"{name} {v.nbytes} ".encode() + v.tobytes() for name, v in c.items()) for _, _, c in content]
-    return pa.table(
-        {
-            "to": pa.array([to for to, _, _ in content], pa.int64()),
-            "sender": pa.array([sender for _, sender, _ in content], pa.int64()),
-            "content": pa.array(packed, pa.binary()),
-        }
-    )
-
-
-def _opened(parcels: pa.Table) -> dict[str, np.ndarray]:
-    """The arrays of all parcels joined, and ``sender`` for each entry of the first one."""
-    parts: dict[str, list[np.ndarray]] = {}
-    for sender, content in zip(parcels["sender"].to_pylist(), parcels["content"], strict=True):
-        data, at = content.as_py(), 0
-        for number in range(len(_TYPES)):
-            if at == len(data):
-                break
-            name, size, _ = data[at : at + 40].split(b" ", 2)
-            at += len(name) + len(size) + 2
-            values = np.frombuffer(data[at : at + int(size)], _TYPES[name.decode()])
-            at += int(size)
-            parts.setdefault(name.decode(), []).append(values)
-            if number == 0:
-                parts.setdefault("sender", []).append(np.full(len(values), sender))
-    return {name: np.concatenate(values) for name, values in parts.items()}
-
-
-def _replies(senders: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Table:
-    order = np.argsort(senders, kind="stable")
-    edges = np.append(np.flatnonzero(_changes(senders[order])), len(order))
-    return _parcels([(int(senders[order[a]]), -1, {n: v[order[a:b]] for n, v in columns.items()}) for a, b in zip(edges[:-1], edges[1:], strict=True)])

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from paylens.llm.parcels import find
+
 
 def components_of_similar_sets(sets: list[np.ndarray], percent: int = 75) -> np.ndarray:
     """Label every set with the smallest index it reaches over links.
@@ -12,10 +14,11 @@ def components_of_similar_sets(sets: list[np.ndarray], percent: int = 75) -> np.
 
     Every set is written in one global order of its members, frequent members first, so
     that similar sets share long beginnings. The sorted sets are a prefix tree: a node is
-    a run of sets with the same beginning. The walk carries down, for every set of the
-    block, how much of the node's beginning it holds, so a shared beginning is counted
-    once for all sets below it. A subtree is left as soon as its longest remaining length
-    cannot bring any other set to the overlap that a link needs.
+    a run of sets with the same beginning. The walk carries down how much of the node's
+    beginning other sets hold, so a shared beginning is counted once for all sets below it.
+    A set is no longer carried once the longest remaining length below the node cannot bring
+    it to the overlap that a link needs, and a subtree is left when none remains. Most sets
+    cannot lack one more member; those are looked up among the holders of the next one.
     """
     count = len(sets)
     sizes = np.array([len(s) for s in sets], np.int64)
@@ -34,42 +37,59 @@ def components_of_similar_sets(sets: list[np.ndarray], percent: int = 75) -> np.
     paths = np.split(member, np.cumsum(sizes)[:-1])
     leaves = sorted(range(count), key=lambda i: paths[i].astype(">u4").tobytes())
 
-    def counted(overlap: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-        """``overlap`` plus, for every set, how many of the consecutive ``ranks`` it holds."""
+    def root(i: int) -> int:
+        """The smallest index that ``i`` is known to reach."""
+        while labels[i] != i:
+            labels[i] = i = labels[labels[i]]
+        return i
+
+    place = np.full(count, -1)  # of the sets that are carried, among them
+
+    def held(others: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """How many of the ``ranks`` each of ``others`` holds."""
         starts, lengths = holders_at[ranks], holders_at[ranks + 1] - holders_at[ranks]
         places = np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
-        return overlap + np.bincount(holders[places], minlength=count)
+        place[others] = np.arange(len(others))
+        found = place[holders[places]]
+        place[others] = -1
+        return np.bincount(found[found >= 0], minlength=len(others))
 
-    # (first leaf, end leaf, members consumed, overlap of every set with them)
-    waiting = [(0, count, 0, np.zeros(count, np.int64))]
+    # (first leaf, end leaf, members consumed, sets that may link below, their overlap so far,
+    # and which of them may link even if they lack the next member)
+    waiting = [(0, count, 0, labels.copy(), np.zeros(count, np.int64), labels.copy())]
     while waiting:
-        low, high, depth, overlap = waiting.pop()
+        low, high, depth, others, overlap, free = waiting.pop()
+        if len(free) < len(others):
+            following = paths[leaves[low]][depth]
+            having = find(others, holders[holders_at[following] : holders_at[following + 1]])
+            carried = np.union1d(free, having[having >= 0])
+            others, overlap = others[carried], overlap[carried]
         below = sizes[leaves[low:high]]
         possible = overlap + (below.max() - depth)
-        alive = (100 + percent) * possible >= percent * (sizes + below.min())
-        if high - low == 1:
-            alive[leaves[low]] = False
-        if not alive.any():
+        alive = (100 + percent) * possible >= percent * (sizes[others] + below.min())
+        others, overlap = others[alive], overlap[alive]
+        if not len(others) or (high - low == 1 and len(others) == 1 and others[0] == leaves[low]):
             continue
         first, last = paths[leaves[low]], paths[leaves[high - 1]]
         shared = min(len(first), len(last))
         differs = np.flatnonzero(first[depth:shared] != last[depth:shared])
         end = depth + int(differs[0]) if len(differs) else shared
         if end > depth:
-            overlap = counted(overlap, first[depth:end])
+            overlap = overlap + held(others, first[depth:end])
         split = low
         while split < high and len(paths[leaves[split]]) == end:
             here = leaves[split]
-            linked = (100 + percent) * overlap >= percent * (sizes + sizes[here])
-            linked[here] = True
-            joined = np.unique(labels[linked])
-            if len(joined) > 1:
-                labels[np.isin(labels, joined)] = joined[0]
+            linked = others[(100 + percent) * overlap >= percent * (sizes[others] + sizes[here])]
+            for other in linked.tolist():
+                a, b = root(here), root(other)
+                labels[max(a, b)] = min(a, b)
             split += 1
         if split < high:
             following = np.array([paths[i][end] for i in leaves[split:high]])
             cuts = [split, *(split + 1 + np.flatnonzero(following[1:] != following[:-1])).tolist(), high]
             # The largest child is walked last, so few overlaps wait at a time.
             children = sorted(zip(cuts[:-1], cuts[1:], strict=True), key=lambda c: c[0] - c[1])
-            waiting += [(a, b, end, overlap) for a, b in children]
-    return labels
+            below = sizes[leaves[split:high]]
+            free = np.flatnonzero((100 + percent) * (overlap + below.max() - end - 1) >= percent * (sizes[others] + below.min()))
+            waiting += [(a, b, end, others, overlap, free) for a, b in children]
+    return np.array([root(i) for i in range(count)])
