@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from paylens.session import ship_package
+from paylens.session import checkpoint_root, ship_package
 
 _BITS = 32
 
@@ -45,7 +45,7 @@ def nearest_neighbours(
     rows that repeat an id, none is a candidate for that id.
 
     Each shard of ``shard_rows`` vectors has a forest of its own, so no task holds more.
-    Queries are broadcast in blocks of at most ``block_queries``. ``matches`` is the part
+    Queries are broadcast in blocks of at most ``block_queries``, one block at a time. ``matches`` is the part
     of a shard that prefixes have to cover, summed over trees and divided by their number
     to the power of one half: the higher, the better and slower. Of small shards the ``k``
     nearest are a large part, so prefixes cover at least ``50 * k`` over all trees.
@@ -62,14 +62,20 @@ def nearest_neighbours(
     rows = rows.where(F.size("v") == usual.n)
     shards = rows.select("id", "v").repartition(-(-usual.rows // shard_rows))
     blocks = -(-usual.queries // block_queries) or 1
+    checkpoint_root(spark)
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     found = None
     for block in range(blocks):
         asked = rows.where("asks").where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).select("id", "v").distinct().toArrow()
         queries = spark.sparkContext.broadcast((asked["id"].to_numpy(), _matrix(asked["v"].combine_chunks(), usual.n)))
         part = shards.mapInArrow(_search(queries, usual.n, k, trees, matches, shard_rows), schema)
+        part = part.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        if blocks > 1:
+            # The answers are kept and the queries let go before the next block is gathered.
+            part = part.checkpoint()
+            queries.destroy()
         found = part if found is None else found.union(part)
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return found
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -40,9 +41,11 @@ def write_archives(pages: DataFrame, folder: str, date: str, least_revisit: int
     checkpoint_root(pages.sparkSession)
     body = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), body.alias("payload"))
-    rows = rows.withColumn("digest", F.when(F.length("payload") >= least_revisit, F.sha1("payload")))
+    # Short payloads refer to nothing. Names of their own spread them over the join's tasks.
+    digest = F.when(F.length("payload") >= least_revisit, F.sha1("payload")).otherwise(F.concat_ws(" ", F.lit("page"), "page_id"))
+    rows = rows.withColumn("digest", digest)
     stored = (
-        rows.where("digest is not null").groupBy("digest").agg(F.max("page_id").alias("stored"), F.count("*").alias("n")).where("n > 1").drop("n")
+        rows.where(F.length("payload") >= least_revisit).groupBy("digest").agg(F.max("page_id").alias("stored"), F.count("*").alias("n")).where("n > 1").drop("n")
     )
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("stored")), F.col("stored"))
     rows = rows.join(stored, "digest", "left").select("page_id", "url", "payload", refers.alias("refers_to"))
@@ -119,6 +122,10 @@ def _members(stream: BinaryIO) -> Iterator[Iterator[bytes]]:
 def read_records(stream: BinaryIO, with_payload: bool = False) -> Iterator[dict]:
     """The records of an archive, checked for length and digests as they are read.
 
+    Reads records of every type from any WARC file with one gzip member per record. Digests
+    are optional; those of a kind that ``hashlib`` knows are verified. Where the block is an
+    HTTP message, the payload is what follows its header, otherwise the whole block.
+
     Holds one chunk at a time, or one payload if asked for. Raises ValueError for a
     damaged record.
     """
@@ -127,13 +134,12 @@ def read_records(stream: BinaryIO, with_payload: bool = False) -> Iterator[dict]
         while b"\r\n\r\n" not in data:
             data += next(member, b"") or _damaged("no end of the header")
         head, data = data.split(b"\r\n\r\n", 1)
-        version, *lines = head.decode().split("\r\n")
-        fields = dict(line.split(": ", 1) for line in lines)
-        if not version.startswith("WARC/"):
-            _damaged("no WARC header")
-        rest, block, payload, kept = int(fields["Content-Length"]), hashlib.sha1(), hashlib.sha1(), []
-        before, length = b"", 0  # the HTTP header, until its end is found
-        inside = False
+        fields = _fields(head.decode("utf-8", "replace"))
+        revisit = fields.get("warc-type") == "revisit"
+        block, payload = _Digest(fields.get("warc-block-digest")), _Digest(fields.get("warc-payload-digest"))
+        rest, kept = int(fields.get("content-length") or _damaged("no Content-Length")), []
+        inside = not fields.get("content-type", "").replace(" ", "").startswith("application/http")
+        before = b""  # the HTTP header, until its end is found
         while rest:
             data = data or next(member, b"") or _damaged("the record is shorter than its Content-Length")
             part, data = data[:rest], data[rest:]
@@ -145,31 +151,77 @@ def read_records(stream: BinaryIO, with_payload: bool = False) -> Iterator[dict]
                     continue
                 part, inside = before.split(b"\r\n\r\n", 1)[1], True
             payload.update(part)
-            length += len(part)
             if with_payload:
                 kept.append(part)
         if data + b"".join(member) != b"\r\n\r\n":
             _damaged("the record is longer than its Content-Length")
-        hexadecimal = lambda name: base64.b32decode(fields[name].removeprefix("sha1:")).hex()
-        if hexadecimal("WARC-Block-Digest") != block.hexdigest():
+        if not block.holds():
             _damaged("the block digest differs")
-        revisit = fields["WARC-Type"] == "revisit"
-        if not revisit and (hexadecimal("WARC-Payload-Digest"), int(fields["WARC-Payload-Length"])) != (payload.hexdigest(), length):
+        length = fields.get("warc-payload-length")
+        if not revisit and not (payload.holds() and int(length or payload.length) == payload.length):
             _damaged("the payload digest differs")
         yield {
-            "page_id": _page(fields["WARC-Record-ID"]),
-            "payload_bytes": int(fields["WARC-Payload-Length"]),
-            "payload_digest": hexadecimal("WARC-Payload-Digest"),
-            "record_type": fields["WARC-Type"],
-            "refers_to": _page(fields.get("WARC-Refers-To", "")),
-            "url": fields.get("WARC-Target-URI"),
+            "page_id": _page(fields.get("warc-record-id")),
+            "payload_bytes": (int(length) if length else None) if revisit else payload.length,
+            "payload_digest": payload.stated_sha1 if revisit else payload.sha1.hexdigest(),
+            "record_type": fields.get("warc-type"),
+            "refers_to": _page(fields.get("warc-refers-to")),
+            "url": fields.get("warc-target-uri"),
+            "record_id": fields.get("warc-record-id"),
+            "refers_to_record": fields.get("warc-refers-to"),
             "payload": b"".join(kept) if with_payload and not revisit else None,
         }
 
 
-def _page(name: str) -> int | None:
-    number = name.removeprefix("<urn:page:").removesuffix(">")
-    return int(number) if number else None
+def _fields(head: str) -> dict[str, str]:
+    """A record's named fields; names in lower case, continued lines joined."""
+    version, *lines = head.split("\r\n")
+    if not version.startswith("WARC/"):
+        _damaged("no WARC header")
+    fields, name = {}, ""
+    for line in lines:
+        if line[:1] in (" ", "\t"):
+            fields[name] = f"{fields[name]} {line.strip()}".strip()
+        else:
+            name, _, value = line.partition(":")
+            name = name.strip().lower()
+            fields[name] = value.strip()
+    return fields
+
+
+class _Digest:
+    """Length and SHA-1 of data that pass by, and whether they have the digest ``stated``."""
+
+    def __init__(self, stated: str | None) -> None:
+        self.length, self.sha1 = 0, hashlib.sha1()
+        kind, _, self.stated = (stated or "").partition(":")
+        kind = kind.lower().replace("-", "")
+        self.other = hashlib.new(kind) if kind in hashlib.algorithms_guaranteed and not kind.startswith("shake") else None
+        self.stated_sha1 = self._hexadecimal() if kind == "sha1" else None
+
+    def update(self, data: bytes) -> None:
+        self.length += len(data)
+        self.sha1.update(data)
+        if self.other:
+            self.other.update(data)
+
+    def holds(self) -> bool:
+        return self.other is None or self._hexadecimal() == self.other.hexdigest()
+
+    def _hexadecimal(self) -> str:
+        """Digests are stated in hexadecimal or in base 32."""
+        if len(self.stated) == 2 * self.other.digest_size:
+            return self.stated.lower()
+        try:
+            return base64.b32decode(self.stated.upper() + "=" * (-len(self.stated) % 8)).hex()
+        except ValueError:
+            return self.stated
+
+
+def _page(name: str | None) -> int | None:
+    """The page_id that a record of ours is named after."""
+    number = (name or "").removeprefix("<urn:page:").removesuffix(">")
+    return int(number) if re.fullmatch(r"-?\d+", number) else None
 
 
 def _damaged(what: str) -> bytes:
@@ -177,9 +229,16 @@ def _damaged(what: str) -> bytes:
 
 
 def read_archives(spark: SparkSession, archives: DataFrame, with_payload: bool = False) -> DataFrame:
-    """The records of all ``archives`` (path), one task reading an archive at a time."""
+    """The records of all ``archives`` (path), one task reading an archive at a time.
+
+    ``page_id`` and ``refers_to`` are NULL in archives of other origin; their records are told
+    apart by ``record_id`` and ``refers_to_record``.
+    """
     ship_package(spark)
-    schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, payload binary"
+    schema = (
+        "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, record_id string, "
+        "refers_to_record string, payload binary"
+    )
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,6 +266,8 @@ _ARROW = pa.schema(
         ("record_type", pa.string()),
         ("refers_to", pa.int64()),
         ("url", pa.string()),
+        ("record_id", pa.string()),
+        ("refers_to_record", pa.string()),
         ("payload", pa.binary()),
     ]
 )
