@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from paylens.operators.aggregates import group_stats
 from paylens.plans import comparisons, curation, end_to_end, models, periods, quality, rates, report, robust, salaries, sql, titles
+from paylens.schema import SURVEY_COLUMNS
 from paylens.session import work_dir
 from paylens.sources import archives as archive_source
-from paylens.sources import ingest, tables
+from paylens.sources import export, ingest, survey_csv, tables
 from paylens.sources.tables import read_parquet_table
 
 
@@ -357,6 +358,12 @@ def _load_result(spark: SparkSession, load: ingest.TableLoad) -> DataFrame:
     )
 
 
+def survey_delivery_export(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Write all reports as zipped CSV deliveries and return the rows read back from them."""
+    written = export.write_deliveries(reports(spark, tables_dir), folder or work_dir(spark, "deliveries"))
+    return survey_csv.split(survey_csv.parse_archives(written))[0].select(*SURVEY_COLUMNS)
+
+
 def csv_table_load(spark: SparkSession, tables_dir: str, table_name: str | None = None) -> DataFrame:
     """Land, parse and load the deliveries into a new catalog table; one summary row."""
     root = work_dir(spark, "tables")
@@ -479,6 +486,16 @@ def salary_quantiles_any_period(spark: SparkSession, tables_dir: str, summaries_
     return periods.quartiles_of_periods(summaries, periods.years_to_each_month(summaries))
 
 
+def same_mix_yearly_means(spark: SparkSession, tables_dir: str, unmet_path: str | None = None) -> DataFrame:
+    """Mean pay per year as if every year had the first year's mix of levels, sizes and countries.
+
+    Shares that a year cannot meet are written as JSON.
+    """
+    means, unmet = periods.same_mix_means(clean_survey_table(spark, tables_dir))
+    unmet.write.json(unmet_path or work_dir(spark, "unmet-shares"))
+    return means
+
+
 def title_turnover_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job titles that stay, appear and vanish from month to month."""
     return periods.title_turnover(reports(spark, tables_dir))

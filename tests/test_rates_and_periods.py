@@ -3,14 +3,15 @@
 import datetime as dt
 import math
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from paylens import jobs
 from paylens.plans import periods, rates
-from paylens.schema import REPORT_SCHEMA
+from paylens.schema import REPORT_SCHEMA, SURVEY_COLUMNS
+from paylens.sources import export, survey_csv
 
 DAY = dt.datetime(2024, 3, 1, 12, tzinfo=dt.timezone.utc)
 
@@ -119,3 +120,44 @@ def test_turnover_estimates_of_many_titles(spark):
     got = [tuple(r)[1:] for r in periods.title_turnover(rows).orderBy("month").collect()]
     assert got[0] == (0, pytest.approx(20_000, abs=1000), 0) and got[2] == (0, 1, 0)
     assert got[1] == tuple(pytest.approx(n, abs=1250) for n in (15_000, 5000, 5000))
+
+
+def test_weights_meet_all_shares_and_stay_closest_to_equal():
+    rand = np.random.default_rng(4)
+    places = [rand.integers(0, k, 60) for k in (3, 4, 5)]
+    start = rand.integers(1, 50, 60).astype(float)
+    true = start * rand.uniform(0.2, 3, 60)
+    shares = [np.bincount(at, true / true.sum(), k) for at, k in zip(places, (3, 4, 5), strict=True)]
+    weights, reached = periods.fitted_weights(start, places, shares, 1e-6)
+    for got, share in zip(reached, shares, strict=True):
+        assert got == pytest.approx(share, abs=1e-8)
+    # Moving weight in any way that keeps all shares makes the weights less equal.
+    fixed = np.vstack([at == v for at, k in zip(places, (3, 4, 5), strict=True) for v in range(k)]).astype(float)
+    moves = np.linalg.svd(fixed)[2][np.linalg.matrix_rank(fixed) :]
+    assert np.abs(moves @ np.log(weights / start)).max() < 1e-6
+
+
+def test_years_that_cannot_have_the_first_mix(spark):
+    clean = "work_year int, experience_level string, company_size string, company_location string, salary_in_usd long"
+    rows = [(2020, "SE", "M", "US", 100), (2020, "SE", "M", "US", 300), (2020, None, "L", "DE", 200), (2020, None, "M", "DE", 800)]
+    rows += [(2021, "SE", "M", "US", 1000)] * 5 + [(2021, None, "L", "DE", 2000), (2021, None, "M", "DE", 3000), (2021, "EX", "M", "US", 9)]
+    rows += [(2022, "SE", "M", "US", 50), (2022, None, "M", "DE", 70), (None, "SE", "M", "US", 7)]
+    means, unmet = periods.same_mix_means(spark.createDataFrame(rows, clean))
+    got = {r.work_year: r for r in means.collect()}
+    assert (got[2020].mean, got[2020].same_mix_mean) == pytest.approx((350, 350)) and got[2020].n == 4
+    assert got[2021].met and got[2021].same_mix_mean == pytest.approx(0.5 * 1000 + 0.25 * 2000 + 0.25 * 3000, rel=1e-5)
+    assert not got[2022].met and got[2022].same_mix_mean is None and got[2022].mean == 60
+    assert {(r.work_year, r.factor, r.value) for r in unmet.collect()} >= {(2022, "company_size", "L")}
+    assert periods.same_mix_means(spark.createDataFrame([], clean))[0].collect() == []
+
+
+@pytest.mark.parametrize("most_rows", [100_000, 7])
+def test_exported_deliveries_read_back_the_same(spark, tmp_path, most_rows):
+    titles = ["a, b", 'say "x"', "two\nlines", "crlf\r\nin it", " outer ", "é\u3000全", "NA", None, "", '"', "x" * 5000]
+    rows = [(i, DAY, DAY, 2024 if i % 3 else None, None, "FT", t, i, "USD", None, "US", 0, "US", "M") for i, t in enumerate(titles * 3)]
+    table = spark.createDataFrame(rows, REPORT_SCHEMA).repartition(2)
+    written = export.write_deliveries(table, str(tmp_path), most_rows)
+    assert written.count() == len(list(tmp_path.glob("*.zip"))) >= len(rows) / most_rows
+    valid, bad = survey_csv.split(survey_csv.parse_archives(written))
+    want = [tuple(v or None if isinstance(v, str) else v for v in r[3:]) for r in rows]
+    assert Counter(tuple(r) for r in valid.select(*SURVEY_COLUMNS).collect()) == Counter(want) and bad.count() == 0
