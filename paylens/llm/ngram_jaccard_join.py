@@ -242,7 +242,7 @@ def _ties(sets: DataFrame, percent: int, bucket_members: int) -> DataFrame:
     def send(table: pa.Table) -> pa.Table:
         members, owners, _ = _holders(table)
         first = np.flatnonzero(changes(members))
-        keys, holders = members[first], np.diff(np.append(first, len(members)))
+        keys, holders = members[first], np.diff(np.append(first, len(members))).astype(np.int32)
         return dealt(groups, table["to"][0].as_py(), mix(keys), {"members": keys, "hub": owners[first], "holders": holders})
 
     def answer(parcels: pa.Table) -> pa.Table:
