@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.operators.aggregates import group_stats
-from paylens.plans import comparisons, curation, end_to_end, models, periods, quality, rates, report, robust, salaries, sql, titles
+from paylens.plans import comparisons, curation, end_to_end, models, periods, quality, rates, report, robust, salaries, segments, sql, titles
 from paylens.schema import SURVEY_COLUMNS
 from paylens.session import work_dir
 from paylens.sources import archives as archive_source
@@ -472,6 +472,11 @@ def pay_factor_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comparisons.factor_effects(reports(spark, tables_dir))
 
 
+def unusual_pay_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 combinations of answers whose pay departs most from what single answers suggest."""
+    return segments.unusual_segments(clean_survey_table(spark, tables_dir))
+
+
 # --- exchange rates and change over time -----------------------------------------------
 
 

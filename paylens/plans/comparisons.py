@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.operators.keys import attach_to_rows
@@ -52,17 +53,34 @@ def peer_pay(df: DataFrame, least: int = 5) -> DataFrame:
 CODED_FACTORS = ("work_year", "experience_level", "employment_type", "remote_ratio", "company_location", "company_size")
 
 
-def factor_effects(df: DataFrame, least_title_rows: int = 5) -> DataFrame:
-    """(factor, value, n, pay_multiple): what each answer does to pay, all others equal.
+@dataclass(frozen=True)
+class PayModel:
+    """What single answers do to the logarithm of pay.
+
+    ``cells`` (job_title, at, n, y): rows and summed log pay, less the overall mean, of every
+    combination of answers. ``at`` holds the places of its ``CODED_FACTORS`` in ``coded``,
+    which lists (factor, value, n, y) in order; ``effects`` are theirs. ``titles``
+    (job_title, n, effect) has one line per title.
+    """
+
+    cells: DataFrame
+    coded: list
+    effects: np.ndarray
+    titles: DataFrame
 
-    Least squares on the logarithm of the salary, with one effect for every value of every
-    factor. Titles are eliminated from the equations first: each title's effect follows
+
+def pay_model(df: DataFrame, least_title_rows: int = 5) -> PayModel | None:
+    """Least squares on the logarithm of the salary, with one effect for every value of every
+    factor. None without positive salaries.
+
+    Titles are eliminated from the equations first: each title's effect follows
     from the mean of its own rows. What remains is one small system for the values of
     ``CODED_FACTORS``, summed up by the executors and solved exactly. Where several fits are equally
-    good, the one with the smallest effects over all rows is taken.
+    good, the one with the smallest effects over all rows is taken. Titles with fewer than
+    ``least_title_rows`` rows count as NULL.
 
     The system has one row for each distinct coded value (years, levels, countries), so
-    it stays small however many rows and titles there are. An empty table gives no rows.
+    it stays small however many rows and titles there are.
     """
     spark = df.sparkSession
     ship_package(spark)
@@ -78,7 +96,7 @@ def factor_effects(df: DataFrame, least_title_rows: int = 5) -> DataFrame:
     values = cells.select(F.explode(F.array(*[F.struct(F.lit(c).alias("factor"), F.col(c).alias("value")) for c in CODED_FACTORS])).alias("v"), "n", "y")
     coded = values.groupBy("v.factor", "v.value").agg(F.sum("n").alias("n"), F.sum("y").alias("y")).orderBy("factor", "value").collect()
     if not coded:
-        return spark.createDataFrame([], "factor string, value string, n bigint, pay_multiple double")
+        return None
     mean = sum(r.y for r in coded) / sum(r.n for r in coded)
     cells = cells.withColumn("y", F.col("y") - mean * F.col("n")).mapInArrow(_numbered(coded), "job_title string, at array<int>, n long, y double").checkpoint()
 
@@ -91,12 +109,26 @@ def factor_effects(df: DataFrame, least_title_rows: int = 5) -> DataFrame:
     per_title = held.groupBy("job_title").agg(F.collect_list(F.struct("at", "x")).alias("v"), F.max("n").alias("n")).select("v.at", "v.x", "n")
     effects = _smallest_fit(_summed_products(per_cell, size + 1), _summed_products(per_title, size + 1), np.array([r.n for r in coded], float))
 
-    expected = F.aggregate("at", F.lit(0.0), lambda total, i: total + F.lit(effects.tolist())[i])
-    by_title = cells.groupBy("job_title").agg(F.sum("n").alias("n"), F.sum(F.col("y") - F.col("n") * expected).alias("rest"))
-    found = [(r.factor, r.value, r.n, float(np.exp(e))) for r, e in zip(coded, effects, strict=True)]
-    return spark.createDataFrame(found, "factor string, value string, n bigint, pay_multiple double").union(
-        by_title.select(F.lit("job_title"), "job_title", "n", F.exp(F.col("rest") / F.col("n")))
-    )
+    rest = F.sum(F.col("y") - F.col("n") * explained(effects)) / F.sum("n")
+    return PayModel(cells, coded, effects, cells.groupBy("job_title").agg(F.sum("n").alias("n"), rest.alias("effect")))
+
+
+def explained(effects: np.ndarray) -> Column:
+    """The summed effects of a cell's coded answers ``at``."""
+    return F.aggregate("at", F.lit(0.0), lambda total, i: total + F.lit(effects.tolist())[i])
+
+
+def factor_effects(df: DataFrame, least_title_rows: int = 5) -> DataFrame:
+    """(factor, value, n, pay_multiple): what each answer does to pay, all others equal.
+
+    See :func:`pay_model`. An empty table gives no rows.
+    """
+    spark, schema = df.sparkSession, "factor string, value string, n bigint, pay_multiple double"
+    model = pay_model(df, least_title_rows)
+    if model is None:
+        return spark.createDataFrame([], schema)
+    found = [(r.factor, r.value, r.n, float(np.exp(e))) for r, e in zip(model.coded, model.effects, strict=True)]
+    return spark.createDataFrame(found, schema).union(model.titles.select(F.lit("job_title"), "job_title", "n", F.exp("effect")))
 
 
 def _numbered(coded: list):
@@ -121,10 +153,12 @@ def _summed_products(vectors: DataFrame, size: int) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, size))
-        for batch in batches:
-            for at, x, n in zip(batch["at"], batch["x"], batch["n"].to_pylist(), strict=True):
-                at, x = at.values.to_numpy(), x.values.to_numpy()
-                total[np.ix_(at, at)] += np.outer(x, x) / n
+        for whole in batches:
+            for start in range(0, whole.num_rows, 4096):
+                batch = whole.slice(start, 4096)
+                vectors = np.zeros((batch.num_rows, size))
+                vectors[pc.list_parent_indices(batch["at"]), pc.list_flatten(batch["at"])] = pc.list_flatten(batch["x"])
+                total += vectors.T @ (vectors / batch["n"].to_numpy()[:, None])
         row, column = np.nonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(row, pa.int32()), pa.array(column, pa.int32()), pa.array(total[row, column])], ["i", "j", "x"])
 
