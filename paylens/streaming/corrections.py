@@ -1,173 +1,152 @@
 """Following survey answers until they are corrected or settled.
 
-Both jobs read report rows as they arrive, with ``received_at`` as event time, and keep a line
-of state per answer. Of different rows of an answer that arrive at one instant, the greatest
-counts, so a row is held back until the watermark says that no more can follow. Results are
-appended to a Parquet table as soon as they are certain; checkpoints make every one appear
-exactly once, also across restarts.
+Both jobs read report rows as they arrive and take their time from ``received_at``. Of different
+rows of an answer that arrive at one instant, the greatest counts, so the rows of the latest
+instants wait until no more can follow. All others are kept once, beside the results. A
+micro-batch looks only at its own rows and at those kept of the ``days`` before it, and adds the
+results that became certain with it. Every output belongs to its micro-batch, so a repeated one
+replaces its own, and every result appears exactly once, also across restarts.
 
 Time is the time of the data: waiting ends when rows arrive that are late enough.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.window import Window
 
 from paylens.functions.time import MICROS_PER_DAY
-from paylens.session import ship_package
+from paylens.schema import REPORT_COLUMNS, REPORT_SCHEMA
+from paylens.streaming import snapshots
 
 OUTCOME_SCHEMA = "report_id bigint, first_received_at timestamp, outcome string, decided_at timestamp"
 PAIR_SCHEMA = "report_id bigint, first_received_at timestamp, first_usd bigint, corrected_at timestamp, corrected_usd bigint"
-# Rows may arrive in any order within this time.
-ARRIVAL_DELAY = "1 second"
+# Rows may arrive in any order within this time, in microseconds.
+ARRIVAL_DELAY = 1_000_000
+# Earlier than any row, with room for subtraction.
+_NEVER = -(2**62)
 
-# What is known of an answer, its new arrivals (time, content) in order, and the time up to
-# which all have come; gives results, what to remember, and when to look again at the latest.
-Follow = Callable[[dict | None, list[tuple[int, dict]], int], tuple[list[tuple], dict | None, int | None]]
+_KEPT_SCHEMA = StructType([*REPORT_SCHEMA.fields, StructField("begins", BooleanType())])
 
+# Arrivals (report_id, first_at, first_usd, at, usd, differs) and the times after which and up
+# to which results became certain; gives these results. An arrival comes with its first version,
+# and ``differs`` tells whether it corrects that one in time.
+Results = Callable[[DataFrame, int, int], DataFrame]
 
-def watched(wait: int) -> Follow:
-    """(first, outcome, decided): ``corrected`` at the first arrival within ``wait`` that differs
-    from the first version, or ``settled`` after ``wait`` without one.
 
-    A decided answer leaves an empty mark, by which later rows of it are known.
-    """
-
-    def follow(known: dict | None, arrivals: list[tuple[int, dict]], now: int):
-        if known == {}:
-            return [], known, None
-        for at, row in arrivals:
-            if known is None:
-                known = {"first": at, "is": _digest(row)}
-            elif at <= known["first"] + wait and _digest(row) != known["is"]:
-                return [(known["first"], "corrected", at)], {}, None
-        if known and known["first"] + wait <= now:
-            return [(known["first"], "settled", known["first"] + wait)], {}, None
-        return [], known, known and known["first"] + wait
-
-    return follow
-
-
-def paired(wait: int) -> Follow:
-    """(first, first_usd, corrected, corrected_usd): each first version with every correction that
-    follows within ``wait``, or alone after ``wait`` without any.
+def start_correction_watch(
+    stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None, days: int = 90
+) -> StreamingQuery:
+    """Append one outcome per answer, when it is decided: ``corrected`` at the first arrival
+    within ``days`` that differs from the first version, or ``settled`` after ``days`` without one.
 
-    A first version is an arrival with no other in the ``wait`` before it. An answer is
-    forgotten ``wait`` after its last arrival.
+    Rows that arrive later change nothing.
     """
+    wait = days * MICROS_PER_DAY
 
-    def follow(known: dict | None, arrivals: list[tuple[int, dict]], now: int):
-        found = []
-        for at, row in arrivals:
-            usd = row["salary_in_usd"]
-            if known is None or at > known["last"] + wait:
-                if known and known["alone"]:
-                    found.append((known["first"], known["usd"], None, None))
-                known = {"first": at, "is": _digest(row), "usd": usd, "alone": True}
-            elif at <= known["first"] + wait and _digest(row) != known["is"]:
-                found.append((known["first"], known["usd"], at, usd))
-                known["alone"] = False
-            known["last"] = at
-        if known and known["alone"] and known["first"] + wait <= now:
-            found.append((known["first"], known["usd"], None, None))
-            known["alone"] = False
-        if known is None or known["last"] + wait <= now:
-            return found, None, None
-        return found, known, (known["first"] if known["alone"] else known["last"]) + wait
-
-    return follow
+    def outcomes(arrivals: DataFrame, after: int, now: int) -> DataFrame:
+        answers = arrivals.groupBy("report_id", "first_at").agg(F.min(F.when(F.col("differs"), F.col("at"))).alias("corrected"))
+        settled = F.col("corrected").isNull() & (F.col("first_at") + wait).between(after + 1, now)
+        return answers.where(settled | (F.col("corrected") > after)).select(
+            "report_id",
+            F.timestamp_micros("first_at").alias("first_received_at"),
+            F.when(settled, "settled").otherwise("corrected").alias("outcome"),
+            F.timestamp_micros(F.coalesce("corrected", F.col("first_at") + wait)).alias("decided_at"),
+        )
 
+    return _followed(stream, table_path, checkpoint, trigger, wait, outcomes, again=False)
 
-def start_correction_watch(
+
+def start_correction_pairs(
     stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None, days: int = 90
 ) -> StreamingQuery:
-    """Append one outcome per answer, when it is decided: see :func:`watched`.
+    """Append each first version with every correction that follows within ``days``, as these
+    arrive, or alone after ``days`` without any.
 
-    One mark per decided answer stays in the state for good.
+    A first version is an arrival with no other in the ``days`` before it.
     """
-    found = _followed(stream, watched(days * MICROS_PER_DAY), "first long, outcome string, decided long")
-    found = found.select("report_id", F.timestamp_micros("first").alias("first_received_at"), "outcome", F.timestamp_micros("decided").alias("decided_at"))
-    return _append(found, table_path, checkpoint, trigger)
+    wait = days * MICROS_PER_DAY
 
+    def pairs(arrivals: DataFrame, after: int, now: int) -> DataFrame:
+        first = ["report_id", "first_at", "first_usd"]
+        corrected = arrivals.where(F.col("differs") & (F.col("at") > after)).select(*first, "at", "usd")
+        alone = arrivals.groupBy(*first).agg(F.max("differs").alias("corrected")).where(~F.col("corrected"))
+        alone = alone.where((F.col("first_at") + wait).between(after + 1, now))
+        none = F.lit(None).cast("long")
+        return corrected.union(alone.select(*first, none, none)).select(
+            "report_id",
+            F.timestamp_micros("first_at").alias("first_received_at"),
+            "first_usd",
+            F.timestamp_micros("at").alias("corrected_at"),
+            F.col("usd").alias("corrected_usd"),
+        )
 
-def start_correction_pairs(
-    stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None, days: int = 90
-) -> StreamingQuery:
-    """Append first versions with their corrections, as these arrive: see :func:`paired`."""
-    found = _followed(stream, paired(days * MICROS_PER_DAY), "first long, first_usd long, corrected long, corrected_usd long")
-    found = found.select(
-        "report_id",
-        F.timestamp_micros("first").alias("first_received_at"),
-        "first_usd",
-        F.timestamp_micros("corrected").alias("corrected_at"),
-        "corrected_usd",
-    )
-    return _append(found, table_path, checkpoint, trigger)
+    return _followed(stream, table_path, checkpoint, trigger, wait, pairs, again=True)
 
 
 def read_outcomes(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(OUTCOME_SCHEMA).parquet(table_path)
+    return snapshots.read_all(spark, f"{table_path}/results", OUTCOME_SCHEMA)
 
 
 def read_pairs(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(PAIR_SCHEMA).parquet(table_path)
-
-
-def _digest(row: dict) -> str:
-    return hashlib.sha256(json.dumps(row).encode()).hexdigest()
-
-
-def _greatness(content: str) -> tuple:
-    """Orders rows column by column, NULL lowest, as the current version of an answer is chosen."""
-    return tuple((value is not None, value) for value in json.loads(content).values())
-
-
-def _followed(stream: DataFrame, follow: Follow, columns: str) -> DataFrame:
-    """The results of ``follow`` for every answer, behind its report_id."""
-    ship_package(stream.sparkSession)
-    others = [f for f in stream.schema if f.name not in ("report_id", "received_at")]
-    exact = [F.unix_micros(f.name).alias(f.name) if f.dataType.typeName() == "timestamp" else F.col(f.name) for f in others]
-    arrivals = stream.withWatermark("received_at", ARRIVAL_DELAY).select(
-        "report_id",
-        "received_at",
-        F.unix_micros("received_at").alias("at"),
-        F.to_json(F.struct(*exact), {"ignoreNullFields": "false"}).alias("content"),
-    )
-    types = {"report_id": "Int64"} | {name: "Int64" if kind == "long" else "object" for name, kind in (c.split() for c in columns.split(", "))}
-
-    def run(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known, held = json.loads(state.get[0]) if state.exists else (None, [])
-        held = dict(held)
-        for batch in () if state.hasTimedOut else batches:
-            for at, content in zip(batch["at"].tolist(), batch["content"], strict=True):
-                held[at] = max(held.get(at, content), content, key=_greatness)
-        now = state.getCurrentWatermarkMs() * 1000
-        ready = [(at, json.loads(held.pop(at))) for at in sorted(held) if at <= now]
-        found, known, until = follow(known, ready, now)
-        if known is None and not held:
-            if state.exists:
-                state.remove()
-        else:
-            state.update((json.dumps((known, sorted(held.items()))),))
-            waits = [*held, *([until] if until is not None else [])]
-            if waits:
-                state.setTimeoutTimestamp(max(-(-min(waits) // 1000), state.getCurrentWatermarkMs(), 1))
-        if found:
-            rows = pd.DataFrame([(*key, *row) for row in found], columns=list(types), dtype="object")
-            yield rows.astype(types)
-
-    result = f"report_id long, {columns}"
-    return arrivals.groupBy("report_id").applyInPandasWithState(run, result, "kept string", "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def _append(found: DataFrame, table_path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    writer = found.writeStream.format("parquet").option("path", table_path).option("checkpointLocation", checkpoint).outputMode("append")
+    return snapshots.read_all(spark, f"{table_path}/results", PAIR_SCHEMA)
+
+
+def _followed(
+    stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None, wait: int, results: Results, again: bool
+) -> StreamingQuery:
+    """Append ``results`` of every micro-batch. With ``again``, an answer has a new first version
+    after ``wait`` without arrivals, else only one for good."""
+    others = [c for c in REPORT_COLUMNS if c not in ("report_id", "received_at")]
+    at = F.unix_micros("received_at")
+    in_turn = Window.partitionBy("report_id").orderBy("at")
+
+    def follow(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        waiting = snapshots.read_latest(spark, f"{table_path}/waiting", REPORT_SCHEMA, before=batch_id)
+        # The latest row of all always waits.
+        latest = waiting.agg(F.max(at)).first()[0]
+        after = _NEVER if latest is None else latest - ARRIVAL_DELAY
+        rows = batch.select(*REPORT_COLUMNS).where(at > after).unionByName(waiting)
+        latest = rows.agg(F.max(at)).first()[0]
+        if latest is None:
+            return
+        now = latest - ARRIVAL_DELAY
+
+        kept = snapshots.read_all(spark, f"{table_path}/arrivals", _KEPT_SCHEMA, before=batch_id)
+        new = rows.where(at <= now).groupBy("report_id", "received_at").agg(F.max(F.struct(*others)).alias("row"))
+        if not again:
+            decided = kept.where(F.col("begins") & (at <= after - wait)).select("report_id")
+            new = new.join(decided, "report_id", "left_anti")
+        recent = kept.where(at > after - wait).select("report_id", "received_at", F.struct(*others).alias("row"), "begins")
+        before = F.lag("at").over(in_turn)
+        begins = before.isNull() | (F.col("at") > before + wait) if again else before.isNull()
+        first = F.last(F.when(F.col("begins"), F.struct("at", "row")), ignorenulls=True).over(in_turn)
+        arrivals = (
+            new.withColumn("begins", F.lit(None).cast("boolean"))
+            .unionByName(recent)
+            .withColumn("at", at)
+            .withColumn("begins", F.coalesce("begins", begins))
+            .withColumn("first", first)
+            .persist()
+        )
+        told = arrivals.where("first is not null").select(
+            "report_id",
+            F.col("first.at").alias("first_at"),
+            F.col("first.row.salary_in_usd").alias("first_usd"),
+            "at",
+            F.col("row.salary_in_usd").alias("usd"),
+            ((F.col("at") <= F.col("first.at") + wait) & ~F.col("row").eqNullSafe(F.col("first.row"))).alias("differs"),
+        )
+        snapshots.write_batch(results(told, after, now), f"{table_path}/results", batch_id)
+        snapshots.write_batch(arrivals.where(F.col("at") > after).select("report_id", "received_at", "row.*", "begins"), f"{table_path}/arrivals", batch_id)
+        snapshots.write_batch(rows.where(at > now), f"{table_path}/waiting", batch_id)
+        arrivals.unpersist()
+
+    writer = stream.writeStream.foreachBatch(follow).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -52,9 +52,10 @@ def read_latest(spark: SparkSession, root: str, schema: str, before: int | None
     return spark.read.schema(schema).parquet(batch_folder(root, last))
 
 
-def read_all(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The union of every committed batch output (for append-style per-batch sinks)."""
-    ids = committed_batches(root)
+def read_all(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
+    """The union of every committed batch output, optionally of those older than ``before``
+    (for append-style per-batch sinks)."""
+    ids = [i for i in committed_batches(root) if before is None or i < before]
     if not ids:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[batch_folder(root, i) for i in ids])
