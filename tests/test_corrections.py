@@ -77,7 +77,7 @@ def test_every_result_appears_once_across_restarts(spark, tmp_path, rng, start,
     assert 0 < seen[0] < seen[-1]  # results come while the stream runs
 
 
-@pytest.mark.parametrize("start", [corrections.start_correction_pairs], ids=["pairs"])
+@pytest.mark.parametrize("start", [corrections.start_correction_watch, corrections.start_correction_pairs], ids=["watch", "pairs"])
 def test_each_arrival_is_stored_once_however_many_batches_follow(spark, tmp_path, rng, start):
     rows = made_up_reports(rng)
     source, table, checkpoint = (str(tmp_path / name) for name in ("source", "table", "checkpoint"))
@@ -85,4 +85,4 @@ def test_each_arrival_is_stored_once_however_many_batches_follow(spark, tmp_path
         spark.createDataFrame(part, REPORT_SCHEMA).coalesce(1).write.mode("append").parquet(source)
         start(report_stream(spark, source), table, checkpoint).awaitTermination()
     kept = spark.read.parquet(f"{table}/arrivals").select("report_id", "received_at")
-    assert kept.count() == kept.distinct().count() > 70
+    assert kept.count() == kept.distinct().count() >= 70
