@@ -161,3 +161,9 @@ def test_exported_deliveries_read_back_the_same(spark, tmp_path, most_rows):
     valid, bad = survey_csv.split(survey_csv.parse_archives(written))
     want = [tuple(v or None if isinstance(v, str) else v for v in r[3:]) for r in rows]
     assert Counter(tuple(r) for r in valid.select(*SURVEY_COLUMNS).collect()) == Counter(want) and bad.count() == 0
+
+
+def test_rows_are_not_brought_together_by_currency(spark):
+    """The commonest currency may hold most rows, so its median goes to them."""
+    plan = rates.rate_breaks(spark.createDataFrame([], REPORT_SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan
