@@ -4,6 +4,9 @@ import datetime as dt
 import re
 import unicodedata
 
+from pyspark.sql import functions as F
+
+from paylens.operators import keys
 from paylens.plans import quality
 from paylens.schema import REPORT_SCHEMA
 
@@ -60,3 +63,11 @@ def test_latest_versions_prefers_later_then_greater_row(spark):
     assert got[2].company_size == "L"
     dups = {r.report_id: (r.rows, r.versions) for r in quality.duplicate_ids(df).collect()}
     assert dups == {1: (3, 2), 2: (2, 2)}
+
+
+def test_parts_of_a_large_table_stay_bounded(spark):
+    rows = spark.range(10_000).withColumnRenamed("id", "report_id")
+    dealt = keys.dealt_by_key(rows, "report_id", most=100)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) < 200
+    assert keys.dealt_by_key(rows, "report_id") is rows
