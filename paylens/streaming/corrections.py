@@ -22,6 +22,7 @@ from pyspark.sql.window import Window
 
 from paylens.functions.time import MICROS_PER_DAY
 from paylens.schema import REPORT_COLUMNS, REPORT_SCHEMA
+from paylens.session import checkpoint_root
 from paylens.streaming import snapshots
 
 OUTCOME_SCHEMA = "report_id bigint, first_received_at timestamp, outcome string, decided_at timestamp"
@@ -102,6 +103,7 @@ def _followed(
 ) -> StreamingQuery:
     """Append ``results`` of every micro-batch. With ``again``, an answer has a new first version
     after ``wait`` without arrivals, else only one for good."""
+    checkpoint_root(stream.sparkSession)
     others = [c for c in REPORT_COLUMNS if c not in ("report_id", "received_at")]
     at = F.unix_micros("received_at")
     in_turn = Window.partitionBy("report_id").orderBy("at")
@@ -127,13 +129,15 @@ def _followed(
         before = F.lag("at").over(in_turn)
         begins = before.isNull() | (F.col("at") > before + wait) if again else before.isNull()
         first = F.last(F.when(F.col("begins"), F.struct("at", "row")), ignorenulls=True).over(in_turn)
+        # In a stream, cached rows stay in all shuffle partitions however few they are, and
+        # every output would get as many files. A checkpoint has as many as the rows need.
         arrivals = (
             new.withColumn("begins", F.lit(None).cast("boolean"))
             .unionByName(recent)
             .withColumn("at", at)
             .withColumn("begins", F.coalesce("begins", begins))
             .withColumn("first", first)
-            .persist()
+            .checkpoint()
         )
         told = arrivals.where("first is not null").select(
             "report_id",
@@ -146,7 +150,6 @@ def _followed(
         snapshots.write_batch(results(told, after, now), f"{table_path}/results", batch_id)
         snapshots.write_batch(arrivals.where(F.col("at") > after).select("report_id", "received_at", "row.*", "begins"), f"{table_path}/arrivals", batch_id)
         snapshots.write_batch(rows.where(at > now), f"{table_path}/waiting", batch_id)
-        arrivals.unpersist()
 
     writer = stream.writeStream.foreachBatch(follow).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -86,3 +86,12 @@ def test_each_arrival_is_stored_once_however_many_batches_follow(spark, tmp_path
         start(report_stream(spark, source), table, checkpoint).awaitTermination()
     kept = spark.read.parquet(f"{table}/arrivals").select("report_id", "received_at")
     assert kept.count() == kept.distinct().count() >= 70
+
+
+def test_small_micro_batches_are_not_dealt_out_in_many_files(spark, tmp_path, rng):
+    source, table, checkpoint = (str(tmp_path / name) for name in ("source", "table", "checkpoint"))
+    spark.createDataFrame(made_up_reports(rng), REPORT_SCHEMA).coalesce(1).write.parquet(source)
+    corrections.start_correction_watch(report_stream(spark, source), table, checkpoint).awaitTermination()
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) > 2
+    for output in ("results", "arrivals"):
+        assert 1 <= len(list((tmp_path / "table" / output).glob("batch=*/*.parquet"))) <= 2
