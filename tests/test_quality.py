@@ -78,3 +78,16 @@ def test_one_large_part_is_dealt_out_though_few_parts_are_enough(spark):
     dealt = keys.dealt_by_key(rows, "report_id", most=250)
     sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1_000 and max(sizes) < 400
+
+
+def test_null_profile_counts_a_large_table_in_parts(spark, monkeypatch):
+    dealt = []
+
+    def in_small_parts(rows, key):
+        dealt.append(keys.dealt_by_key(rows, key, most=100))
+        return dealt[-1]
+
+    monkeypatch.setattr(quality, "dealt_by_key", in_small_parts)
+    rows = spark.range(1_000, numPartitions=1).selectExpr("id", "nullif(id % 4, 3) AS answer")
+    assert [tuple(r) for r in quality.null_profile(rows).collect()] == [("id", 0, 1_000), ("answer", 250, 3)]
+    assert dealt[0].rdd.getNumPartitions() == 10
