@@ -5,6 +5,8 @@ Features are hashed (``FeatureHasher`` for categorical answers, ``HashingTF`` fo
 words of the job title), so no vocabulary of titles is gathered on the driver and the
 feature space stays fixed however many distinct titles arrive. Models are linear and
 trained with L-BFGS, one distributed pass over the training rows per iteration.
+Training rows are kept in memory between iterations, partition by partition, so a large table
+is dealt out in more parts instead of larger ones.
 Splits are deterministic by ``report_id``: rows with ``report_id % 5 = 0`` are held out.
 """
 
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.functions.bands import salary_band
+from paylens.operators.keys import dealt_by_key
 
 HOLDOUT_MODULUS = 5
 SURVEY_FEATURES = (
@@ -72,7 +75,8 @@ def fit_salary_model(df: DataFrame, model_path: str | None = None, *, max_iter:
     Rows with a missing or non-positive salary are left out. Returns held-out rows with
     report_id, received_at, salary_in_usd and ``predicted`` (a positive salary).
     """
-    rows = _prepare(df.where(F.col("salary_in_usd").isNotNull() & (F.col("salary_in_usd") > 0)), SURVEY_FEATURES)
+    paid = dealt_by_key(df, "report_id").where(F.col("salary_in_usd").isNotNull() & (F.col("salary_in_usd") > 0))
+    rows = _prepare(paid, SURVEY_FEATURES)
     rows = rows.withColumn("_label", F.log(F.col("salary_in_usd").cast("double")))
     train, test = rows.where(~is_holdout()), rows.where(is_holdout())
     reg_stage = LinearRegression(

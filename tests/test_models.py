@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paylens import jobs
+from paylens.operators import keys
 from paylens.plans import models
 
 
@@ -43,3 +44,16 @@ def test_level_imputation(spark, sf001, reports, tmp_path):
     pred = fitted.predictions
     assert pred.count() == reports.where("experience_level is null").count()
     assert {r[0] for r in pred.select("predicted_level").distinct().collect()} <= {"EN", "MI", "SE", "EX"}
+
+
+@pytest.mark.parametrize("fit", [models.fit_salary_model])
+def test_a_large_table_is_trained_on_in_parts(reports, monkeypatch, fit):
+    dealt = []
+
+    def in_small_parts(rows, key):
+        dealt.append(keys.dealt_by_key(rows, key, most=500))
+        return dealt[-1]
+
+    monkeypatch.setattr(models, "dealt_by_key", in_small_parts)
+    fit(reports.limit(2_000).coalesce(1).checkpoint(), max_iter=2)
+    assert dealt[0].rdd.getNumPartitions() == 4
