@@ -94,7 +94,7 @@ def fit_salary_model(df: DataFrame, model_path: str | None = None, *, max_iter:
 
 def fit_band_classifier(df: DataFrame, model_path: str | None = None, *, max_iter: int = 60, reg: float = 0.001) -> Fitted:
     """Classify the salary band from the survey answers; predict held-out rows."""
-    rows = _prepare(df.where(F.col("salary_in_usd").isNotNull()), SURVEY_FEATURES).withColumn(
+    rows = _prepare(dealt_by_key(df, "report_id").where(F.col("salary_in_usd").isNotNull()), SURVEY_FEATURES).withColumn(
         "salary_range", salary_band("salary_in_usd")
     )
     train, test = rows.where(~is_holdout()), rows.where(is_holdout())

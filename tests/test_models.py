@@ -46,7 +46,7 @@ def test_level_imputation(spark, sf001, reports, tmp_path):
     assert {r[0] for r in pred.select("predicted_level").distinct().collect()} <= {"EN", "MI", "SE", "EX"}
 
 
-@pytest.mark.parametrize("fit", [models.fit_salary_model])
+@pytest.mark.parametrize("fit", [models.fit_salary_model, models.fit_band_classifier])
 def test_a_large_table_is_trained_on_in_parts(reports, monkeypatch, fit):
     dealt = []
 
