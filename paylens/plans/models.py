@@ -14,7 +14,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import StorageLevel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, HashingTF, IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -63,6 +64,18 @@ def _feature_stages(features: tuple[str, ...], numeric: tuple[str, ...] = ()) ->
     return stages
 
 
+def _fit(before: list[Transformer], estimator: Estimator, after: list[Transformer], train: DataFrame) -> PipelineModel:
+    """Fit ``estimator`` on the features that the stages ``before`` it make of ``train``.
+
+    Hashing the features takes far longer than an iteration over them, and training reads
+    its rows more than once before it iterates. So they are hashed once and kept on disk.
+    """
+    ready = PipelineModel(before).transform(train).select("features", "_label").persist(StorageLevel.DISK_ONLY)
+    fitted = estimator.fit(ready)
+    ready.unpersist()
+    return PipelineModel([*before, fitted, *after])
+
+
 @dataclass(frozen=True)
 class Fitted:
     model: PipelineModel
@@ -83,7 +96,7 @@ def fit_salary_model(df: DataFrame, model_path: str | None = None, *, max_iter:
         featuresCol="features", labelCol="_label", predictionCol="_log_pred", solver="l-bfgs",
         maxIter=max_iter, regParam=reg, elasticNetParam=0.0,
     )
-    model = Pipeline(stages=_feature_stages(SURVEY_FEATURES) + [reg_stage]).fit(train)
+    model = _fit(_feature_stages(SURVEY_FEATURES), reg_stage, [], train)
     if model_path:
         model.write().overwrite().save(model_path)
     scored = model.transform(test).select(
@@ -106,7 +119,7 @@ def fit_band_classifier(df: DataFrame, model_path: str | None = None, *, max_ite
         maxIter=max_iter, regParam=reg,
     )
     back = IndexToString(inputCol="_pred", outputCol="predicted_range", labels=label_model.labels)
-    model = Pipeline(stages=[label_model] + _feature_stages(SURVEY_FEATURES) + [clf, back]).fit(train)
+    model = _fit([label_model, *_feature_stages(SURVEY_FEATURES)], clf, [back], train)
     if model_path:
         model.write().overwrite().save(model_path)
     scored = model.transform(test).select("report_id", "received_at", "salary_range", "predicted_range")
@@ -145,6 +158,7 @@ def fit_level_imputer(
     accuracy on the held-out known rows, and predicts a code for every row whose level
     is NULL.
     """
+    df = dealt_by_key(df, "report_id")
     codes = level_codes.select(F.col("level_code").alias("experience_level"))
     feats = IMPUTATION_FEATURES + ("_band",)
     known = _prepare(_with_salary_features(df.join(codes, "experience_level", "left_semi")), feats)
@@ -158,7 +172,7 @@ def fit_level_imputer(
         maxIter=max_iter, regParam=reg,
     )
     back = IndexToString(inputCol="_pred", outputCol="predicted_level", labels=label_model.labels)
-    model = Pipeline(stages=[label_model] + _feature_stages(feats, numeric=("_log_salary",)) + [clf, back]).fit(train)
+    model = _fit([label_model, *_feature_stages(feats, numeric=("_log_salary",))], clf, [back], train)
     if model_path:
         model.write().overwrite().save(model_path)
     held = model.transform(test).agg(

@@ -57,3 +57,15 @@ def test_a_large_table_is_trained_on_in_parts(reports, monkeypatch, fit):
     monkeypatch.setattr(models, "dealt_by_key", in_small_parts)
     fit(reports.limit(2_000).coalesce(1).checkpoint(), max_iter=2)
     assert dealt[0].rdd.getNumPartitions() == 4
+
+
+def test_features_are_made_once_for_training(spark, reports, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(title):
+        seen.add(1)
+        return title
+
+    models.fit_salary_model(reports.limit(2_000).checkpoint().withColumn("job_title", counted("job_title")), max_iter=2)
+    assert 0 < seen.value <= 2_000
