@@ -1,8 +1,11 @@
 import re
+import time
 
+import numpy as np
 import pytest
 
 from paylens.llm.ngram_jaccard_join import near_duplicate_classes
+from paylens.llm.similarity_trie import components_of_similar_sets
 
 SCHEMA = "doc_id long, text string, n_shingles string"
 
@@ -83,3 +86,28 @@ def test_copies_around_the_limit_are_joined_in_few_rounds(spark, rng, monkeypatc
 
 def test_empty_table(spark):
     assert near_duplicate_classes(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_a_large_group_of_near_copies_is_joined_fast():
+    random = np.random.default_rng(5)
+    sets = []
+    for edits in random.integers(0, 30, 2500):
+        members = np.arange(400)
+        for start in random.integers(0, 396, edits):
+            members[start : start + 5] = random.integers(400, 2**40, 5)
+        sets.append(np.unique(members).astype(np.uint64))
+    began = time.perf_counter()
+    labels = components_of_similar_sets(sets)
+    assert time.perf_counter() - began < 8
+
+    names, places = np.unique(np.concatenate(sets), return_inverse=True)
+    sizes = np.array([len(s) for s in sets])
+    holds = np.zeros((len(sets), int((names < 400).sum())), np.float32)
+    owners = np.repeat(np.arange(len(sets)), sizes)
+    holds[owners[places < holds.shape[1]], places[places < holds.shape[1]]] = 1
+    links = 175 * (holds @ holds.T) >= 75 * (sizes[:, None] + sizes)
+    expected, before = np.arange(len(sets)), None
+    while before is None or (expected != before).any():
+        before = expected
+        expected = np.minimum(expected, np.where(links, expected, len(sets)).min(1))
+    assert labels.tolist() == expected.tolist()
