@@ -9,7 +9,7 @@ batch-id-keyed folders (:mod:`paylens.streaming.snapshots`) for ``foreachBatch``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,8 @@ from paylens.functions.bands import salary_band
 from paylens.functions.numeric import round2
 from paylens.functions.time import delay_hours, delay_micros, utc_date, utc_month
 from paylens.operators.aggregates import share_of_group, stats_from_counts, top_k
-from paylens.plans.quality import latest_versions
+from paylens.operators.keys import ROWS_PER_TASK
+from paylens.plans.quality import greatest_versions, latest_versions
 from paylens.schema import REPORT_COLUMNS, REPORT_SCHEMA
 from paylens.sources import archives, survey_csv
 from paylens.streaming import snapshots
@@ -247,8 +248,8 @@ def start_level_salary_stats(stream: DataFrame, out_root: str, checkpoint: str,
 # --- upserts -----------------------------------------------------------------------
 
 
-def _bucket(col: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+# So many runs of one level are merged into a run of the next.
+RUNS_PER_LEVEL = 8
 
 
 def start_latest_versions(
@@ -260,60 +261,55 @@ def start_latest_versions(
 ) -> StreamingQuery:
     """Upsert arriving rows into a table keyed by ``report_id``, keeping current versions.
 
-    The table is kept in hash buckets of ``report_id``. A micro-batch reads only the buckets
-    its ids fall into, merges them with its own rows (greatest ``received_at``, then
-    greatest row) and writes them as new versions beside the old ones. A manifest that names
-    every bucket's current version is written last and makes them visible, so a stop at any
-    point leaves the table as it was, and the replayed batch starts from that state.
+    The table is a few runs, each with one row per ``report_id`` (greatest ``received_at``,
+    then greatest row). A micro-batch adds its rows as a new run. Every eighth one merges
+    them with the runs of the seven before it, every 64th also with the seven larger runs made
+    that way, and so on. So a row is written again only a few times, however many
+    micro-batches follow, and readers merge few runs. A manifest that names the current runs
+    is written last and makes them visible, so a stop at any point leaves the table as it was,
+    and the replayed batch starts from that state.
 
-    A bucket is the unit of rewrite and is written by one task, so choose ``buckets`` so
-    that one bucket holds about a gigabyte (for example about 100,000 buckets for 100 TB).
+    A run has ``buckets`` files by hash of ``report_id``, or more if these would get large.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        incoming = latest_versions(batch.select(*REPORT_COLUMNS)).checkpoint(eager=True)
-        bucket = _bucket("report_id", buckets)
-        # At most ``buckets`` numbers, as many as the manifest has rows.
-        touched = {r[0] for r in incoming.select(bucket).distinct().collect()}
-        if not touched:
+        runs, level = _runs(spark, table_path, before=batch_id), 0
+        while sum(r.level == level for r in runs) == RUNS_PER_LEVEL - 1:
+            level += 1
+        rows = batch.select(*REPORT_COLUMNS)
+        arrived = rows.count()
+        if not arrived:
             return
-        versions = _bucket_versions(spark, table_path, before=batch_id)
-        current = _read_buckets(spark, table_path, {b: v for b, v in versions.items() if b in touched})
-        (
-            latest_versions(incoming.select(*REPORT_COLUMNS).unionByName(current))
-            .withColumn("bucket", bucket)
-            .repartition("bucket")
-            .write.mode("overwrite")
-            .partitionBy("bucket")
-            .parquet(snapshots.batch_folder(f"{table_path}/data", batch_id))
-        )
-        versions |= dict.fromkeys(touched, batch_id)
-        manifest = spark.createDataFrame(sorted(versions.items()), _MANIFEST_SCHEMA).coalesce(1)
-        snapshots.write_batch(manifest, f"{table_path}/manifest", batch_id)
+        merged = _read_runs(spark, table_path, [r for r in runs if r.level < level])
+        files = max(buckets, -(-(arrived + merged.count()) // ROWS_PER_TASK))
+        run = greatest_versions(rows.unionByName(merged).repartition(files, "report_id"))
+        run.write.mode("overwrite").parquet(snapshots.batch_folder(f"{table_path}/data", batch_id))
+        current = [(r.version, r.level) for r in runs if r.level >= level] + [(batch_id, level)]
+        snapshots.write_batch(spark.createDataFrame(current, _RUNS_SCHEMA).coalesce(1), f"{table_path}/manifest", batch_id)
 
     return _start(stream.writeStream.foreachBatch(merge), checkpoint, trigger)
 
 
-_MANIFEST_SCHEMA = "bucket int, version bigint"
+_RUNS_SCHEMA = "version bigint, level int"
 
 
-def _bucket_versions(spark: SparkSession, table_path: str, before: int | None = None) -> dict[int, int]:
-    """The micro-batch that wrote each bucket's current version."""
-    manifest = snapshots.read_latest(spark, f"{table_path}/manifest", _MANIFEST_SCHEMA, before)
-    return {r["bucket"]: r["version"] for r in manifest.collect()}
+def _runs(spark: SparkSession, table_path: str, before: int | None = None) -> list[Row]:
+    """The current runs: the micro-batch that wrote each, and its level."""
+    return snapshots.read_latest(spark, f"{table_path}/manifest", _RUNS_SCHEMA, before).collect()
 
 
-def _read_buckets(spark: SparkSession, table_path: str, versions: dict[int, int]) -> DataFrame:
-    if not versions:
+def _read_runs(spark: SparkSession, table_path: str, runs: list[Row]) -> DataFrame:
+    if not runs:
         return spark.createDataFrame([], REPORT_SCHEMA)
-    folders = [f"{snapshots.batch_folder(f'{table_path}/data', v)}/bucket={b}" for b, v in sorted(versions.items())]
-    return spark.read.schema(REPORT_SCHEMA).parquet(*folders)
+    return spark.read.schema(REPORT_SCHEMA).parquet(*[snapshots.batch_folder(f"{table_path}/data", r.version) for r in runs])
 
 
 def read_upsert_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The upserted table: one current row per ``report_id``."""
-    return _read_buckets(spark, table_path, _bucket_versions(spark, table_path))
+    runs = _runs(spark, table_path)
+    rows = _read_runs(spark, table_path, runs)
+    return latest_versions(rows) if len(runs) > 1 else rows
 
 
 # --- archive ingest ----------------------------------------------------------------

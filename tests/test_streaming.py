@@ -134,6 +134,23 @@ def test_latest_versions_survive_a_stop_before_the_commit(spark, feed, monkeypat
     assert normalized(got) == normalized(quality.latest_versions(feed[1]).collect())
 
 
+def test_upserts_write_each_row_few_times(spark, tmp_path):
+    source, out, checkpoint = (str(tmp_path / name) for name in ("in", "out", "ck"))
+    every = []
+    for i in range(20):
+        # Made-up reports: ten new ones, and a correction of one from the start.
+        new = [r[:2] + (T0 + dt.timedelta(hours=i),) + r[3:] for r in rows()[:10]]
+        new = [(100 * i + k, *r[1:]) for k, r in enumerate(new)] + [(i % 3, *new[0][1:9], 1000 + i, *new[0][10:])]
+        every += new
+        spark.createDataFrame(new, REPORT_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    stream = report_stream(spark, source, max_files_per_trigger=1)
+    sj.start_latest_versions(stream, out, checkpoint, buckets=2).awaitTermination()
+    expected = quality.latest_versions(spark.createDataFrame(every, REPORT_SCHEMA)).collect()
+    assert normalized(sj.read_upsert_table(spark, out).collect()) == normalized(expected)
+    written = spark.read.option("recursiveFileLookup", True).schema(REPORT_SCHEMA).parquet(f"{out}/data").count()
+    assert written <= 2 * len(every)
+
+
 def test_late_quarantine(spark, feed):
     main, late = str(feed[2] / f"m-{uuid.uuid4().hex[:6]}"), str(feed[2] / f"l-{uuid.uuid4().hex[:6]}")
     run_twice(spark, feed, lambda s, ck: sj.start_late_quarantine(s, main, late, ck))
