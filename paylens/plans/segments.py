@@ -61,7 +61,7 @@ def _frequent(cells: DataFrame, least: int) -> DataFrame:
     found = None
     for _ in range(len(CODED_FACTORS) + 1):
         rows = _added_up(grown, [*_SEGMENT, "later"]).checkpoint()
-        frequent = _added_up(rows, _SEGMENT).where(F.col("n") >= least)
+        frequent = _added_up(rows, _SEGMENT).where(F.col("n") >= least).checkpoint()
         found = frequent if found is None else found.union(frequent)
         grown = _with_one_more(semi_join(rows, frequent, _SEGMENT))
     return found

@@ -83,3 +83,11 @@ def test_no_reports(spark, data_dir):
     none = jobs.reports(spark, f"{data_dir}/sf0.001").limit(0)
     assert comparisons.factor_effects(none).collect() == [] and comparisons.peer_pay(none).collect() == []
     assert curation.version_history(none).collect() == [] and curation.anonymous_release(none).rows.collect() == []
+
+
+def test_spellings_are_compared_once_per_title(spark):
+    titles = spark.createDataFrame([("Data  Analyst",), ("data analyst",), ("data analyst",), (None,)] * 5, "job_title string")
+    usual = curation._usual_spellings(titles)
+    assert sorted(tuple(r) for r in usual.collect()) == [("Data  Analyst", "data analyst"), ("data analyst", "data analyst")]
+    plan = usual._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.rindex("ArrowEvalPython") < plan.rindex("Aggregate")
